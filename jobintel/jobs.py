@@ -15,7 +15,8 @@ from jobintel.functions import classify, text
 from jobintel.functions.classify import round_to
 from jobintel.functions.dates import feed_date
 from jobintel.functions.urls import url_key
-from jobintel.operators import lifecycle, quality
+from jobintel.operators import captures as captures_ops
+from jobintel.operators import feeds, lifecycle, quality
 from jobintel.plans.enrich import enrich as enrich_records
 from jobintel.sources import tables
 from jobintel.sources.snapshots import import_snapshot_records, with_url_key
@@ -306,3 +307,45 @@ def validate(spark: SparkSession, root: str) -> DataFrame:
 def run_quality_history(spark: SparkSession, root: str) -> DataFrame:
     report = quality.validate(tables.export_rows(spark, root), tables.sources(spark, root))
     return quality.run_quality_history(report)
+
+
+# ---------------------------------------------------------------------------------------------
+# Captures: routing, health and feeds
+# ---------------------------------------------------------------------------------------------
+
+def _caps(spark: SparkSession, root: str):
+    return tables.captures(spark, root), tables.sources(spark, root)
+
+
+def source_routing(spark: SparkSession, root: str) -> DataFrame:
+    return captures_ops.source_routing(*_caps(spark, root))
+
+
+def source_health(spark: SparkSession, root: str) -> DataFrame:
+    return captures_ops.source_health(*_caps(spark, root))
+
+
+def greenhouse_postings(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.greenhouse_postings(*_caps(spark, root)).select(*feeds.POSTING_COLUMNS)
+
+
+def lever_postings(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.lever_postings(*_caps(spark, root)).select(*feeds.POSTING_COLUMNS)
+
+
+def ashby_postings(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.ashby_postings(*_caps(spark, root)).select(*feeds.POSTING_COLUMNS)
+
+
+def feed_page_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    pages = feeds.feed_page_cutoff(*_caps(spark, root)).where("kept")
+    return pages.select("capture_id", "run_date", "company", "page_rank")
+
+
+def workday_postings(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.workday_postings(*_caps(spark, root)).select(*feeds.POSTING_COLUMNS)
+
+
+def search_feed_postings(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.search_feed_postings(*_caps(spark, root)).select(
+        "capture_id", "run_date", "company", "item_pos", "label", "link", "posted_date")
