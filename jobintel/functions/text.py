@@ -138,8 +138,8 @@ def product_role_drop(title, description) -> Column:
 
 def keyword_score(title, description, company=None) -> Column:
     """Harvest-time topic score: 3 per topic pattern found, plus the company bonus."""
-    text = F.lower(F.concat(F.coalesce(col_of(title), F.lit("")), F.lit(" "),
-                            F.coalesce(col_of(description), F.lit(""))))
+    desc = F.lit("") if description is None else F.coalesce(col_of(description), F.lit(""))
+    text = F.lower(F.concat(F.coalesce(col_of(title), F.lit("")), F.lit(" "), desc))
     score = F.lit(0)
     for pattern in config.HARVEST_TOPIC_PATTERNS:
         score = score + F.when(text.rlike("(?U)" + pattern), config.HARVEST_TOPIC_POINTS).otherwise(0)

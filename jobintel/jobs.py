@@ -16,8 +16,9 @@ from jobintel.functions.classify import round_to
 from jobintel.functions.dates import feed_date
 from jobintel.functions.urls import url_key
 from jobintel.operators import captures as captures_ops
-from jobintel.operators import feeds, lifecycle, quality
+from jobintel.operators import boards, details, feeds, generic, lifecycle, pages, postings, quality
 from jobintel.plans.enrich import enrich as enrich_records
+from jobintel.plans.harvest import SNAPSHOT_COLUMNS, Harvest
 from jobintel.sources import tables
 from jobintel.sources.snapshots import import_snapshot_records, with_url_key
 
@@ -349,3 +350,151 @@ def workday_postings(spark: SparkSession, root: str) -> DataFrame:
 def search_feed_postings(spark: SparkSession, root: str) -> DataFrame:
     return feeds.search_feed_postings(*_caps(spark, root)).select(
         "capture_id", "run_date", "company", "item_pos", "label", "link", "posted_date")
+
+
+# ---------------------------------------------------------------------------------------------
+# HTML boards, the generic path and detail pages
+# ---------------------------------------------------------------------------------------------
+
+def description_text(spark: SparkSession, root: str) -> DataFrame:
+    rows = tables.snapshot_rows(spark, root).select("file_name", "line_no", "description")
+    return pages.with_page_text(rows, "description", "description_text")
+
+
+def board_cards(spark: SparkSession, root: str) -> DataFrame:
+    cards = boards.board_cards(*_caps(spark, root)).where(F.col("tier") == 0)
+    return cards.select(*boards.CARD_COLUMNS)
+
+
+def site_labels(spark: SparkSession, root: str) -> DataFrame:
+    return boards.site_labels(boards.board_cards(*_caps(spark, root)).where(F.col("tier") == 0))
+
+
+def first_productive_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Board cards of each listing's first selector tier that yields a card with link and title."""
+    cards = boards.board_cards(*_caps(spark, root))
+    kept = boards.first_productive_tier(cards)
+    return kept.select("capture_id", "run_date", "company", "tier", "item_pos", "raw_title", "link",
+                       "location")
+
+
+def generic_candidates(spark: SparkSession, root: str) -> DataFrame:
+    parsed = generic.parsed_listings(*_caps(spark, root))
+    return generic.candidates(parsed).select(*generic.CANDIDATE_COLUMNS)
+
+
+def resolve_links(spark: SparkSession, root: str) -> DataFrame:
+    parsed = generic.parsed_listings(*_caps(spark, root))
+    return generic.candidates(parsed).select("capture_id", "cand_pos", "href", "url", "link")
+
+
+def job_anchor_filter(spark: SparkSession, root: str) -> DataFrame:
+    parsed = generic.parsed_listings(*_caps(spark, root))
+    return generic.candidates(parsed).select("capture_id", "cand_pos", "link", "anchor_text",
+                                             generic.is_job_anchor().alias("is_job"))
+
+
+def iframe_boards(spark: SparkSession, root: str) -> DataFrame:
+    parsed = generic.parsed_listings(*_caps(spark, root))
+    return generic.frame_candidates(parsed).select("listing_id", "frame_id", "cand_pos", "link",
+                                                   "anchor_text")
+
+
+def listing_dedup(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    prof = h.deduped.select("capture_id", F.col("item_pos").alias("pos"), "dedup_key")
+    gen = generic.deduped_candidates(h.parsed).select(
+        "capture_id", F.col("cand_pos").alias("pos"), "dedup_key")
+    return prof.unionByName(gen)
+
+
+def skip_rules(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    return h.skipped.select("capture_id", "cand_pos", "link", "kept")
+
+
+def relevance_triage(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    return h.triaged.select("capture_id", "cand_pos", "raw_title", "title", "decision")
+
+
+def detail_fields(spark: SparkSession, root: str) -> DataFrame:
+    return details.detail_fields(tables.captures(spark, root)).select(
+        "capture_id", "run_date", "link", "heading", "page_location", "description", "jsonld",
+        "page_date")
+
+
+def jsonld_fields(spark: SparkSession, root: str) -> DataFrame:
+    fields = details.detail_fields(tables.captures(spark, root))
+    return details.jsonld_fields(fields).select("capture_id", "link", "jsonld_date",
+                                                "jsonld_location")
+
+
+def page_dates(spark: SparkSession, root: str) -> DataFrame:
+    caps = details.detail_captures(tables.captures(spark, root))
+    return caps.select("capture_id", "run_date", "page_date", "page_date_step").dropDuplicates(
+        ["capture_id"])
+
+
+def conform_postings(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    return h.conformed.where(F.col("tier") == 0).select(*postings.CONFORM_COLUMNS)
+
+
+def source_title_rules(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    return h.conformed.where(F.col("title_ok")).select("capture_id", "item_pos", "company",
+                                                       "raw_title")
+
+
+def source_record_rules(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    return h.conformed.select("capture_id", "item_pos", F.col("record_ok").alias("passed"))
+
+
+def detail_needed(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    return h.conformed.select("capture_id", "item_pos", "needs_detail")
+
+
+def detail_budget(spark: SparkSession, root: str) -> DataFrame:
+    return Harvest(*_caps(spark, root)).requests
+
+
+def detail_backfill(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    rows = details.backfill(h.conformed.where("needs_detail"), h.detail_pages, h.requests)
+    return rows.select("capture_id", "item_pos", "location", "posted_date", "description",
+                       "detail_used")
+
+
+def heading_override(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    rows = generic.heading_override(h.triaged.where(F.col("decision") == "detail"), h.detail_pages)
+    return rows.select("capture_id", "cand_pos", "title", "from_heading")
+
+
+def final_relevance_gate(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    return h.generic_filled.select("capture_id", "cand_pos", "title", "keyword_score")
+
+
+def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    h = Harvest(*_caps(spark, root))
+    prof = h.profile_rows.select("run_date", "company", "capture_id", F.col("item_pos").alias("pos"),
+                                 "title", "link", F.lit("profile").alias("path"))
+    gen = h.generic_filled.select("run_date", "company", "capture_id", F.col("cand_pos").alias("pos"),
+                                  "title", "link", F.lit("generic").alias("path"))
+    return prof.unionByName(gen)
+
+
+def merge_boards(spark: SparkSession, root: str) -> DataFrame:
+    return postings.merge_boards(Harvest(*_caps(spark, root)).profile_rows)
+
+
+def harvest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's de-duplicated posting snapshot, numbered in snapshot order."""
+    snap = Harvest(*_caps(spark, root)).snapshots()
+    w = Window.partitionBy("run_date").orderBy(
+        F.lower(F.coalesce("company", F.lit(""))), F.lower(F.coalesce("title", F.lit(""))), "first_seq")
+    return snap.withColumn("row_no", F.row_number().over(w)).select("row_no", *SNAPSHOT_COLUMNS)

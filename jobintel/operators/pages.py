@@ -76,51 +76,59 @@ def with_page_text(df: DataFrame, html_col: str, out_col: str,
     return _map_rows(df, _text_rows(html_col, out_col, limit), schema)
 
 
-def _board_rows(row):
-    cards = html.board_cards(row["body"] or "", row["card_selector"], row["title_selector"],
-                             row["location_selector"])
-    return [dict(c, capture_id=row["capture_id"], tier=row["tier"]) for c in cards]
+def _with_fields(df: DataFrame, fn, new_fields: str, drop: tuple = ("body",)) -> DataFrame:
+    """Rows of ``df`` (minus ``drop``) extended by the fields ``fn(row) -> [dict, ...]`` yields;
+    a row yielding nothing disappears, a row yielding several repeats its other columns."""
+    keep = [f for f in df.schema.fields if f.name not in drop]
+    extra = _parse_datatype_string(new_fields)
+    schema = StructType(keep + list(extra.fields))
+    names = [f.name for f in keep]
+
+    def rows(row):
+        base = {k: row[k] for k in names}
+        return [dict(base, **found) for found in fn(row)]
+
+    return _map_rows(df, rows, schema)
+
+
+def _cards(row):
+    return html.board_cards(row["body"] or "", row["card_selector"], row["title_selector"],
+                            row["location_selector"])
 
 
 def board_cards(listings: DataFrame) -> DataFrame:
-    """Cards of listings with (capture_id, body, tier, card/title/location selectors)."""
-    src = listings.select("capture_id", "body", F.col("tier").cast("int"), "card_selector",
-                          "title_selector", "location_selector")
-    return _map_rows(src, _board_rows,
-                     "capture_id bigint, tier int, item_pos int, raw_title string, href string, "
-                     "location string")
+    """One row per card of each listing, read with the listing's own card, title and location
+    selectors (columns ``card_selector``, ``title_selector``, ``location_selector``)."""
+    return _with_fields(listings, _cards,
+                        "item_pos int, raw_title string, href string, location string")
 
 
-def _generic_rows(row):
+def _candidates(row):
     found = html.generic_candidates(row["body"] or "")
-    rows = [dict(c, capture_id=row["capture_id"], frame_src=None, frame_pos=None)
-            for c in found["candidates"]]
-    rows += [{"capture_id": row["capture_id"], "cand_pos": None, "href": None, "anchor_text": None,
-              "nested_title": None, "card_location": None, "frame_src": src, "frame_pos": i}
-             for i, src in enumerate(found["frames"])]
-    return rows
+    out = [dict(c, frame_src=None, frame_pos=None) for c in found["candidates"]]
+    out += [{"cand_pos": None, "href": None, "anchor_text": None, "nested_title": None,
+             "card_location": None, "frame_src": src, "frame_pos": i}
+            for i, src in enumerate(found["frames"])]
+    return out
 
 
 def generic_candidates(listings: DataFrame) -> DataFrame:
-    """Anchors and card anchors of listings (capture_id, body); iframe sources as extra rows
-    with ``frame_src`` set."""
-    src = listings.select("capture_id", "body")
-    return _map_rows(src, _generic_rows,
-                     "capture_id bigint, cand_pos int, href string, anchor_text string, "
-                     "nested_title string, card_location string, frame_src string, frame_pos int")
+    """Anchors and card anchors of each listing; its iframe sources come as extra rows with
+    ``frame_src`` set and no candidate."""
+    return _with_fields(listings, _candidates,
+                        "cand_pos int, href string, anchor_text string, nested_title string, "
+                        "card_location string, frame_src string, frame_pos int")
 
 
-def _detail_rows(row):
-    d = html.detail_fields(row["body"] or "")
-    return [dict(d, capture_id=row["capture_id"])]
+def _detail(row):
+    return [html.detail_fields(row["body"] or "")]
 
 
 def detail_fields(details: DataFrame) -> DataFrame:
-    """Heading, page location, description and JSON-LD blocks of detail pages."""
-    src = details.select("capture_id", "body")
-    return _map_rows(src, _detail_rows,
-                     "capture_id bigint, heading string, page_location string, "
-                     "description string, jsonld array<string>")
+    """Heading, page location, description and JSON-LD blocks of each detail page."""
+    return _with_fields(details, _detail,
+                        "heading string, page_location string, description string, "
+                        "jsonld array<string>, jsonld_dates array<string>, jsonld_location string")
 
 
 def _extractor_rows(fn):
