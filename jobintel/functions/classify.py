@@ -62,7 +62,10 @@ def primary_focus(labels) -> Column:
     return F.coalesce(F.try_element_at(col_of(labels), F.lit(1)), F.lit(config.PRODUCT_FOCUS_DEFAULT))
 
 
-_SKILL_MAP = F.create_map(*[F.lit(x) for kv in config.SKILL_ALIASES.items() for x in kv])
+def _skill_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in config.SKILL_ALIASES.items() for x in kv])
+
+
 _PHRASES = [(k, v) for k, v in config.SKILL_ALIASES.items() if " " in k]
 
 
@@ -74,8 +77,9 @@ def skills(title, description=None) -> Column:
     """
     text = _text(title, description)
     tokens = F.regexp_extract_all(text, F.lit("(?U)" + config.SKILL_TOKEN_PATTERN), 1)
+    skill_map = _skill_map()
     canon = F.transform(tokens, lambda t: F.try_element_at(
-        _SKILL_MAP, F.btrim(F.lower(t), F.lit(config.SKILL_TOKEN_STRIP))))
+        skill_map, F.btrim(F.lower(t), F.lit(config.SKILL_TOKEN_STRIP))))
     found = F.array_distinct(F.filter(canon, lambda x: x.isNotNull()))
     low = F.lower(text)
     phrases = F.array_compact(F.array(*[F.when(F.contains(low, F.lit(p)), F.lit(s))

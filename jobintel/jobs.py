@@ -395,7 +395,7 @@ def job_anchor_filter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iframe_boards(spark: SparkSession, root: str) -> DataFrame:
-    parsed = generic.parsed_listings(*_caps(spark, root))
+    parsed = Harvest(*_caps(spark, root)).parsed
     return generic.frame_candidates(parsed).select("listing_id", "frame_id", "cand_pos", "link",
                                                    "anchor_text")
 

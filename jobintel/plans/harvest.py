@@ -78,7 +78,7 @@ class Harvest:
     @cached_property
     def triaged(self) -> DataFrame:
         rows = self.skipped.where("kept").withColumn("pos", F.col("cand_pos"))
-        return generic.triage(rows)
+        return _keep(generic.triage(rows))
 
     # -- detail pages ----------------------------------------------------------------------
     @cached_property
@@ -118,7 +118,7 @@ class Harvest:
                 "posted_date", "description", "source_pos", "seed_pos", "part_pos"]
         prof = self.profile_filled.select(*cols, F.lit("profile").alias("path"))
         gen = self.generic_filled.select(*cols, F.lit("generic").alias("path"))
-        return prof.unionByName(gen)
+        return _keep(prof.unionByName(gen))
 
     def snapshots(self, runs: DataFrame | None = None) -> DataFrame:
         """Per run: one row per canonical URL, the first dated row in posting order else the
