@@ -17,9 +17,13 @@ from jobintel.functions.dates import feed_date
 from jobintel.functions.urls import url_key
 from jobintel.operators import captures as captures_ops
 from jobintel.operators import boards, details, feeds, generic, lifecycle, pages, postings, quality
+from jobintel.plans import exports, extractors
+from jobintel.plans import run as run_plan
 from jobintel.plans.enrich import enrich as enrich_records
 from jobintel.plans.harvest import SNAPSHOT_COLUMNS, Harvest
-from jobintel.sources import tables
+from jobintel.sources import csv_files, tables
+from jobintel.streaming import ingest
+from jobintel.streaming import snapshots as stream_snapshots
 from jobintel.sources.snapshots import import_snapshot_records, with_url_key
 
 
@@ -498,3 +502,52 @@ def harvest_run(spark: SparkSession, root: str) -> DataFrame:
     w = Window.partitionBy("run_date").orderBy(
         F.lower(F.coalesce("company", F.lit(""))), F.lower(F.coalesce("title", F.lit(""))), "first_seq")
     return snap.withColumn("row_no", F.row_number().over(w)).select("row_no", *SNAPSHOT_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Files, streams and whole runs
+# ---------------------------------------------------------------------------------------------
+
+def snapshot_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's lifecycle snapshot written as one 10-column CSV per run, in snapshot order;
+    returns the written values."""
+    snap = backfilled(spark, root).withColumn("seniority", classify.seniority("title"))
+    order = lifecycle.snapshot_order(snap)
+    strings = exports.snapshot_strings(snap.join(order, ["run_date", "url_key"]))
+    strings = strings.checkpoint(eager=True)
+    csv_files.write_csv_per_key(strings, "run_date", ["row_no"], config.SNAPSHOT_CSV_COLUMNS,
+                                tables.scratch_dir(spark, "snapshot_csv"))
+    return strings
+
+
+def enriched_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Every enriched record written as the 18-column CSV, one file per source file; returns
+    the written values with the source record's file_name and line_no."""
+    rec = enrich_records(snapshot_csv_import(spark, root))
+    strings = exports.enriched_strings(rec).checkpoint(eager=True)
+    csv_files.write_csv_per_key(strings, "file_name", ["line_no"], config.ENRICHED_CSV_COLUMNS,
+                                tables.scratch_dir(spark, "enriched_csv"))
+    return strings.select("file_name", "line_no", *config.ENRICHED_CSV_COLUMNS)
+
+
+def captures_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Captures streamed into the clean capture table (failed and malformed rows also go to
+    quarantine); returns the table."""
+    table = ingest.ingest_captures(spark, root, tables.scratch_dir(spark, "captures_ingest"))
+    return spark.read.parquet(table).select(*ingest.INGEST_COLUMNS)
+
+
+def incremental_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The lifecycle table maintained from snapshot files as a stream; returns the table."""
+    out = stream_snapshots.run_incremental(spark, root, tables.scratch_dir(spark, "lifecycle"))
+    return spark.read.parquet(out).select(*stream_snapshots.OUTPUT_COLUMNS)
+
+
+def end_to_end_run(spark: SparkSession, root: str) -> DataFrame:
+    return run_plan.end_to_end(tables.captures(spark, root), tables.sources(spark, root),
+                               tables.run_manifest(spark, root), tables.scratch_dir(spark, "runs"))
+
+
+def custom_extractor(spark: SparkSession, root: str) -> DataFrame:
+    return extractors.apply_extractor(tables.captures(spark, root), tables.sources(spark, root),
+                                      extractors.role_anchor_extractor)
