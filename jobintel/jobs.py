@@ -514,7 +514,7 @@ def snapshot_csv_export(spark: SparkSession, root: str) -> DataFrame:
     snap = backfilled(spark, root).withColumn("seniority", classify.seniority("title"))
     order = lifecycle.snapshot_order(snap)
     strings = exports.snapshot_strings(snap.join(order, ["run_date", "url_key"]))
-    strings = strings.checkpoint(eager=True)
+    strings = tables.checkpointed(strings)
     csv_files.write_csv_per_key(strings, "run_date", ["row_no"], config.SNAPSHOT_CSV_COLUMNS,
                                 tables.scratch_dir(spark, "snapshot_csv"))
     return strings
@@ -524,7 +524,7 @@ def enriched_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Every enriched record written as the 18-column CSV, one file per source file; returns
     the written values with the source record's file_name and line_no."""
     rec = enrich_records(snapshot_csv_import(spark, root))
-    strings = exports.enriched_strings(rec).checkpoint(eager=True)
+    strings = tables.checkpointed(exports.enriched_strings(rec))
     csv_files.write_csv_per_key(strings, "file_name", ["line_no"], config.ENRICHED_CSV_COLUMNS,
                                 tables.scratch_dir(spark, "enriched_csv"))
     return strings.select("file_name", "line_no", *config.ENRICHED_CSV_COLUMNS)

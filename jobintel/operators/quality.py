@@ -18,7 +18,7 @@ from jobintel import config
 from jobintel.functions.classify import round1
 from jobintel.functions.dates import run_date_of_file
 from jobintel.functions.text import alternation, contains_any, pystrip
-from jobintel.sources.tables import small
+from jobintel.sources.tables import checkpointed, small
 
 REPORT_COLUMNS = ["file_name", "check", "subject", "n", "rate_pct", "threshold", "status"]
 
@@ -189,25 +189,59 @@ def garbage_title_sample(exports: DataFrame) -> DataFrame:
 
 
 def validate(exports: DataFrame, sources: DataFrame) -> DataFrame:
-    """Every check for every file plus one verdict row per file."""
-    m = file_metrics(exports).cache()
+    """Every check for every file plus one verdict row per file.
+
+    All count-based checks come from one aggregation over the records; the volume check adds
+    one aggregation per (file, company). A file lacking required columns keeps only that
+    check's rows and its verdict.
+    """
+    m = file_metrics(exports).withColumn("dupes", F.col("records") - F.col("distinct_links"))
+    m = checkpointed(m)
+    row = lambda check, n, rate, threshold, status, subject="": F.struct(
+        F.lit(check).alias("check"), F.lit(subject).alias("subject"), n.cast("bigint").alias("n"),
+        (rate if rate is not None else F.lit(None)).cast("double").alias("rate_pct"),
+        F.lit(threshold).cast("double").alias("threshold"), status.alias("status"))
+    rec = F.col("records")
+
+    def rate_row(check, count, threshold, kind):
+        n = F.col(count)
+        rate = pct(n, rec)
+        if kind == "fail":
+            status = F.when(rate > threshold, "fail").when(n > 0, "warn").otherwise("ok")
+        elif kind == "any":
+            status = F.when(n > 0, "warn").otherwise("ok")
+        else:
+            status = F.when(rate > threshold, "warn").otherwise("ok")
+        return row(check, n, rate, threshold, status)
+
+    rows = F.array(
+        row("dataset_summary", F.col("records"), None, None, F.lit("info"), "rows"),
+        row("dataset_summary", F.col("companies"), None, None, F.lit("info"), "companies"),
+        rate_row("duplicate_link_rate", "dupes", config.MAX_DUPLICATE_RATE_PCT, "fail"),
+        rate_row("garbage_title_rate", "garbage", config.MAX_GARBAGE_RATE_PCT, "fail"),
+        rate_row("location_coverage", "no_location", config.MAX_MISSING_LOCATION_PCT, "warn"),
+        rate_row("date_coverage", "no_date", config.MAX_MISSING_DATE_PCT, "warn"),
+        rate_row("seniority_coverage", "unknown_seniority", config.MAX_UNKNOWN_SENIORITY_PCT, "warn"),
+        rate_row("lifecycle_coverage", "no_first_seen", 0.0, "any"),
+        row("high_relevancy_count", F.col("high_relevancy"), None,
+            config.DEFAULT_MARKET.high_relevancy, F.lit("info")),
+        row("spam_link_count", F.col("spam"), None, 0.0,
+            F.when(F.col("spam") > 0, "warn").otherwise("ok")))
     req = required_columns(m)
-    checks = [dataset_summary(m), duplicate_link_rate(m), garbage_title_rate(m),
-              location_coverage(m), date_coverage(m), seniority_coverage(m),
-              lifecycle_coverage(m), high_relevancy_count(m), spam_link_count(m),
-              company_volume_alerts(exports, sources)]
     failed = req.where(F.col("status") == "fail").select("file_name").distinct()
-    rest = reduce(DataFrame.unionByName, checks).join(failed, "file_name", "left_anti")
-    rows = req.unionByName(rest)
+    counted = m.select("file_name", F.inline(rows))
+    volume = company_volume_alerts(exports, sources)
+    rest = counted.unionByName(volume).join(F.broadcast(failed), "file_name", "left_anti")
+    report = checkpointed(req.unionByName(rest).select(*REPORT_COLUMNS))
     sev = F.create_map(*[F.lit(x) for kv in SEVERITY.items() for x in kv])
-    verdict = rows.groupBy("file_name").agg(
+    verdict = report.groupBy("file_name").agg(
         F.count_if(F.col("status") == "fail").alias("fails"),
         F.max(sev[F.col("status")]).alias("worst"))
     verdict = verdict.select(
         "file_name", *_row("verdict", F.col("fails"), None, None,
                            F.when(F.col("worst") == 3, "fail").when(F.col("worst") == 2, "warn")
                            .otherwise("ok")))
-    return rows.unionByName(verdict).select(*REPORT_COLUMNS)
+    return report.unionByName(verdict).select(*REPORT_COLUMNS)
 
 
 def run_quality_history(report: DataFrame) -> DataFrame:

@@ -30,8 +30,7 @@ def _keep(df: DataFrame) -> DataFrame:
     The table goes to the session's checkpoint folder (shared storage on a cluster), which
     also cuts its lineage; it holds extracted fields only, never page bodies.
     """
-    tables.scratch_dir(df.sparkSession, "checkpoint")
-    return df.checkpoint(eager=True)
+    return tables.checkpointed(df)
 
 
 class Harvest:

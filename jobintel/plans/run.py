@@ -16,6 +16,7 @@ from jobintel.operators import quality
 from jobintel.plans.enrich import enrich
 from jobintel.plans.exports import as_export_rows, enriched_strings
 from jobintel.plans.harvest import SNAPSHOT_COLUMNS, Harvest
+from jobintel.sources.tables import checkpointed
 
 
 def whole_runs(manifest: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def end_to_end(captures: DataFrame, sources: DataFrame, manifest: DataFrame,
     summary = (counts.join(verdicts, "run_date", "left").join(runs, "run_date", "left")
                .withColumn("published", F.coalesce("whole", F.lit(False)) &
                            (F.coalesce("verdict", F.lit("fail")) != "fail")))
-    summary = summary.checkpoint(eager=True)
+    summary = checkpointed(summary)
     publish = summary.where("published").select("run_date")
     (snap.join(publish, "run_date").select("row_no", *SNAPSHOT_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

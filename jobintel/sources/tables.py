@@ -95,11 +95,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     On a cluster, ``spark.checkpoint.dir`` names shared storage. Only when it is unset, as in a
     local session, a local temporary folder is created and set as the checkpoint folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = tempfile.mkdtemp(prefix="jobintel-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back with its lineage cut.
+
+    Used for intermediates that several branches read and for results a writer must not read
+    from the path it replaces. The folder is set only when the session has none.
+    """
+    scratch_dir(df.sparkSession, "checkpoint")
+    return df.checkpoint(eager=True)

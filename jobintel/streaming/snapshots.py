@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobintel.functions.dates import run_date_of_file
 from jobintel.operators import lifecycle
 from jobintel.sources.snapshots import import_snapshot_records, with_url_key
-from jobintel.sources.tables import SNAPSHOT_ROWS_SCHEMA
+from jobintel.sources.tables import SNAPSHOT_ROWS_SCHEMA, checkpointed
 from jobintel.streaming.ingest import _exists
 
 OUTPUT_COLUMNS = ["run_date", "url_key", "company", "title", "link", "posted_date", "age_days",
@@ -46,7 +46,7 @@ def update_batch(staged: str, output: str):
                 seed = done.where(F.col("run_date") == F.lit(prev)).select("run_date", "url_key",
                                                                            "first_seen")
         result = lifecycle.backfill(records, seed).select(*OUTPUT_COLUMNS)
-        result = result.checkpoint(eager=True)
+        result = checkpointed(result)
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(output))
     return write
