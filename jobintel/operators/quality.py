@@ -254,3 +254,197 @@ def run_quality_history(report: DataFrame) -> DataFrame:
                  F.max(sev[F.col("status")]).alias("_worst"))
             .select("run_date", "check", "subject", "files", F.col("n").cast("bigint"),
                     names[F.col("_worst")].alias("worst")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the checks, over the views ``export_rows`` and ``sources``.
+# Tests compare each check with its statement; both are built from the same rule lists.
+# ---------------------------------------------------------------------------------------------
+
+def _sql_list(words) -> str:
+    return ", ".join("'" + w.replace("'", "''") + "'" for w in words)
+
+
+def _sql_missing(c: str) -> str:
+    return (f"({c} IS NULL OR regexp_matches({c}, '^\\s*$') "
+            f"OR {c} IN ({_sql_list(config.NULL_TOKENS)}))")
+
+
+def _sql_contains_any(c: str, words) -> str:
+    return "(" + " OR ".join(f"contains({c}, '{w}')" for w in words) + ")"
+
+
+_SQL_GARBAGE = "coalesce(regexp_matches(title, '" + "|".join(
+    config.GARBAGE_TITLE_PATTERNS) + "', 'i'), false)"
+_SQL_SPAM = (_sql_contains_any("lower(coalesce(link, ''))", config.SPAM_LINK_WORDS)
+             + " AND NOT " + _sql_contains_any("lower(coalesce(title, ''))", config.SPAM_TITLE_ROLES))
+_SQL_DECIMAL = "regexp_matches(trim(relevancy), '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$')"
+
+FILE_COUNTS_SQL = f"""
+SELECT file_name,
+       count(*) AS records,
+       count(DISTINCT coalesce(company, '')) AS companies,
+       count(*) - count(DISTINCT coalesce(link, '')) AS dupes,
+       count(*) FILTER (WHERE {_SQL_GARBAGE}) AS garbage,
+       count(*) FILTER (WHERE {_sql_missing('location')}) AS no_location,
+       count(*) FILTER (WHERE {_sql_missing('posted_date')}) AS no_date,
+       count(*) FILTER (WHERE lower(regexp_replace(seniority, '^\\s+|\\s+$', '', 'g')) = 'unknown')
+           AS unknown_seniority,
+       count(*) FILTER (WHERE {_sql_missing('first_seen')}) AS no_first_seen,
+       count(*) FILTER (WHERE {_SQL_DECIMAL} AND TRY_CAST(trim(relevancy) AS DOUBLE) >= 8.5)
+           AS high_relevancy,
+       count(*) FILTER (WHERE {_SQL_SPAM}) AS spam
+FROM export_rows GROUP BY file_name
+"""
+
+
+def _sql_rate_check(check: str, count: str, threshold: float, kind: str) -> str:
+    rate = f"CASE WHEN records > 0 THEN round_even(100.0 * {count} / records, 1) ELSE 0.0 END"
+    if kind == "fail":
+        status = f"CASE WHEN rate > {threshold} THEN 'fail' WHEN n > 0 THEN 'warn' ELSE 'ok' END"
+    elif kind == "any":
+        status = "CASE WHEN n > 0 THEN 'warn' ELSE 'ok' END"
+    else:
+        status = f"CASE WHEN rate > {threshold} THEN 'warn' ELSE 'ok' END"
+    return f"""
+SELECT file_name, '{check}' AS "check", '' AS subject, n, rate AS rate_pct,
+       CAST({threshold} AS DOUBLE) AS threshold, {status} AS status
+FROM (SELECT file_name, CAST({count} AS BIGINT) AS n, {rate} AS rate FROM ({FILE_COUNTS_SQL}))
+"""
+
+
+def _sql_plain_check(check: str, n: str, threshold: str, status: str) -> str:
+    return f"""
+SELECT file_name, '{check}' AS "check", '' AS subject, CAST({n} AS BIGINT) AS n,
+       CAST(NULL AS DOUBLE) AS rate_pct, CAST({threshold} AS DOUBLE) AS threshold, {status} AS status
+FROM ({FILE_COUNTS_SQL})
+"""
+
+
+DATASET_SUMMARY_SQL = f"""
+SELECT file_name, 'dataset_summary' AS "check", subject, n, CAST(NULL AS DOUBLE) AS rate_pct,
+       CAST(NULL AS DOUBLE) AS threshold, 'info' AS status
+FROM (SELECT file_name, 'rows' AS subject, CAST(records AS BIGINT) AS n FROM ({FILE_COUNTS_SQL})
+      UNION ALL
+      SELECT file_name, 'companies', CAST(companies AS BIGINT) FROM ({FILE_COUNTS_SQL}))
+"""
+
+REQUIRED_COLUMNS_SQL = """
+WITH missing AS (
+""" + "\n    UNION ALL\n".join(
+    f"    SELECT file_name, '{c}' AS subject FROM export_rows GROUP BY file_name "
+    f"HAVING count({c}) = 0" for c in config.REQUIRED_EXPORT_COLUMNS) + """
+)
+SELECT file_name, 'required_columns' AS "check", subject, CAST(0 AS BIGINT) AS n,
+       CAST(NULL AS DOUBLE) AS rate_pct, CAST(NULL AS DOUBLE) AS threshold, 'fail' AS status
+FROM missing
+UNION ALL
+SELECT DISTINCT file_name, 'required_columns', '', CAST(0 AS BIGINT), CAST(NULL AS DOUBLE),
+       CAST(NULL AS DOUBLE), 'ok'
+FROM export_rows WHERE file_name NOT IN (SELECT file_name FROM missing)
+"""
+
+DUPLICATE_LINK_RATE_SQL = _sql_rate_check("duplicate_link_rate", "dupes",
+                                          config.MAX_DUPLICATE_RATE_PCT, "fail")
+GARBAGE_TITLE_RATE_SQL = _sql_rate_check("garbage_title_rate", "garbage",
+                                         config.MAX_GARBAGE_RATE_PCT, "fail")
+LOCATION_COVERAGE_SQL = _sql_rate_check("location_coverage", "no_location",
+                                        config.MAX_MISSING_LOCATION_PCT, "warn")
+DATE_COVERAGE_SQL = _sql_rate_check("date_coverage", "no_date", config.MAX_MISSING_DATE_PCT, "warn")
+SENIORITY_COVERAGE_SQL = _sql_rate_check("seniority_coverage", "unknown_seniority",
+                                         config.MAX_UNKNOWN_SENIORITY_PCT, "warn")
+LIFECYCLE_COVERAGE_SQL = _sql_rate_check("lifecycle_coverage", "no_first_seen", 0.0, "any")
+HIGH_RELEVANCY_COUNT_SQL = _sql_plain_check("high_relevancy_count", "high_relevancy",
+                                            str(config.DEFAULT_MARKET.high_relevancy), "'info'")
+SPAM_LINK_COUNT_SQL = _sql_plain_check("spam_link_count", "spam", "0.0",
+                                       "CASE WHEN spam > 0 THEN 'warn' ELSE 'ok' END")
+
+COMPANY_VOLUME_ALERTS_SQL = f"""
+WITH counted AS (
+    SELECT file_name, coalesce(company, '') AS company, count(*) AS n
+    FROM export_rows GROUP BY file_name, coalesce(company, '')
+), over AS (
+    SELECT c.file_name, c.company, c.n, coalesce(s.validation_cap, {config.DEFAULT_COMPANY_CAP}) AS cap
+    FROM counted c LEFT JOIN sources s ON s.company = c.company
+    WHERE c.n > coalesce(s.validation_cap, {config.DEFAULT_COMPANY_CAP})
+)
+SELECT file_name, 'company_volume_alerts' AS "check", company AS subject, CAST(n AS BIGINT) AS n,
+       CAST(NULL AS DOUBLE) AS rate_pct, CAST(cap AS DOUBLE) AS threshold, 'warn' AS status
+FROM over
+UNION ALL
+SELECT DISTINCT file_name, 'company_volume_alerts', '', CAST(0 AS BIGINT), CAST(NULL AS DOUBLE),
+       CAST(NULL AS DOUBLE), 'ok'
+FROM export_rows WHERE file_name NOT IN (SELECT file_name FROM over)
+"""
+
+TOP_COMPANIES_SQL = f"""
+SELECT file_name, CAST(rank AS INTEGER) AS rank, company, n, n > {config.TOP_COMPANY_FLAG} AS over_240
+FROM (SELECT file_name, company, n,
+             row_number() OVER (PARTITION BY file_name ORDER BY n DESC, company) AS rank
+      FROM (SELECT file_name, coalesce(company, '') AS company, count(*) AS n
+            FROM export_rows GROUP BY file_name, coalesce(company, '')))
+WHERE rank <= {config.TOP_COMPANIES}
+"""
+
+GARBAGE_TITLE_SAMPLE_SQL = f"""
+SELECT file_name, CAST(sample_no AS INTEGER) AS sample_no, line_no, company, title
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS sample_no
+      FROM export_rows WHERE {_SQL_GARBAGE})
+WHERE sample_no <= {config.GARBAGE_SAMPLE_SIZE}
+"""
+
+VALIDATE_SQL = f"""
+WITH req AS (SELECT * FROM ({REQUIRED_COLUMNS_SQL})),
+failed AS (SELECT DISTINCT file_name FROM req WHERE status = 'fail'),
+counted AS (
+    SELECT * FROM ({DATASET_SUMMARY_SQL})
+    UNION ALL SELECT * FROM ({DUPLICATE_LINK_RATE_SQL})
+    UNION ALL SELECT * FROM ({GARBAGE_TITLE_RATE_SQL})
+    UNION ALL SELECT * FROM ({LOCATION_COVERAGE_SQL})
+    UNION ALL SELECT * FROM ({DATE_COVERAGE_SQL})
+    UNION ALL SELECT * FROM ({SENIORITY_COVERAGE_SQL})
+    UNION ALL SELECT * FROM ({LIFECYCLE_COVERAGE_SQL})
+    UNION ALL SELECT * FROM ({HIGH_RELEVANCY_COUNT_SQL})
+    UNION ALL SELECT * FROM ({SPAM_LINK_COUNT_SQL})
+    UNION ALL SELECT * FROM ({COMPANY_VOLUME_ALERTS_SQL})
+),
+report AS (
+    SELECT * FROM req
+    UNION ALL
+    SELECT * FROM counted WHERE file_name NOT IN (SELECT file_name FROM failed)
+)
+SELECT * FROM report
+UNION ALL
+SELECT file_name, 'verdict', '', CAST(count(*) FILTER (WHERE status = 'fail') AS BIGINT),
+       CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+       CASE WHEN bool_or(status = 'fail') THEN 'fail' WHEN bool_or(status = 'warn') THEN 'warn'
+            ELSE 'ok' END
+FROM report GROUP BY file_name
+"""
+
+RUN_QUALITY_HISTORY_SQL = f"""
+SELECT CAST(regexp_extract(file_name, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1) AS DATE) AS run_date,
+       "check", subject, count(DISTINCT file_name) AS files, CAST(sum(n) AS BIGINT) AS n,
+       CASE max(CASE status WHEN 'fail' THEN 3 WHEN 'warn' THEN 2 WHEN 'info' THEN 1 ELSE 0 END)
+            WHEN 3 THEN 'fail' WHEN 2 THEN 'warn' WHEN 1 THEN 'info' ELSE 'ok' END AS worst
+FROM ({VALIDATE_SQL})
+GROUP BY ALL
+"""
+
+REFERENCE_SQL = {
+    "dataset_summary": DATASET_SUMMARY_SQL,
+    "required_columns": REQUIRED_COLUMNS_SQL,
+    "duplicate_link_rate": DUPLICATE_LINK_RATE_SQL,
+    "garbage_title_rate": GARBAGE_TITLE_RATE_SQL,
+    "location_coverage": LOCATION_COVERAGE_SQL,
+    "date_coverage": DATE_COVERAGE_SQL,
+    "seniority_coverage": SENIORITY_COVERAGE_SQL,
+    "lifecycle_coverage": LIFECYCLE_COVERAGE_SQL,
+    "high_relevancy_count": HIGH_RELEVANCY_COUNT_SQL,
+    "spam_link_count": SPAM_LINK_COUNT_SQL,
+    "company_volume_alerts": COMPANY_VOLUME_ALERTS_SQL,
+    "top_companies": TOP_COMPANIES_SQL,
+    "garbage_title_sample": GARBAGE_TITLE_SAMPLE_SQL,
+    "validate": VALIDATE_SQL,
+    "run_quality_history": RUN_QUALITY_HISTORY_SQL,
+}
