@@ -88,7 +88,20 @@ def _with_fields(df: DataFrame, fn, new_fields: str, drop: tuple = ("body",)) ->
         base = {k: row[k] for k in names}
         return [dict(base, **found) for found in fn(row)]
 
-    return _map_rows(df, rows, schema)
+    return _map_rows(spread(df), rows, schema)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has task slots.
+
+    Whole page bodies are parsed here, the costliest Python work. A large capture table arrives
+    in many file splits and is left as it is, so bodies are not shuffled; a small one (one file
+    with one row group) would parse every page in a single task, so it is spread round-robin.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def _cards(row):
