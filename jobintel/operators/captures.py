@@ -102,3 +102,64 @@ def source_health(captures: DataFrame, sources: DataFrame) -> DataFrame:
     return agg.join(prof, "company", "left").select(
         "run_date", "company", "kind", "profile", "captures", "failed", "malformed", "late",
         F.col("redelivered").cast("bigint"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the views ``captures`` and ``sources``; tests compare each job
+# with its statement.
+# ---------------------------------------------------------------------------------------------
+
+_SQL_BLANK_BODY = "(body IS NULL OR regexp_matches(body, '^\\s*$'))"
+_SQL_JSON_VALUE = ("(CASE WHEN json_valid(body) THEN json_type(body::JSON) IN ('OBJECT', 'ARRAY') "
+                   "ELSE false END)")
+
+CAPTURES_INGEST_SQL = f"""
+SELECT capture_id, run_date, company, seed_url, url, kind, part_pos, ok, fetched_at, body,
+       CASE WHEN NOT ok OR {_SQL_BLANK_BODY} THEN 'failed'
+            WHEN kind = 'feed' AND NOT coalesce({_SQL_JSON_VALUE}, false) THEN 'malformed'
+            ELSE 'ok' END AS status,
+       CAST(fetched_at AS DATE) > run_date AS is_late
+FROM (SELECT DISTINCT * FROM captures)
+"""
+
+SOURCE_HEALTH_SQL = f"""
+WITH ingested AS ({CAPTURES_INGEST_SQL}),
+delivered AS (SELECT run_date, company, kind, count(*) AS input_rows FROM captures GROUP BY ALL)
+SELECT i.run_date, i.company, i.kind, s.profile,
+       count(DISTINCT i.capture_id) AS captures,
+       count(*) FILTER (WHERE i.status = 'failed') AS failed,
+       count(*) FILTER (WHERE i.status = 'malformed') AS malformed,
+       count(*) FILTER (WHERE i.is_late) AS late,
+       CAST(any_value(d.input_rows) - count(DISTINCT i.capture_id) AS BIGINT) AS redelivered
+FROM ingested i
+JOIN delivered d USING (run_date, company, kind)
+LEFT JOIN sources s ON s.company = i.company
+GROUP BY i.run_date, i.company, i.kind, s.profile
+"""
+
+SOURCE_ROUTING_SQL = f"""
+WITH seeds AS (
+    SELECT company, source_pos, profile, seed_urls[i] AS seed_url, CAST(i - 1 AS INTEGER) AS seed_pos
+    FROM (SELECT *, generate_subscripts(seed_urls, 1) AS i FROM sources)
+), first_seeds AS (
+    SELECT * FROM seeds
+    QUALIFY row_number() OVER (PARTITION BY company, seed_url ORDER BY seed_pos) = 1
+), usable AS (
+    SELECT DISTINCT run_date, company, seed_url FROM captures
+    WHERE ok AND NOT {_SQL_BLANK_BODY} AND kind IN ('listing', 'feed')
+)
+SELECT r.run_date, f.company, f.source_pos, f.seed_pos, f.seed_url, f.profile,
+       CASE WHEN f.profile IN ({", ".join(repr(p) for p in FEED_PROFILES)}) THEN 'feed'
+            WHEN f.profile = 'board' THEN 'board'
+            WHEN f.profile IS NULL THEN 'generic' ELSE 'custom' END AS path,
+       u.seed_url IS NOT NULL AS has_listing, u.seed_url IS NOT NULL AS routed
+FROM (SELECT DISTINCT run_date, company FROM captures) r
+JOIN first_seeds f USING (company)
+LEFT JOIN usable u ON u.run_date = r.run_date AND u.company = f.company AND u.seed_url = f.seed_url
+"""
+
+REFERENCE_SQL = {
+    "captures_ingest": CAPTURES_INGEST_SQL,
+    "source_health": SOURCE_HEALTH_SQL,
+    "source_routing": SOURCE_ROUTING_SQL,
+}

@@ -204,3 +204,35 @@ def search_feed_postings(captures: DataFrame, sources: DataFrame) -> DataFrame:
     rows = rows.where(F.col("title_include").isNull() |
                       F.expr("regexp_like(title, title_include)")).drop("_path", "title_include")
     return first_per_link(rows)
+
+
+# Reference SQL (DuckDB) over the views ``captures`` and ``sources``; tests compare the job with it.
+FEED_PAGE_CUTOFF_SQL = f"""
+WITH pages AS (
+    SELECT c.capture_id, c.run_date, c.company, c.seed_url, c.part_pos,
+           coalesce(c.ok AND CASE WHEN json_valid(c.body) THEN json_type(c.body::JSON) = 'OBJECT' ELSE false END,
+                    false) AS valid,
+           CASE WHEN c.ok AND json_valid(c.body) THEN c.body::JSON END AS page
+    FROM (SELECT DISTINCT * FROM captures) c JOIN sources s USING (company)
+    WHERE s.profile = 'workday' AND c.kind = 'feed'
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY run_date, company, seed_url
+                                      ORDER BY part_pos, capture_id) - 1 AS INTEGER) AS page_rank
+    FROM pages
+), flagged AS (
+    SELECT *,
+           NOT valid OR coalesce(json_array_length(page -> '$.jobPostings'), 0) = 0 AS bad,
+           coalesce(TRY_CAST(page ->> '$.total' AS BIGINT) <> 0
+                    AND (page_rank + 1) * {config.WORKDAY_PAGE_SIZE} >= TRY_CAST(page ->> '$.total' AS BIGINT),
+                    false) AS last
+    FROM ranked
+)
+SELECT capture_id, run_date, company, page_rank
+FROM (SELECT *, coalesce(bool_or(bad OR last) OVER (
+                     PARTITION BY run_date, company, seed_url ORDER BY page_rank
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS stopped
+      FROM flagged)
+WHERE NOT stopped AND NOT bad
+"""
+
+REFERENCE_SQL = {"feed_page_cutoff": FEED_PAGE_CUTOFF_SQL}

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from jobintel.operators import quality
+    from jobintel.operators import captures, feeds, quality
 
     out: dict[str, str] = {}
-    for module in (quality,):
+    for module in (quality, captures, feeds):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -15,6 +16,8 @@ TABLES = ["sources", "run_manifest", "captures", "snapshot_rows", "export_rows"]
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, (list, tuple)):
