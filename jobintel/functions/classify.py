@@ -132,3 +132,73 @@ def trend(title, description, seniority_label) -> Column:
     s = s + F.when(F.coalesce(col_of(seniority_label), F.lit("")).isin(config.TREND_SENIOR_LEVELS),
                    F.lit(config.TREND_SENIOR_WEIGHT)).otherwise(F.lit(0.0))
     return round1(F.least(s, F.lit(config.TREND_CAP)))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the classifier jobs over the view ``snapshot_rows``, built from the
+# same rule lists; tests compare each job with its statement.
+# ---------------------------------------------------------------------------------------------
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_any(expr: str, words) -> str:
+    return "(" + " OR ".join(f"contains({expr}, {_sql_str(w)})" for w in words) + ")"
+
+
+def _sql_first_match(expr: str, levels, default: str) -> str:
+    arms = " ".join(f"WHEN {_sql_any(expr, words)} THEN {_sql_str(label)}" for label, words in levels)
+    return f"CASE {arms} ELSE {_sql_str(default)} END"
+
+
+_SQL_TITLE = "lower(coalesce(title, ''))"
+_SQL_TEXT = "lower(coalesce(title, '') || ' ' || coalesce(description, ''))"
+_SQL_SENIORITY = _sql_first_match(_SQL_TITLE, config.SENIORITY_LEVELS, config.SENIORITY_DEFAULT)
+
+SENIORITY_SQL = f"SELECT file_name, line_no, title, {_SQL_SENIORITY} AS seniority FROM snapshot_rows"
+
+COMPANY_GROUP_SQL = f"""
+SELECT file_name, line_no, company,
+       {_sql_first_match("lower(trim(coalesce(company, '')))", config.COMPANY_GROUPS,
+                         config.COMPANY_GROUP_DEFAULT)} AS company_group
+FROM snapshot_rows
+"""
+
+_SQL_FOCUS_LABELS = ("list_filter([" + ", ".join(
+    f"CASE WHEN {_sql_any(_SQL_TEXT, words)} THEN {_sql_str(label)} END"
+    for label, words in config.PRODUCT_FOCUS) + "], lambda x: x IS NOT NULL)")
+
+PRODUCT_FOCUS_SQL = f"""
+SELECT file_name, line_no, coalesce(labels[1], {_sql_str(config.PRODUCT_FOCUS_DEFAULT)}) AS product_focus,
+       labels AS focus_labels
+FROM (SELECT file_name, line_no, {_SQL_FOCUS_LABELS} AS labels FROM snapshot_rows)
+"""
+
+TREND_SCORE_SQL = f"""
+SELECT file_name, line_no,
+       round_even(least({" + ".join(
+           f"CASE WHEN regexp_matches({_SQL_TEXT}, {_sql_str(p)}) THEN {w} ELSE 0.0 END"
+           for p, w in config.TREND_SIGNALS)}
+             + CASE WHEN {_SQL_SENIORITY} IN ({", ".join(_sql_str(s) for s in config.TREND_SENIOR_LEVELS)})
+                    THEN {config.TREND_SENIOR_WEIGHT} ELSE 0.0 END, {config.TREND_CAP}), 1) AS trend_score
+FROM snapshot_rows
+"""
+
+JOB_FUNCTION_SQL = f"""
+SELECT file_name, line_no, title,
+       CASE WHEN regexp_matches({_SQL_TITLE}, '\\b(' || {_sql_str("|".join(config.FUNCTION_AI_TERMS))} || ')\\b')
+            THEN {_sql_str(config.FUNCTION_AI_LABEL)}
+            {" ".join(f"WHEN {_sql_any(_SQL_TITLE, words)} THEN {_sql_str(label)}"
+                      for label, words in config.FUNCTION_SUBSTRINGS)}
+            ELSE {_sql_str(config.FUNCTION_DEFAULT)} END AS function
+FROM snapshot_rows
+"""
+
+REFERENCE_SQL = {
+    "seniority": SENIORITY_SQL,
+    "company_group": COMPANY_GROUP_SQL,
+    "product_focus": PRODUCT_FOCUS_SQL,
+    "trend_score": TREND_SCORE_SQL,
+    "job_function": JOB_FUNCTION_SQL,
+}

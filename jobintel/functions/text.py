@@ -154,3 +154,50 @@ def keyword_score(title, description, company=None) -> Column:
 def word_count(c) -> Column:
     s = pystrip(F.coalesce(col_of(c), F.lit("")))
     return F.when(s == "", 0).otherwise(F.size(F.split(s, WS_RUN)))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the title-filter jobs over the view ``snapshot_rows``, built from the
+# same rule lists; tests compare each job with its statement.
+# ---------------------------------------------------------------------------------------------
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_any(expr: str, words) -> str:
+    return "(" + " OR ".join(f"contains({expr}, {_sql_str(w)})" for w in words) + ")"
+
+
+ROLE_TITLE_FILTER_SQL = f"""
+SELECT file_name, line_no, title,
+       coalesce(regexp_matches(title, {_sql_str("\\b(" + "|".join(config.ROLE_WORDS) + ")\\b")}, 'i'),
+                false) AS keep
+FROM snapshot_rows
+"""
+
+PRODUCT_ROLE_FILTER_SQL = f"""
+SELECT file_name, line_no,
+       contains(t, 'product')
+       AND (regexp_matches(t, {_sql_str("|".join(config.NON_TECH_PRODUCT_PATTERNS))})
+            OR NOT {_sql_any("d", config.PRODUCT_TECH_KEYWORDS)}) AS "drop"
+FROM (SELECT file_name, line_no, lower(coalesce(title, '')) AS t,
+             lower(coalesce(description, '')) AS d FROM snapshot_rows)
+"""
+
+KEYWORD_SCORE_SQL = f"""
+SELECT file_name, line_no,
+       CAST({" + ".join(f"CASE WHEN regexp_matches(t, {_sql_str(p)}) THEN {config.HARVEST_TOPIC_POINTS} ELSE 0 END"
+                        for p in config.HARVEST_TOPIC_PATTERNS)}
+            + CASE WHEN contains(c, {_sql_str(config.HARVEST_COMPANY_BONUS[0])})
+                        AND contains(t, {_sql_str(config.HARVEST_COMPANY_BONUS[1])}) THEN 1 ELSE 0 END
+            AS INTEGER) AS keyword_score
+FROM (SELECT file_name, line_no, lower(coalesce(title, '') || ' ' || coalesce(description, '')) AS t,
+             lower(coalesce(company, '')) AS c FROM snapshot_rows)
+"""
+
+REFERENCE_SQL = {
+    "role_title_filter": ROLE_TITLE_FILTER_SQL,
+    "product_role_filter": PRODUCT_ROLE_FILTER_SQL,
+    "keyword_score": KEYWORD_SCORE_SQL,
+}
