@@ -18,7 +18,7 @@ from jobintel.functions.dates import run_date_of_file
 from jobintel.operators import lifecycle
 from jobintel.sources.snapshots import import_snapshot_records, with_url_key
 from jobintel.sources.tables import SNAPSHOT_ROWS_SCHEMA, checkpointed
-from jobintel.streaming.ingest import _exists
+from jobintel.streaming.ingest import _exists, batch_run_dates, unseen
 
 OUTPUT_COLUMNS = ["run_date", "url_key", "company", "title", "link", "posted_date", "age_days",
                   "first_seen", "last_seen"]
@@ -29,9 +29,7 @@ def update_batch(staged: str, output: str):
         spark = batch.sparkSession
         new = (batch.dropDuplicates(["file_name", "line_no"])
                .withColumn("run_date", run_date_of_file("file_name")))
-        if _exists(spark, staged):
-            have = spark.read.parquet(staged).select("run_date", "file_name", "line_no")
-            new = new.join(have, ["run_date", "file_name", "line_no"], "left_anti")
+        new = unseen(spark, new, staged, ["file_name", "line_no"], batch_run_dates(new))
         new.write.mode("append").partitionBy("run_date").parquet(staged)
         first = batch.select(run_date_of_file("file_name").alias("d")).agg(F.min("d")).first()[0]
         if first is None:
