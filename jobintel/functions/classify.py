@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobintel import config
 from jobintel.config import TargetMarket
-from jobintel.functions.text import alternation, col_of, contains_any
+from jobintel.functions.text import alternation, col_of, contains_any, literal_or_regex
 
 
 def _text(title, description) -> Column:
@@ -54,8 +54,10 @@ def company_group(company) -> Column:
 def focus_labels(title, description) -> Column:
     """Every product-focus label with a substring in the lower-cased text, in fixed order."""
     txt = F.lower(_text(title, description))
-    return F.array_compact(F.array(*[F.when(contains_any(txt, kws), F.lit(label))
-                                     for label, kws in config.PRODUCT_FOCUS]))
+    none = F.array().cast("array<string>")
+    # Concatenated one-element arrays stay inside whole-stage codegen, unlike a lambda filter.
+    return F.concat(*[F.when(contains_any(txt, kws), F.array(F.lit(label))).otherwise(none)
+                      for label, kws in config.PRODUCT_FOCUS])
 
 
 def primary_focus(labels) -> Column:
@@ -128,7 +130,7 @@ def trend(title, description, seniority_label) -> Column:
     txt = F.lower(_text(title, description))
     s = F.lit(0.0)
     for pattern, weight in config.TREND_SIGNALS:
-        s = s + F.when(txt.rlike(pattern), F.lit(weight)).otherwise(F.lit(0.0))
+        s = s + F.when(literal_or_regex(txt, pattern), F.lit(weight)).otherwise(F.lit(0.0))
     s = s + F.when(F.coalesce(col_of(seniority_label), F.lit("")).isin(config.TREND_SENIOR_LEVELS),
                    F.lit(config.TREND_SENIOR_WEIGHT)).otherwise(F.lit(0.0))
     return round1(F.least(s, F.lit(config.TREND_CAP)))

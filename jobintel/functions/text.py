@@ -7,6 +7,8 @@ is Unicode-aware, so the rules behave the same on non-ASCII titles as on English
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -142,7 +144,7 @@ def keyword_score(title, description, company=None) -> Column:
     text = F.lower(F.concat(F.coalesce(col_of(title), F.lit("")), F.lit(" "), desc))
     score = F.lit(0)
     for pattern in config.HARVEST_TOPIC_PATTERNS:
-        score = score + F.when(text.rlike("(?U)" + pattern), config.HARVEST_TOPIC_POINTS).otherwise(0)
+        score = score + F.when(guarded_rlike(text, pattern), config.HARVEST_TOPIC_POINTS).otherwise(0)
     if company is not None:
         who, word = config.HARVEST_COMPANY_BONUS
         comp = F.lower(F.coalesce(col_of(company), F.lit("")))
@@ -151,6 +153,29 @@ def keyword_score(title, description, company=None) -> Column:
     return score.cast("int")
 
 
+_LITERAL_ALTERNATION = re.compile(r"^[a-z0-9 \-]+(\|[a-z0-9 \-]+)*$")
+
+
+def literal_or_regex(c, pattern: str) -> Column:
+    """``c`` matches ``pattern``; an alternation of plain words is tested as substrings."""
+    if _LITERAL_ALTERNATION.match(pattern):
+        return contains_any(c, pattern.split("|"))
+    return col_of(c).rlike(pattern)
+
+
+def guarded_rlike(c, pattern: str) -> Column:
+    """Unicode-aware ``rlike`` of a word pattern, tried only when its literal core occurs.
+
+    The core is the pattern without its word boundaries; a substring test is far cheaper than a
+    regex scan of a long description and rules out most rows.
+    """
+    core = pattern.replace("\\b", "")
+    regex = col_of(c).rlike("(?U)" + pattern)
+    if re.fullmatch(r"[a-z0-9 ]+", core):
+        return F.when(F.contains(col_of(c), F.lit(core)), regex).otherwise(F.lit(False))
+    return regex
+
+
 def word_count(c) -> Column:
     s = pystrip(F.coalesce(col_of(c), F.lit("")))
     return F.when(s == "", 0).otherwise(F.size(F.split(s, WS_RUN)))
