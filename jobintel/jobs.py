@@ -498,10 +498,8 @@ def merge_boards(spark: SparkSession, root: str) -> DataFrame:
 
 def harvest_run(spark: SparkSession, root: str) -> DataFrame:
     """Each run's de-duplicated posting snapshot, numbered in snapshot order."""
-    snap = Harvest(*_caps(spark, root)).snapshots()
-    w = Window.partitionBy("run_date").orderBy(
-        F.lower(F.coalesce("company", F.lit(""))), F.lower(F.coalesce("title", F.lit(""))), "first_seq")
-    return snap.withColumn("row_no", F.row_number().over(w)).select("row_no", *SNAPSHOT_COLUMNS)
+    snap = run_plan.numbered(Harvest(*_caps(spark, root)).snapshots())
+    return snap.select("row_no", *SNAPSHOT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -93,15 +93,52 @@ def first_seen_from_stored(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
                       F.col("run_date").alias("last_seen"))
 
 
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its partition here
+
+
+def row_numbers(df: DataFrame, group: str, order: list, name: str = "row_no") -> DataFrame:
+    """``df`` with ``name`` numbering rows from 1 within each ``group`` value in ``order``.
+
+    Unlike a window partitioned by ``group``, a large group never sits in one task: rows are
+    range-partitioned on (group, order) and sorted within partitions, so a group spans as many
+    tasks as its size needs. Each row's index inside its partition comes from
+    ``monotonically_increasing_id``; per (partition, group) first index and count form a small
+    table whose prefix sums give each partition's offset within the group. ``order`` must be a
+    total order inside a group. The numbered rows are checkpointed so both branches read the
+    same ids even when a task is recomputed.
+    """
+    from jobintel.sources.tables import checkpointed
+
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group), *[F.col(c) if isinstance(c, str) else c for c in order]]
+    ranged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    ranged = checkpointed(ranged.withColumns({
+        "_pid": F.shiftright("_id", _LOCAL_BITS),
+        "_idx": F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))}).drop("_id"))
+    counts = ranged.groupBy(group, "_pid").agg(F.min("_idx").alias("_first"),
+                                               F.count("*").alias("_n"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    out = ranged.join(F.broadcast(counts.select(group, "_pid", "_first", "_offset")),
+                      [group, "_pid"])
+    return out.withColumn(name, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast("int")) \
+        .drop("_pid", "_idx", "_first", "_offset")
+
+
 def snapshot_order(snapshot: DataFrame) -> DataFrame:
     """Number each run's rows by lower-cased company, lower-cased title, then first position.
 
-    Only the sort keys travel through the window; the caller joins the number back.
+    Only the sort keys are numbered; the caller joins the number back.
     """
-    w = Window.partitionBy("run_date").orderBy(
-        F.lower(F.coalesce("company", F.lit(""))), F.lower(F.coalesce("title", F.lit(""))),
-        "first_file", "first_line")
-    return snapshot.select("run_date", "url_key", F.row_number().over(w).alias("row_no"))
+    keys = snapshot.select("run_date", "url_key",
+                           F.lower(F.coalesce("company", F.lit(""))).alias("_company"),
+                           F.lower(F.coalesce("title", F.lit(""))).alias("_title"),
+                           "first_file", "first_line")
+    numbered = row_numbers(keys, "run_date", ["_company", "_title", "first_file", "first_line",
+                                              "url_key"])
+    return numbered.select("run_date", "url_key", "row_no")
 
 
 def new_and_removed(snapshot: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobintel.operators import quality
 from jobintel.plans.enrich import enrich
 from jobintel.plans.exports import as_export_rows, enriched_strings
 from jobintel.plans.harvest import SNAPSHOT_COLUMNS, Harvest
+from jobintel.operators.lifecycle import row_numbers
 from jobintel.sources.tables import checkpointed
 
 
@@ -28,9 +29,12 @@ def whole_runs(manifest: DataFrame) -> DataFrame:
 
 
 def numbered(snapshot: DataFrame) -> DataFrame:
-    w = Window.partitionBy("run_date").orderBy(
-        F.lower(F.coalesce("company", F.lit(""))), F.lower(F.coalesce("title", F.lit(""))), "first_seq")
-    return snapshot.withColumn("row_no", F.row_number().over(w))
+    """The snapshot with ``row_no`` in snapshot order: lower-cased company, lower-cased title,
+    then first position, numbered without gathering a run in one task."""
+    keyed = snapshot.withColumns({"_company": F.lower(F.coalesce("company", F.lit(""))),
+                                  "_title": F.lower(F.coalesce("title", F.lit("")))})
+    out = row_numbers(keyed, "run_date", ["_company", "_title", "first_seq", "url_key"])
+    return out.drop("_company", "_title")
 
 
 def end_to_end(captures: DataFrame, sources: DataFrame, manifest: DataFrame,

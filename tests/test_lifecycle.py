@@ -136,3 +136,18 @@ def test_canonical_dedup_one_row_per_key(spark, odd_dir, brute):
     for r in got:
         assert (r["first_file"], r["first_line"]) == brute[(r["run_date"], r["url_key"])]["first"]
     assert all(isinstance(r["run_date"], dt.date) for r in got)
+
+
+def test_row_numbers_split_a_hot_group_and_match_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from jobintel.operators.lifecycle import row_numbers
+
+    # One group holds nine tenths of the rows, so it spans several range partitions.
+    df = spark.range(5000).select(F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(99)
+                                  .alias("g"), (F.col("id") * 7919 % 5003).alias("k"))
+    got = {(r["g"], r["k"]): r["row_no"] for r in row_numbers(df, "g", ["k"]).collect()}
+    w = Window.partitionBy("g").orderBy("k")
+    want = {(r["g"], r["k"]): r["n"] for r in df.withColumn("n", F.row_number().over(w)).collect()}
+    assert got == want
