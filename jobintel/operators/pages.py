@@ -2,7 +2,8 @@
 
 Only the columns a parser needs travel to the Python worker (an id, the body and the per-source
 selectors); everything else stays in the JVM and is joined back by id. Each stage emits small
-rows, so page bodies never enter a shuffle.
+rows, so page bodies never enter a shuffle after it; before it, only an input too small to fill
+the cluster's task slots is spread round-robin.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType, _parse_dataty
 
 import jobintel
 from jobintel.functions import html
+from jobintel.sources.tables import spread
 
 _SHIPPED: set = set()
 
@@ -91,19 +93,6 @@ def _with_fields(df: DataFrame, fn, new_fields: str, drop: tuple = ("body",)) ->
     return _map_rows(spread(df), rows, schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has task slots.
-
-    Whole page bodies are parsed here, the costliest Python work. A large capture table arrives
-    in many file splits and is left as it is, so bodies are not shuffled; a small one (one file
-    with one row group) would parse every page in a single task, so it is spread round-robin.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def _cards(row):
     return html.board_cards(row["body"] or "", row["card_selector"], row["title_selector"],
                             row["location_selector"])

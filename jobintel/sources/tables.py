@@ -74,6 +74,19 @@ def run_manifest(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_manifest")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has task slots.
+
+    Used before CPU-heavy per-row work (page parsing, enrichment). A large table arrives in many
+    file splits and is left as it is, so nothing is shuffled; a small one (one file with one
+    row group) would run that work in a single task, so it is spread round-robin first.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 # The catalogue has one row per company; it is broadcast when it stays below this many rows.
 SMALL_TABLE_ROWS = 100_000
 
