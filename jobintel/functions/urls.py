@@ -98,3 +98,24 @@ def origin_of(c) -> Column:
     """Scheme and host of a URL, as 'scheme://host'."""
     s = pystrip(col_of(c))
     return F.concat(_part(s, 1), F.lit(":"), _part(s, 2))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB): the identity key as an expression, and the job over ``snapshot_rows``.
+# ---------------------------------------------------------------------------------------------
+
+def url_key_sql(link: str) -> str:
+    """DuckDB expression of the identity key of the text column ``link``."""
+    s = f"regexp_replace({link}, '^\\s+|\\s+$', '', 'g')"
+    part = lambda i: f"regexp_extract({s}, '{URL_RE}', {i})"
+    auth = f"({part(2)} <> '')"
+    path = f"CASE WHEN {auth} THEN regexp_replace({part(4)}, ';[^/]*$', '') ELSE {part(4)} END"
+    return (f"CASE WHEN coalesce({s}, '') = '' THEN NULL ELSE "
+            f"(CASE WHEN {part(1)} <> '' THEN lower({part(1)}) || ':' ELSE '' END)"
+            f" || (CASE WHEN {auth} THEN '//' || lower({part(3)}) ELSE '' END)"
+            f" || regexp_replace({path}, '/+$', '') END")
+
+
+CANONICAL_URLS_SQL = f"SELECT file_name, line_no, link, {url_key_sql('link')} AS url_key FROM snapshot_rows"
+
+REFERENCE_SQL = {"canonical_urls": CANONICAL_URLS_SQL}

@@ -213,3 +213,73 @@ def posting_lifetimes(snapshot: DataFrame) -> DataFrame:
             .select(F.coalesce("company", F.lit("")).alias("company"), "spells", "closed_spells",
                     F.col("median_days").cast("int").alias("median_days"),
                     round_to("mean", 2).alias("mean_days")))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the view ``snapshot_rows``; tests compare the jobs with it.
+# ---------------------------------------------------------------------------------------------
+
+def _reference_sql() -> dict:
+    from jobintel.functions.urls import url_key_sql
+    from jobintel.sources.snapshots import SNAPSHOT_CSV_IMPORT_SQL
+
+    records = f"SELECT *, {url_key_sql('link')} AS url_key FROM ({SNAPSHOT_CSV_IMPORT_SQL})"
+    winners = f"""
+        SELECT * FROM ({records}) WHERE url_key IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY run_date, url_key
+                                   ORDER BY posted_date IS NULL, file_name, line_no) = 1"""
+    firsts = f"""
+        SELECT run_date, url_key, file_name AS first_file, line_no AS first_line
+        FROM ({records}) WHERE url_key IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY run_date, url_key ORDER BY file_name, line_no) = 1"""
+    dedup = f"SELECT * FROM ({winners}) w JOIN ({firsts}) f USING (run_date, url_key)"
+    backfill = f"""
+        WITH d AS ({dedup}),
+        runs AS (SELECT run_date, dense_rank() OVER (ORDER BY run_date) AS run_idx
+                 FROM (SELECT DISTINCT run_date FROM d)),
+        islands AS (SELECT d.*, r.run_idx,
+                           r.run_idx - row_number() OVER (PARTITION BY url_key ORDER BY r.run_idx) AS island
+                    FROM d JOIN runs r USING (run_date))
+        SELECT * EXCLUDE (first_seen, last_seen, age_days),
+               min(run_date) OVER (PARTITION BY url_key, island) AS first_seen,
+               run_date AS last_seen, CAST(run_date - posted_date AS INTEGER) AS age_days2
+        FROM islands"""
+    canonical_dedup = f"""
+        SELECT run_date, url_key, file_name, line_no, first_file, first_line FROM ({dedup})"""
+    snapshot_backfill = f"""
+        SELECT run_date, url_key, company, title, link, posted_date, age_days2 AS age_days,
+               first_seen, last_seen FROM ({backfill})"""
+    snapshot_order = f"""
+        SELECT run_date, CAST(row_number() OVER (
+                   PARTITION BY run_date ORDER BY lower(coalesce(company, '')),
+                   lower(coalesce(title, '')), first_file, first_line) AS INTEGER) AS row_no, url_key
+        FROM ({backfill})"""
+    first_seen_carry = f"""
+        WITH rec AS ({records}),
+        runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run
+                 FROM (SELECT DISTINCT run_date FROM rec)),
+        prev AS (SELECT run_date AS prev_run, url_key, min(first_seen) AS prev_first
+                 FROM rec WHERE url_key IS NOT NULL AND first_seen IS NOT NULL GROUP BY ALL)
+        SELECT d.run_date, d.url_key, coalesce(p.prev_first, d.run_date) AS first_seen,
+               d.run_date AS last_seen
+        FROM ({dedup}) d JOIN runs r USING (run_date)
+        LEFT JOIN prev p ON p.prev_run = r.prev_run AND p.url_key = d.url_key"""
+    new_and_removed = f"""
+        WITH b AS ({backfill}),
+        pairs AS (SELECT lag(run_date) OVER (ORDER BY run_date) AS prev_run, run_date AS next_run
+                  FROM (SELECT DISTINCT run_date FROM b))
+        SELECT p.next_run AS run_date, cur.url_key, 'new' AS change, cur.company, cur.title
+        FROM pairs p JOIN b cur ON cur.run_date = p.next_run
+        WHERE p.prev_run IS NOT NULL AND NOT EXISTS (
+            SELECT 1 FROM b o WHERE o.run_date = p.prev_run AND o.url_key = cur.url_key)
+        UNION ALL
+        SELECT p.next_run, old.url_key, 'removed', old.company, old.title
+        FROM pairs p JOIN b old ON old.run_date = p.prev_run
+        WHERE NOT EXISTS (
+            SELECT 1 FROM b c WHERE c.run_date = p.next_run AND c.url_key = old.url_key)"""
+    return {"canonical_dedup": canonical_dedup, "snapshot_backfill": snapshot_backfill,
+            "snapshot_order": snapshot_order, "first_seen_carry": first_seen_carry,
+            "new_and_removed_postings": new_and_removed}
+
+
+REFERENCE_SQL = _reference_sql()

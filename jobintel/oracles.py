@@ -9,11 +9,11 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from jobintel.functions import classify, text
-    from jobintel.operators import captures, feeds, quality
+    from jobintel.functions import classify, text, urls
+    from jobintel.operators import captures, feeds, lifecycle, quality
     from jobintel.sources import snapshots
 
     out: dict[str, str] = {}
-    for module in (classify, text, snapshots, quality, captures, feeds):
+    for module in (classify, text, urls, snapshots, lifecycle, quality, captures, feeds):
         out.update(getattr(module, "REFERENCE_SQL", {}))
     return out
