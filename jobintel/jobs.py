@@ -17,6 +17,7 @@ from jobintel.functions.dates import feed_date
 from jobintel.functions.urls import url_key
 from jobintel.operators import captures as captures_ops
 from jobintel.operators import boards, details, feeds, generic, lifecycle, pages, postings, quality
+from jobintel.operators import trends
 from jobintel.plans import exports, extractors
 from jobintel.plans import run as run_plan
 from jobintel.plans.enrich import enrich as enrich_records
@@ -234,6 +235,16 @@ def focus_mix_by_group(spark: SparkSession, root: str) -> DataFrame:
             .select("company_group", "label", "postings", round_to("mean", 2).alias("mean_trend")))
 
 
+def location_mix_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated postings per run by work mode (Hybrid, Remote, On site, Unknown)."""
+    return trends.location_mix(backfilled(spark, root))
+
+
+def repost_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Openings reposted under a new link from one run to the next, per company and title."""
+    return trends.repost_counts(backfilled(spark, root))
+
+
 def approx_distinct_links_by_run(spark: SparkSession, root: str) -> DataFrame:
     rec = snapshot_records(spark, root)
     return (rec.groupBy("run_date", "company")
