@@ -39,3 +39,23 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+def read_postings_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read snapshot or enriched CSV files by header name into ``file_name`` plus ``columns``.
+
+    Every column is text. A column missing from the files becomes NULL and extra columns are
+    ignored, so files written before a column was added still load; typing (including the
+    'Unknown' default of a missing seniority) is left to ``import_snapshot_records``.
+    ``line_no`` is NULL: a CSV reader splits records, not physical lines. In a file whose
+    records end in CR LF, a CR LF inside a quoted field reads back as LF (the parser normalizes
+    the record separator inside quotes); files written by ``write_csv_per_key`` end records in
+    LF and keep every CR LF.
+    """
+    from pyspark.sql import functions as F
+
+    raw = read_csv(spark, path)
+    present = set(raw.columns)
+    return raw.select(
+        F.input_file_name().alias("file_name"), F.lit(None).cast("int").alias("line_no"),
+        *[(F.col(c) if c in present else F.lit(None)).cast("string").alias(c) for c in columns])

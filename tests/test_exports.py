@@ -42,3 +42,21 @@ def test_enriched_csv_round_trip(spark, odd_dir):
     assert back == written
     row = strings.where(F.col("skills") != "[]").first()
     assert row["skills"].startswith('["') and row["relevancy"].count(".") == 1
+
+
+def test_read_postings_csv_fills_absent_columns(spark):
+    from jobintel.sources.snapshots import import_snapshot_records
+
+    folder = tempfile.mkdtemp(prefix="csv-read-")
+    # A made-up legacy file: no seniority or first_seen column, plus a column the layout lacks.
+    with open(os.path.join(folder, "jobs_000.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write('company,title,link,location,posted_date,age_days,description,last_seen,extra\r\n')
+        f.write('Acme,"Engineer, Data",https://acme.example/j/1,,2026-01-05,3,"line one\r\nline two",'
+                '2026-01-12,x\r\n')
+    rows = csv_files.read_postings_csv(spark, folder, config.SNAPSHOT_CSV_COLUMNS)
+    assert rows.columns == ["file_name", "line_no", *config.SNAPSHOT_CSV_COLUMNS]
+    typed = import_snapshot_records(rows).first()
+    # The file ends records in CR LF, so the CR LF inside the quoted field reads back as LF.
+    assert typed["title"] == "Engineer, Data" and typed["description"] == "line one\nline two"
+    assert typed["seniority"] == "Unknown" and typed["first_seen"] is None
+    assert str(typed["last_seen"]) == "2026-01-12" and typed["location"] is None
