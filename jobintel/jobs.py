@@ -483,6 +483,19 @@ def detail_backfill(spark: SparkSession, root: str) -> DataFrame:
                        "detail_used")
 
 
+def detail_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and company: postings that asked for a detail page, and the shares served within
+    the budget, backed by a captured page and given a missing field by it."""
+    h = Harvest(*_caps(spark, root))
+    cols = ["run_date", "company", "capture_id", "pos", "link", "location", "posted_date",
+            "description"]
+    prof = h.conformed.where("needs_detail").select(*cols)
+    gen = h.triaged.where(F.col("decision") == "detail").withColumns({
+        "posted_date": F.lit(None).cast("date"),
+        "description": F.lit(None).cast("string")}).select(*cols)
+    return details.coverage(prof.unionByName(gen), h.detail_pages, h.requests)
+
+
 def heading_override(spark: SparkSession, root: str) -> DataFrame:
     h = Harvest(*_caps(spark, root))
     rows = generic.heading_override(h.triaged.where(F.col("decision") == "detail"), h.detail_pages)

@@ -112,3 +112,36 @@ def backfill(postings: DataFrame, pages_by_link: DataFrame, served: DataFrame) -
         "detail_used": use,
     }).drop("page_location", "_page_desc", "page_date", "jsonld_date", "jsonld_location",
             "_has_page", "served")
+
+
+def coverage(rows: DataFrame, pages_by_link: DataFrame, served: DataFrame) -> DataFrame:
+    """Per run and company, how far detail pages reached the postings that asked for one.
+
+    ``rows`` are the postings that request a detail page (run_date, company, capture_id, pos,
+    link, location, posted_date, description). Counts: requested, served within the run's
+    budget, backed by a captured page (and so used), and filled, where the page supplied a
+    location, date or description the posting lacked. Shares are over requested. Every count is
+    a sum of flags, so the shuffle carries one partial row per company and map task.
+    """
+    before = rows.withColumns({"_had_loc": F.col("location").isNotNull(),
+                               "_had_date": F.col("posted_date").isNotNull(),
+                               "_had_desc": F.coalesce(pystrip("description"), F.lit("")) != ""})
+    filled_rows = backfill(before, pages_by_link, served) \
+        .join(served.select("capture_id", "pos", "served"), ["capture_id", "pos"], "left")
+    gained = (~F.col("_had_loc") & F.col("location").isNotNull()) \
+        | (~F.col("_had_date") & F.col("posted_date").isNotNull()) \
+        | (~F.col("_had_desc") & (F.coalesce(pystrip("description"), F.lit("")) != ""))
+
+    def flag(c: Column) -> Column:
+        return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
+
+    counts = filled_rows.groupBy("run_date", "company").agg(
+        F.count("*").alias("requested"),
+        flag(F.coalesce(F.col("served"), F.lit(False))).alias("served"),
+        flag(F.col("detail_used")).alias("captured"),
+        flag(F.col("detail_used") & gained).alias("filled"))
+    def share(c: str) -> Column:
+        return F.round(F.col(c) / F.col("requested"), 4)
+
+    return counts.withColumns({"served_share": share("served"), "captured_share": share("captured"),
+                               "filled_share": share("filled")})
