@@ -88,12 +88,14 @@ def request_numbers(requests: DataFrame, budget: int = config.DETAIL_BUDGET) ->
                       (no <= budget).alias("served"))
 
 
-def backfill(postings: DataFrame, pages_by_link: DataFrame, served: DataFrame) -> DataFrame:
+def backfill(postings: DataFrame, pages_by_link: DataFrame, served: DataFrame,
+             keep_served: bool = False) -> DataFrame:
     """Fill location, date and description of postings from their served detail page.
 
     Location: the page's, else the posting's, else JSON-LD. Date: the posting's, else JSON-LD,
     else the page date. Description: the posting's if not blank, else the page's (possibly
-    ''). Without a served page the fields stay as they were.
+    ''). Without a served page the fields stay as they were. With ``keep_served`` the request's
+    ``served`` flag stays on each row (NULL where the posting made no request).
     """
     p = pages_by_link.select("run_date", "link", F.col("page_location"),
                              F.col("description").alias("_page_desc"), "page_date",
@@ -111,7 +113,7 @@ def backfill(postings: DataFrame, pages_by_link: DataFrame, served: DataFrame) -
         "description": F.when(use, F.coalesce(own_desc, "_page_desc")).otherwise(F.col("description")),
         "detail_used": use,
     }).drop("page_location", "_page_desc", "page_date", "jsonld_date", "jsonld_location",
-            "_has_page", "served")
+            "_has_page", *([] if keep_served else ["served"]))
 
 
 def coverage(rows: DataFrame, pages_by_link: DataFrame, served: DataFrame) -> DataFrame:
@@ -126,8 +128,7 @@ def coverage(rows: DataFrame, pages_by_link: DataFrame, served: DataFrame) -> Da
     before = rows.withColumns({"_had_loc": F.col("location").isNotNull(),
                                "_had_date": F.col("posted_date").isNotNull(),
                                "_had_desc": F.coalesce(pystrip("description"), F.lit("")) != ""})
-    filled_rows = backfill(before, pages_by_link, served) \
-        .join(served.select("capture_id", "pos", "served"), ["capture_id", "pos"], "left")
+    filled_rows = backfill(before, pages_by_link, served, keep_served=True)
     gained = (~F.col("_had_loc") & F.col("location").isNotNull()) \
         | (~F.col("_had_date") & F.col("posted_date").isNotNull()) \
         | (~F.col("_had_desc") & (F.coalesce(pystrip("description"), F.lit("")) != ""))
