@@ -2,7 +2,8 @@
 
 A file set is a Parquet table of blocks. A block holds the frames of consecutive documents, back to
 back in ``frames``, with the index to reach one of them: ids, token counts and frame ends. Blocks
-name the dictionary by its hash; the dictionary lies in a table beside them.
+name the dictionary by its hash; the dictionary lies in a table beside them, and so does an index of
+how many tokens come before each block.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ BLOCK_BYTES = 1 << 20
 BLOCKS = ("part int, block int, first_doc_id long, last_doc_id long, tokens long, "
           "dictionary_sha256 string, doc_ids array<long>, token_counts array<long>, "
           "frame_ends array<long>, frames binary")
+INDEX = "part int, block int, start long"
 
 
 def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> bytes:
@@ -46,7 +48,7 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID)
              short.where(draw < share).select("doc_id", "text").orderBy("doc_id", "text")
              .limit(2 * SAMPLE_DOCUMENTS).collect()]
     end = np.array([end_id], dtype="<u4").tobytes()
-    samples = [word_ids(tokenizer_json).encode(text) + end for text in texts]
+    samples = [word_ids(tokenizer_json).encode(text.encode()) + end for text in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -84,8 +86,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                 names=[field.split()[0] for field in BLOCKS.split(", ")])
 
         for batch in batches:
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                coded = encoder.encode(text or "") + end
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                coded = encoder.encode(text or b"") + end
                 frames += compressor.compress(coded)
                 ids.append(doc_id)
                 counts.append(len(coded) // 4)
@@ -98,24 +100,28 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
     spark.createDataFrame([(digest, dictionary)], "sha256 string, dictionary binary") \
         .write.parquet(f"{path}/dictionary")
-    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    (map_batches(ordered, blocks, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks"))
+    ordered = docs.repartitionByRange("doc_id").sortWithinPartitions(
+        "doc_id", F.xxhash64("text")).select("doc_id", F.col("text").cast("binary"))
+    (map_batches(ordered, blocks, BLOCKS)
+     .write.option("compression", "none").parquet(f"{path}/blocks"))
+    sizes = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").select("part", "block", "tokens")
+    parts = (sizes.groupBy("part").agg(F.sum("tokens").alias("tokens"))
+             .withColumn("before", F.coalesce(F.sum("tokens").over(
+                 Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    (running_total(sizes, ["part"], "block", "tokens", "inside").alias("sizes")
+     .join(parts.alias("parts"), "part")
+     .select("part", "block", (F.col("inside") + F.col("before")).alias("start"))
+     .write.parquet(f"{path}/index"))
 
 
 def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None) -> DataFrame:
     """Documents of a file set: ``doc_id, start, n_tokens, token_bytes``, read from its frames.
 
-    ``token_bytes`` holds the ids as little-endian unsigned 32-bit integers. ``start`` is the number of tokens in all documents before. With ``doc_id``, only the block that
-    covers it is read and only its frame is decompressed.
+    ``token_bytes`` holds the ids as little-endian unsigned 32-bit integers, ``start`` is the number
+    of tokens in all documents before. With ``doc_id``, only the block that covers it is read and
+    only its frame is decompressed.
     """
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    sizes = blocks.select("part", "block", "tokens")
-    parts = (sizes.groupBy("part").agg(F.sum("tokens").alias("tokens"))
-             .withColumn("before", F.coalesce(F.sum("tokens").over(
-                 Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    starts = (running_total(sizes, ["part"], "block", "tokens", "inside").alias("sizes")
-              .join(parts.alias("parts"), "part")
-              .select("part", "block", (F.col("inside") + F.col("before")).alias("start")))
     if doc_id is not None:
         blocks = blocks.where((F.col("first_doc_id") <= doc_id) & (F.col("last_doc_id") >= doc_id))
     dictionaries = {row["sha256"]: bytes(row["dictionary"]) for row in
@@ -144,7 +150,7 @@ def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None)
                             (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                         names=["doc_id", "start", "n_tokens", "token_bytes"])
 
-    found = blocks.join(starts, ["part", "block"]).select(
+    found = blocks.join(spark.read.schema(INDEX).parquet(f"{path}/index"), ["part", "block"]).select(
         "start", "dictionary_sha256", "doc_ids", "token_counts", "frame_ends", "frames")
     return map_batches(found, documents,
                        "doc_id long, start long, n_tokens long, token_bytes binary")

@@ -14,9 +14,14 @@ from tokenizers import Tokenizer
 # How byte-level vocabularies split a text before merging bytes.
 BYTE_LEVEL_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-# Printable ASCII words without an apostrophe, and how the word tokenizer divides them.
-PLAIN_WORD = re.compile(rb"[!-&(-~]+")
-PLAIN_PART = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+# Words of printable ASCII without an apostrophe and of accented Latin-1 letters, in lower case, and
+# how the word tokenizer divides them.
+PLAIN_WORD = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
+PLAIN_PART = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+# Byte-level vocabularies write each byte as a character: itself if it is visible in Latin-1, else one
+# from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+BYTE_NAMES = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -37,33 +42,38 @@ class WordIds(dict):
     """Ids of each word in a tokenizer that drops white space, so that words stand alone.
 
     Maps a word's UTF-8 bytes to its ids as little-endian unsigned 32-bit integers. A word is
-    encoded when it is first asked for. ``max_words`` bounds the memory: a full store is emptied
-    and fills again. Special tokens' strings are encoded as ordinary text.
+    encoded when it is first asked for. Memory is bounded: a store of ``max_words`` is set aside, and
+    words that are still in use return from there to the new one. Special tokens' strings are encoded as ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 1_000_000) -> None:
+    def __init__(self, tokenizer_json: str, max_words: int = 800_000) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
+        self.earlier: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.max_words:
+            self.earlier = dict(self)
+            self.clear()
+        coded = self[word] = self.earlier.get(word) or self._encoded(word.decode())
+        return coded
+
+    def _encoded(self, word: str) -> bytes:
         if PLAIN_WORD.fullmatch(word):
             # Lower case is all that normalisation does here, and the parts are the pre-tokens.
             model = self.tokenizer.model
-            ids = [token.id for part in PLAIN_PART.findall(word.decode().lower())
-                   for token in model.tokenize(part)]
+            ids = [token.id for part in PLAIN_PART.findall(word.lower()) for token in
+                   model.tokenize(part.encode().decode("latin-1").translate(BYTE_NAMES))]
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        if len(self) >= self.max_words:
-            self.clear()
-        coded = self[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return coded
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text, given in UTF-8."""
         # bytes.split() cuts at ASCII white space only; all else is the tokenizer's own business.
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @functools.lru_cache(maxsize=1)
