@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobintel.llm.common import WORD, same, staged
+from jobintel.llm.common import WORD, staged
 
 # A fingerprint has up to BINS marks; each stands for the PAIR smallest k-mers of its bin.
 BINS = 64
@@ -13,6 +13,8 @@ PAIR = 2
 # About this many k-mers per bin are looked at, so that long texts need not be sorted whole.
 PER_BIN = 16
 HASH_BITS = 63
+# Stands for a NULL id in joins.
+NO_ID = -(1 << 63)
 
 
 def numbered_kmers(text: Column) -> Column:
@@ -126,30 +128,30 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     is an empty one, a NULL id comes last. Rows that share an id are told apart by their text; a
     row repeated in full counts once as a neighbour and is returned as often as it occurs.
     """
-    key = ["doc_id", "text_hash"]
+    key = ["id_key", "text_hash"]
     body = F.coalesce(F.col("text"), F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64(body).alias("text_hash"), body.alias("text"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id_key"),
+                        F.xxhash64(body).alias("text_hash"), body.alias("text"))
     marked = staged(texts.select(*key, F.length("text").alias("n_chars"),
                                  order_minhash(F.col("text")).alias("marks")), "marks")
     distinct = marked.dropDuplicates(key)
-    links = next_documents(distinct.select(*key), key)
-    pairs = (links.alias("links").join(distinct.alias("own"), same("links", "own", key))
-             .select("own.*", F.col("next.doc_id").alias("next_id"),
-                     F.col("next.text_hash").alias("next_hash")).alias("own")
-             .join(distinct.alias("next"), F.col("next_id").eqNullSafe(F.col("next.doc_id"))
-                   & (F.col("next_hash") == F.col("next.text_hash")))
-             .select("own.*", likeness(F.col("own.marks"), F.col("next.marks")).alias("near_next")))
+    links = next_documents(distinct.select(*key), key).select(
+        *key, F.col("next.id_key").alias("next_id"), F.col("next.text_hash").alias("next_hash"))
+    following = distinct.select(F.col("id_key").alias("next_id"), F.col("text_hash").alias("next_hash"),
+                                F.col("marks").alias("next_marks"))
+    pairs = (distinct.join(links, key).join(following, ["next_id", "next_hash"])
+             .withColumn("near_next", likeness(F.col("marks"), F.col("next_marks")))
+             .drop("next_marks"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
-    tails = (texts.alias("texts").join(
-        pairs.alias("pairs"), F.col("next_id").eqNullSafe(F.col("texts.doc_id"))
-        & (F.col("next_hash") == F.col("texts.text_hash")))
-        .select("pairs.doc_id", "pairs.text_hash", "n_chars", "marks", "near_next",
-                F.col("texts.text").substr(F.lit(1), half).alias("tail"))
-        .dropDuplicates(key))
-    edited = (texts.alias("texts").join(tails.alias("tails"), same("texts", "tails", key))
-              .select("texts.doc_id", "n_chars", "marks", "near_next", F.concat(
-                  F.col("text").substr(F.lit(1), F.col("n_chars") - half), F.col("tail"))
-                  .alias("edited")))
+    # Both joins shuffle the same columns of the texts by the same key, so that is done once.
+    tails = (texts.withColumnsRenamed({"id_key": "next_id", "text_hash": "next_hash"})
+             .join(pairs, ["next_id", "next_hash"])
+             .select(*key, "n_chars", "marks", "near_next",
+                     F.col("text").substr(F.lit(1), half).alias("tail")).dropDuplicates(key))
+    edited = texts.join(tails, key).select(
+        F.nullif("id_key", F.lit(NO_ID)).alias("doc_id"), "n_chars", "marks", "near_next",
+        F.concat(F.col("text").substr(F.lit(1), F.col("n_chars") - half), F.col("tail"))
+        .alias("edited"))
     return (edited.withColumn("edited_marks", order_minhash(F.col("edited")))
             .select("doc_id", F.col("n_chars").cast("long").alias("n_chars"),
                     F.sha2("edited", 256).alias("edited_sha256"),
