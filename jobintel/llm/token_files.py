@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobintel.llm.common import map_batches, running_total
-from jobintel.llm.tokenizing import word_ids
+from jobintel.llm.tokenizing import word_tokenizer
 
 END_ID = 1
 DICTIONARY_BYTES = 64 * 1024
@@ -41,14 +41,13 @@ def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID)
     little text to train on gives the sampled bytes themselves, which serve as a raw dictionary.
     """
     short = docs.where(F.length("text") <= SAMPLE_CHARS)
-    total = max(1, short.count())
-    share = F.lit(min(1.0, SAMPLE_DOCUMENTS / total))
+    share = F.lit(min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     texts = [row["text"] for row in
              short.where(draw < share).select("doc_id", "text").orderBy("doc_id", "text")
              .limit(2 * SAMPLE_DOCUMENTS).collect()]
     end = np.array([end_id], dtype="<u4").tobytes()
-    samples = [word_ids(tokenizer_json).encode(text.encode()) + end for text in texts]
+    samples = [word_tokenizer(tokenizer_json).encode(text.encode()) + end for text in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:
@@ -70,7 +69,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, words = shared.value
-        encoder = word_ids(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         compressor = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(words) if words else None)
         end, part = np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId()

@@ -6,7 +6,8 @@ import base64
 import functools
 import os
 import re
-import struct
+from array import array
+from collections.abc import Callable
 
 import tiktoken
 from tokenizers import Tokenizer
@@ -38,45 +39,58 @@ def byte_level_encoding(ranks: str) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
-class WordIds(dict):
-    """Ids of each word in a tokenizer that drops white space, so that words stand alone.
+class Remembered(dict):
+    """Results of ``find`` by key, each computed when it is first asked for.
 
-    Maps a word's UTF-8 bytes to its ids as little-endian unsigned 32-bit integers. A word is
-    encoded when it is first asked for. Memory is bounded: a store of ``max_words`` is set aside, and
-    words that are still in use return from there to the new one. Special tokens' strings are encoded as ordinary text.
+    Memory is bounded: a store of ``most`` entries is set aside, and those still in use return from
+    there to the new one.
     """
 
-    def __init__(self, tokenizer_json: str, max_words: int = 800_000) -> None:
+    def __init__(self, find: Callable[[bytes | str], bytes], most: int) -> None:
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.max_words = max_words
-        self.earlier: dict[bytes, bytes] = {}
+        self.find, self.most, self.earlier = find, most, {}
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.max_words:
+    def __missing__(self, key: bytes | str) -> bytes:
+        if len(self) >= self.most:
             self.earlier = dict(self)
             self.clear()
-        coded = self[word] = self.earlier.get(word) or self._encoded(word.decode())
-        return coded
+        found = self[key] = self.earlier.get(key) or self.find(key)
+        return found
+
+
+class WordTokenizer:
+    """Encodes with a tokenizer that drops white space, so that words do not affect each other.
 
-    def _encoded(self, word: str) -> bytes:
-        if PLAIN_WORD.fullmatch(word):
+    The ids of words, and of the letters, digits and signs that most words consist of, are
+    remembered. Special tokens' strings are encoded as ordinary text.
+    """
+
+    def __init__(self, tokenizer_json: str, most: int = 250_000) -> None:
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.words = Remembered(self._encode_word, most)
+        self.parts = Remembered(self._encode_part, most)
+
+    def _encode_part(self, part: str) -> bytes:
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(BYTE_NAMES)
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
+
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if PLAIN_WORD.fullmatch(text):
             # Lower case is all that normalisation does here, and the parts are the pre-tokens.
-            model = self.tokenizer.model
-            ids = [token.id for part in PLAIN_PART.findall(word.lower()) for token in
-                   model.tokenize(part.encode().decode("latin-1").translate(BYTE_NAMES))]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+            return b"".join(map(self.parts.__getitem__, PLAIN_PART.findall(text.lower())))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a whole text, given in UTF-8."""
+        """Ids of a whole text, given in UTF-8, as little-endian unsigned 32-bit integers."""
         # bytes.split() cuts at ASCII white space only; all else is the tokenizer's own business.
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 @functools.lru_cache(maxsize=1)
-def word_ids(tokenizer_json: str) -> WordIds:
-    """One store per worker process, so that later tasks find the words of earlier ones."""
-    return WordIds(tokenizer_json)
+def word_tokenizer(tokenizer_json: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks find the words of earlier ones."""
+    return WordTokenizer(tokenizer_json)
