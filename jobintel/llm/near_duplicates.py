@@ -18,12 +18,12 @@ from jobintel.llm.common import map_batches, same, staged
 from jobintel.llm.components import components
 from jobintel.llm.shingles import shingle_set
 
-SKETCH = 64
+SKETCH = 128
 LEAST_PERCENT = 85
-# Two sketches of documents as alike as that agree in 54 of 64 values on average. Fewer than these
+# Two sketches of documents as alike as that agree in 109 of 128 values on average. Fewer than these
 # shares of agreement are over four standard deviations away, and such pairs are not looked at.
-LISTED_SHARE = 0.65
-ESTIMATE_SHARE = 0.68
+LISTED_SHARE = 0.72
+ESTIMATE_SHARE = 0.71
 
 
 def sketches(docs: DataFrame) -> DataFrame:
