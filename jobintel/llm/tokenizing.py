@@ -65,7 +65,7 @@ class WordTokenizer:
     remembered. Special tokens' strings are encoded as ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 250_000) -> None:
+    def __init__(self, tokenizer_json: str, most: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
@@ -81,7 +81,9 @@ class WordTokenizer:
         text = word.decode()
         if PLAIN_WORD.fullmatch(text):
             # Lower case is all that normalisation does here, and the parts are the pre-tokens.
-            return b"".join(map(self.parts.__getitem__, PLAIN_PART.findall(text.lower())))
+            text = text.lower()
+            return self.parts[text] if text.isalpha() else b"".join(
+                map(self.parts.__getitem__, PLAIN_PART.findall(text)))
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
