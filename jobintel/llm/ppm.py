@@ -8,6 +8,7 @@ bytes that the longer one already offered (symbol exclusion).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -145,3 +146,9 @@ class ByteModel:
         for runs, owner in coded_runs(texts):
             total += np.bincount(owner, self.log10_of(runs), len(texts))
         return total
+
+
+@functools.lru_cache(maxsize=1)
+def byte_model(runs: bytes, counts: bytes) -> ByteModel:
+    """The model of serialized runs and counts, built once per worker process."""
+    return ByteModel(np.frombuffer(runs, np.uint64), np.frombuffer(counts, np.int64))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobintel.llm.common import map_batches, staged
-from jobintel.llm.ppm import ByteModel, coded_runs, counted, training_bytes
+from jobintel.llm.ppm import byte_model, coded_runs, counted, training_bytes
 from jobintel.llm.shingles import word_hashes
 
 # Sizes of what every worker holds: byte runs of the trie, and words whose counts are looked up on
@@ -67,10 +67,10 @@ def most_frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]
         if total > most:
             break
         least = row["step"]
-    taken = counts.where(step >= F.lit(float(least))).toPandas()
-    codes = taken["code"].to_numpy(np.int64).view(np.uint64)
+    taken = counts.where(step >= F.lit(float(least))).select("code", "count").toArrow()
+    codes = taken["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
-    return codes[order], taken["count"].to_numpy(np.int64)[order]
+    return codes[order], taken["count"].to_numpy()[order]
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -90,11 +90,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     runs = staged(count_in_corpus(training, lambda texts: (
         part for part, _ in coded_runs([training_bytes(text) for text in texts]))), "runs")
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    models = spark.sparkContext.broadcast(
-        (ByteModel(*most_frequent(runs, TRIE_RUNS)), *most_frequent(words, NEAR_WORDS)))
+    trie = [column.tobytes() for column in most_frequent(runs, TRIE_RUNS)]
+    models = spark.sparkContext.broadcast((trie, *most_frequent(words, NEAR_WORDS)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, near, near_counts = models.value
+        trie, near, near_counts = models.value
+        model = byte_model(*trie)
         row = TaskContext.get().partitionId() << 40
         for part, texts in texts_of(batches, 1):
             scores = model.score([training_bytes(text) for text in texts])

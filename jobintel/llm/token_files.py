@@ -76,8 +76,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         block, ids, counts, ends, frames = 0, [], [], [], bytearray()
 
         def closed() -> pa.RecordBatch:
-            row = (part, block, ids[0], ids[-1], sum(counts), digest, ids, counts, ends,
-                   bytes(frames))
+            first = next((own for own in ids if own is not None), None)
+            row = (part, block, first, ids[-1], sum(counts), digest, ids, counts, ends, bytes(frames))
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string(),
                      *[pa.list_(pa.int64())] * 3, pa.binary())
             return pa.RecordBatch.from_arrays(
