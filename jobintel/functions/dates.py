@@ -32,7 +32,13 @@ def feed_date(c) -> Column:
 def epoch_ms_date(c) -> Column:
     """UTC date of epoch milliseconds; 0 or NULL gives NULL."""
     ms = col_of(c).cast("long")
-    return F.when(ms != 0, F.to_date(F.timestamp_millis(ms)))
+    return F.when(ms != 0, F.date_from_unix_date(F.floor(ms / 86_400_000).cast("int")))
+
+
+def utc_date(timestamp) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_seconds(col_of(timestamp)) / 86_400)
+    return F.date_from_unix_date(days.cast("int"))
 
 
 DATE_POSTED_RE = r'"datePosted"\s*:\s*"([^"]+)"'

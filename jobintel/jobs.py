@@ -521,8 +521,13 @@ def merge_boards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harvest_run(spark: SparkSession, root: str) -> DataFrame:
-    """Each run's de-duplicated posting snapshot, numbered in snapshot order."""
-    snap = run_plan.numbered(Harvest(*_caps(spark, root)).snapshots())
+    """Each whole run's de-duplicated posting snapshot, numbered in snapshot order.
+
+    Runs that never completed form no snapshot, so a posting missing from a partial crawl keeps its
+    first-seen date.
+    """
+    whole = run_plan.whole_runs(tables.run_manifest(spark, root)).where("whole")
+    snap = run_plan.numbered(Harvest(*_caps(spark, root)).snapshots(whole))
     return snap.select("row_no", *SNAPSHOT_COLUMNS)
 
 

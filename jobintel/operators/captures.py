@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobintel.functions.dates import utc_date
 from jobintel.functions.text import pystrip
 from jobintel.sources.tables import small
 
@@ -40,11 +41,16 @@ def with_sources(captures: DataFrame, sources: DataFrame, profiles=None, kinds=N
 
 
 def is_valid_json(body) -> F.Column:
-    """True when the body is one JSON object or array."""
+    """True when the body is one complete JSON object or array.
+
+    As the only element of an array, the body is read token by token and nothing is built from it,
+    so repeated keys and bodies of any size are as valid as they are to ``from_json``.
+    """
     b = pystrip(F.col(body) if isinstance(body, str) else body)
     shaped = (F.startswith(b, F.lit("{")) & F.endswith(b, F.lit("}"))) | \
              (F.startswith(b, F.lit("[")) & F.endswith(b, F.lit("]")))
-    return F.coalesce(shaped & F.try_parse_json(b).isNotNull(), F.lit(False))
+    elements = F.json_array_length(F.concat(F.lit("["), b, F.lit("]")))
+    return F.coalesce(shaped & (elements == 1), F.lit(False))
 
 
 def capture_status(captures: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def capture_status(captures: DataFrame) -> DataFrame:
     failed = ~F.col("ok") | F.col("body").isNull() | (pystrip(F.col("body")) == "")
     malformed = (F.col("kind") == "feed") & ~is_valid_json("body")
     status = F.when(failed, "failed").when(malformed, "malformed").otherwise("ok")
-    late = F.to_date(F.col("fetched_at")) > F.col("run_date")
+    late = utc_date("fetched_at") > F.col("run_date")
     return captures.withColumns({"status": status, "is_late": late})
 
 

@@ -39,10 +39,10 @@ def numbered(snapshot: DataFrame) -> DataFrame:
 
 def end_to_end(captures: DataFrame, sources: DataFrame, manifest: DataFrame,
                out_dir: str) -> DataFrame:
-    """Harvest every run, validate its export, publish whole runs that do not fail, and return
-    one summary row per run."""
+    """Harvest every whole run, validate its export, publish those that do not fail, and return
+    one summary row per run of the manifest; runs that never completed have no postings."""
     runs = whole_runs(manifest)
-    snap = numbered(Harvest(captures, sources).snapshots())
+    snap = numbered(Harvest(captures, sources).snapshots(runs.where("whole")))
     file_name = F.concat(F.lit("exports/"), F.date_format("run_date", "yyyy-MM-dd"), F.lit("/jobs.csv"))
     exports = as_export_rows(enriched_strings(enrich(snap)), file_name, F.col("row_no") + 1)
     report = quality.validate(exports, sources)
@@ -51,7 +51,8 @@ def end_to_end(captures: DataFrame, sources: DataFrame, manifest: DataFrame,
                         .alias("run_date"), F.col("status").alias("verdict"),
                         F.col("n").alias("failed_checks")))
     counts = snap.groupBy("run_date").agg(F.count("*").alias("postings"))
-    summary = (counts.join(verdicts, "run_date", "left").join(runs, "run_date", "left")
+    summary = (runs.join(counts, "run_date", "left").join(verdicts, "run_date", "left")
+               .withColumn("postings", F.coalesce("postings", F.lit(0)))
                .withColumn("published", F.coalesce("whole", F.lit(False)) &
                            (F.coalesce("verdict", F.lit("fail")) != "fail")))
     summary = checkpointed(summary)

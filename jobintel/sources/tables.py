@@ -111,6 +111,8 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="jobintel-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
