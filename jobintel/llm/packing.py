@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +16,8 @@ from jobintel.llm.tokenizing import byte_level_encoding
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
-PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
-          "token_ids array<int>")
+PIECES = ("row long, doc_id long, piece int, start long, length long, ids_crc32 long, "
+          "token_ids binary")
 
 
 def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
@@ -24,7 +25,8 @@ def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
     """Tokenized documents as pieces of at most ``length`` tokens, one row per piece.
 
     Each document ends with ``end_id``. Only longer documents are cut: the first piece takes what
-    is left over, all others are full. ``ranks`` is the content of a byte-level tokenizer's rank
+    is left over, all others are full. ``row`` numbers the pieces, with gaps. ``token_ids`` holds
+    little-endian unsigned integers of two bytes, or of four if the vocabulary needs them. ``ranks`` is the content of a byte-level tokenizer's rank
     file. A NULL text is an empty one. ``token_ids`` is NULL
     unless ``with_ids`` is set.
     """
@@ -33,6 +35,8 @@ def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(shared.value)
         end = np.array([end_id], dtype="<u4").tobytes()
+        kind = "<u2" if max(end_id, encoding.max_token_value) < 1 << 16 else "<u4"
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -45,13 +49,15 @@ def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
                     for piece, stop in enumerate(stops):
                         start = max(0, stop - length) if piece else 0
                         own = ids[4 * start:4 * stop]
-                        rows.append((doc_id, piece, start, stop - start, zlib.crc32(own),
-                                     np.frombuffer(own, "<i4") if with_ids else None))
+                        rows.append((row, doc_id, piece, start, stop - start, zlib.crc32(own),
+                                     np.frombuffer(own, "<u4").astype(kind).tobytes()
+                                     if with_ids else None))
+                        row += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), (
-                        pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(),
-                        pa.list_(pa.int32())))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32", "token_ids"])
+                        pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(),
+                        pa.binary()))],
+                    names=["row", "doc_id", "piece", "start", "length", "ids_crc32", "token_ids"])
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), pieces, PIECES)
 
@@ -126,14 +132,12 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
     plan = spark.createDataFrame(
         plan_sequences(counts, length),
         "length long, first_rank long, ranks long, first_sequence long, offset long")
-    ranked = numbered(pieces.select("doc_id", "piece", "length", "ids_crc32", *(
-        ["start", "token_ids"] if with_ids else ["start"])),
-        ["length"], ["doc_id", "piece", "ids_crc32"], "rank")
-    place = ((F.col("pieces.length") == F.col("plan.length"))
+    ranked = numbered(pieces.select("row", "length"), ["length"], ["row"], "rank")
+    place = ((F.col("ranked.length") == F.col("plan.length"))
              & (F.col("rank") >= F.col("first_rank"))
              & (F.col("rank") < F.col("first_rank") + F.col("ranks")))
-    return (ranked.alias("pieces").join(F.broadcast(plan).alias("plan"), place)
-            .select("doc_id", "piece", "start", "pieces.length", "ids_crc32",
-                    (F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
-                    .alias("sequence_id"), "offset",
-                    *(["token_ids"] if with_ids else [])))
+    # Places are found without the tokens, which then move once.
+    places = (ranked.alias("ranked").join(F.broadcast(plan).alias("plan"), place).select(
+        "row", (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"),
+        "offset"))
+    return (pieces if with_ids else pieces.drop("token_ids")).join(places, "row").drop("row")

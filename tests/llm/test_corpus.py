@@ -99,7 +99,7 @@ def test_packed_pieces_rebuild_every_document(docs, nothing):
     texts = {row["doc_id"]: row["text"] or "" for row in docs.collect() if row["doc_id"] != 0}
     for doc_id, text in texts.items():
         own = sorted((p for p in pieces if p["doc_id"] == doc_id), key=lambda p: p["piece"])
-        ids = [token for piece in own for token in piece["token_ids"]]
+        ids = np.frombuffer(b"".join(piece["token_ids"] for piece in own), "<u2").tolist()
         assert ids == [*reference.encode(text, add_special_tokens=False).ids, 0]
         assert all(piece["length"] == 64 for piece in own[1:])
     sequences: dict = {}
