@@ -16,7 +16,7 @@ import numpy as np
 
 ORDER = 5
 END = b"\n"
-SLICE = 1 << 20
+SLICE = 1 << 18
 SYMBOLS = 256
 
 
@@ -95,11 +95,13 @@ class ByteModel:
             self.runs.insert(0, keys)
             self.counts.insert(0, sums)
         self.contexts: list[Contexts] = []
+        self.owners: list[np.ndarray] = []
         for order, (keys, sums) in enumerate(zip(self.runs, self.counts)):
             codes = keys >> np.uint64(8)
             first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
             total = np.add.reduceat(sums, first).astype(float) if len(first) else np.empty(0)
             kinds = np.diff(np.append(first, len(codes))).astype(float)
+            self.owners.append(np.repeat(np.arange(len(first)), kinds.astype(np.int64)))
             codes = codes[first]
             left_total, left_kinds = SYMBOLS - total, SYMBOLS - kinds
             if order:
@@ -123,9 +125,13 @@ class ByteModel:
             wanted = tail(runs[open_], order + 1)
             at = np.minimum(np.searchsorted(self.runs[order], wanted), len(self.runs[order]) - 1)
             hit = self.runs[order][at] == wanted
-            here = np.minimum(np.searchsorted(contexts.codes, wanted >> np.uint64(8)),
-                              len(contexts.codes) - 1)
-            known = contexts.codes[here] == wanted >> np.uint64(8)
+            # A run that was found names its context; only for the others it is searched.
+            here, missed = self.owners[order][at], np.flatnonzero(~hit)
+            before = wanted[missed] >> np.uint64(8)
+            here[missed] = np.minimum(np.searchsorted(contexts.codes, before),
+                                      len(contexts.codes) - 1)
+            known = hit.copy()
+            known[missed] = contexts.codes[here[missed]] == before
             total, kinds = contexts.total[here], contexts.kinds[here]
             if order < ORDER:
                 longer, escaped = self.contexts[order + 1], above >= 0

@@ -13,7 +13,7 @@ _FACTORS = np.array([xxhash.xxh64_intdigest(b"word", seed=place) | 1
 class WordHashes(dict):
     """64-bit hash of each word's bytes; emptied when it holds ``max_words``."""
 
-    max_words = 1_000_000
+    max_words = 400_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.max_words:
