@@ -85,14 +85,18 @@ def estimated(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(left, right))) / F.size(union)
 
 
-def verified(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a, b``) whose full sets are alike enough."""
+def verified(pairs: DataFrame, sets: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """Those of ``pairs`` (``a, b``) whose full sets are alike enough.
+
+    With ``classes``, pairs that their sketches show to be too different are left out first.
+    """
     def both(kind: DataFrame, column: str, of: DataFrame) -> DataFrame:
         return (of.join(kind.select(F.col("id").alias("a"), F.col(column).alias("left")), "a")
                 .join(kind.select(F.col("id").alias("b"), F.col(column).alias("right")), "b"))
 
-    likely = (both(classes, "sketch", pairs)
-              .where(estimated(F.col("left"), F.col("right")) >= ESTIMATE_SHARE).select("a", "b"))
+    likely = pairs if classes is None else (
+        both(classes, "sketch", pairs)
+        .where(estimated(F.col("left"), F.col("right")) >= ESTIMATE_SHARE).select("a", "b"))
     common = F.size(F.array_intersect("left", "right"))
     return (both(sets, "shingles", likely)
             .where(100 * common >= LEAST_PERCENT * (F.size("left") + F.size("right") - common))
@@ -162,9 +166,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("id", "text")).dropDuplicates(["id"]), "sets")
 
     stars = lists.where("id <> typical").select(F.col("id").alias("a"), F.col("typical").alias("b"))
-    links = staged(verified(stars.distinct(), firsts, sets), "links")
+    links = staged(verified(stars.distinct(), sets, firsts), "links")
     found = components(links)
-    more = verified(remaining_pairs(lists, sets, found), firsts, sets)
+    # What the bound on shareable shingles leaves is so alike that an estimate would rule out nothing.
+    more = verified(remaining_pairs(lists, sets, found), sets)
     found = components(links.union(more))
 
     placed = (firsts.join(found.withColumnRenamed("node", "id"), "id", "left")
