@@ -15,6 +15,8 @@ from jobintel.sources.tables import scratch_dir
 WORD = r"[^\x20\x09-\x0D]+"
 # Rows of one group are numbered in this many parts, so no group has to fit one task.
 PARTS = 1024
+# Spark's setting that removes a query's shuffle files when the query ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def word_count(text: Column) -> Column:
@@ -60,11 +62,18 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Cuts the lineage where several steps read the same costly rows; later readers fetch only the
-    columns they need, and a lost executor does not lose the rows.
+    columns they need, and a lost executor does not lose the rows. The shuffle files behind the
+    table are of no more use once it is written, so they go at once.
     """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
