@@ -39,7 +39,8 @@ NAV_RE = words_pattern(config.TITLE_NAV_WORDS)
 WORK_MODE_SUFFIX_RE = r"(?iU)\((?:remote|hybrid)[^)]+\)\s*$"
 LEADING_BULLET_RE = r"(?U)^[\-•\*]\s*"
 FINAL_PAREN_RE = r"(?U)\(([^)]+)\)\s*$"
-LABEL_SPLIT_RE = f"(?U){WS}{{2,}}| - | — | – | \\| |·|•|,"
+# Between the parts of a label: wide gaps, spaced dashes, bars and dots, bullets and commas.
+LABEL_SPLIT_RE = f"(?U){WS}{{2,}}| [-–|·] |•|,"
 NON_TECH_PRODUCT_RE = "(?U)" + "|".join(config.NON_TECH_PRODUCT_PATTERNS)
 
 
@@ -90,29 +91,22 @@ def split_title_location(c) -> tuple[Column, Column]:
     3. text from the first place word onward is the location;
     4. otherwise there is no location.
     """
-    src = col_of(c)
-    s = pystrip(F.translate(src, "\r\n", "  "))
-
-    has_paren = s.rlike(FINAL_PAREN_RE)
-    title1 = F.btrim(F.regexp_replace(s, FINAL_PAREN_RE, ""), F.lit(" -:,"))
-    loc1 = F.regexp_extract(s, FINAL_PAREN_RE, 1)
-
-    parts = F.filter(F.transform(F.split(s, LABEL_SPLIT_RE), pystrip), lambda p: p != "")
+    label = pystrip(F.translate(col_of(c), "\r\n", "  "))
+    parts = F.filter(F.transform(F.split(label, LABEL_SPLIT_RE), pystrip), lambda p: p != "")
     last = F.element_at(parts, -1)
-    n_words = F.size(F.split(last, WS_RUN))
-    rule2 = (F.size(parts) >= 2) & (last.rlike(PLACE_RE) | (n_words <= 4))
-    title2 = F.array_join(F.slice(parts, 1, F.size(parts) - 1), " ")
-
-    tail = F.regexp_extract(s, f"(?isU)(\\b(?:{alternation(config.PLACE_WORDS)})\\b.*)$", 1)
-    loc3 = F.btrim(tail, F.lit(" -,:;"))
-    title3 = F.btrim(F.replace(s, loc3, F.lit("")), F.lit(" -:,"))
-
-    title = (F.when(has_paren, title1).when(rule2, title2).when(tail != "", title3)
-             .otherwise(s))
-    loc = (F.when(has_paren, loc1).when(rule2, last).when(tail != "", loc3))
-    title = F.when(src.isNotNull(), pystrip(title))
-    loc = pystrip(loc)
-    return title, F.when(loc != "", loc)
+    place_last = (F.size(parts) >= 2) & (last.rlike(PLACE_RE) | (F.size(F.split(last, WS_RUN)) <= 4))
+    from_place = f"(?s){PLACE_RE}.*$"
+
+    def first_rule(in_parens: Column, in_last_part: Column, in_tail: Column, none: Column) -> Column:
+        return pystrip(F.when(label.rlike(FINAL_PAREN_RE), in_parens).when(place_last, in_last_part)
+                       .when(label.rlike(PLACE_RE), in_tail).otherwise(none))
+
+    title = first_rule(F.regexp_replace(label, FINAL_PAREN_RE, ""),
+                       F.array_join(F.slice(parts, 1, F.size(parts) - 1), " "),
+                       F.regexp_replace(label, from_place, ""), label)
+    place = first_rule(F.regexp_extract(label, FINAL_PAREN_RE, 1), last,
+                       F.regexp_extract(label, from_place, 0), F.lit(None).cast("string"))
+    return title, F.when(place != "", place)
 
 
 def has_role_word(c) -> Column:

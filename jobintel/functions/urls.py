@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobintel.functions.text import col_of, pystrip
+from jobintel.functions.text import WS, col_of, pystrip
 
 # scheme, "//authority", authority, path, "?query", "#fragment"
 URL_RE = r"(?s)^(?:([A-Za-z][A-Za-z0-9+.\-]*):)?(//([^/?#]*))?([^?#]*)(\?[^#]*)?(#.*)?$"
@@ -16,31 +16,33 @@ def _part(s: Column, i: int) -> Column:
     return F.regexp_extract(s, URL_RE, i)
 
 
+# What an identity key never ends with: slashes, white space and ';params' of the last segment.
+KEY_TAIL_RE = rf"(?U)(?:{WS}|/|;[^/;]*+)+$"
+
+
 def url_key(c, keep_params: tuple[str, ...] = ()) -> Column:
     """Identity key of a posting link.
 
     Trims the link, lower-cases scheme and host, keeps the path's case, and drops the query, the
     fragment, a ';params' suffix of the last path segment and trailing slashes. Scheme, a 'www.'
-    prefix and a port still tell keys apart. Query parameters named in ``keep_params`` are kept
-    in their original order. Blank links give NULL. The key of a key is the key itself.
+    prefix and a port still tell keys apart. A link without a host only loses its query, fragment and
+    trailing slashes. Query parameters named in ``keep_params`` are kept in their original order.
+    Links with nothing left, such as '#apply', give NULL. The key of a key is the key itself.
     """
     s = pystrip(col_of(c))
     scheme = F.lower(_part(s, 1))
-    has_authority = _part(s, 2) != ""
-    host = F.lower(_part(s, 3))
-    path = _part(s, 4)
-    path = F.when(has_authority, F.regexp_replace(path, ";[^/]*$", "")).otherwise(path)
-    path = F.regexp_replace(path, "/+$", "")
+    host = F.lower(pystrip(_part(s, 3)))
     prefix = F.when(scheme != "", F.concat(scheme, F.lit(":"))).otherwise(F.lit(""))
-    authority = F.when(has_authority, F.concat(F.lit("//"), host)).otherwise(F.lit(""))
-    key = F.concat(prefix, authority, path)
+    key = F.when(host != "", F.concat(prefix, F.lit("//"), host,
+                                      F.regexp_replace(_part(s, 4), KEY_TAIL_RE, ""))) \
+        .otherwise(F.regexp_replace(F.regexp_extract(s, "^[^?#]*", 0), f"(?U)(?:{WS}|/)+$", ""))
     if keep_params:
         query = F.regexp_extract(s, URL_RE, 5)
         pairs = F.filter(F.split(F.substring(query, 2, 1 << 30), "&"),
                          lambda kv: F.split(kv, "=").getItem(0).isin(list(keep_params)))
-        key = F.concat(key, F.when(F.size(pairs) > 0,
-                                   F.concat(F.lit("?"), F.array_join(pairs, "&"))).otherwise(F.lit("")))
-    return F.when(s != "", key)
+        kept = F.when(F.size(pairs) > 0, F.concat(F.lit("?"), F.array_join(pairs, "&")))
+        key = pystrip(F.concat(key, F.coalesce(kept, F.lit(""))))
+    return F.when(key != "", key)
 
 
 def _remove_dots(segments: Column) -> Column:
@@ -108,12 +110,11 @@ def url_key_sql(link: str) -> str:
     """DuckDB expression of the identity key of the text column ``link``."""
     s = f"regexp_replace({link}, '^\\s+|\\s+$', '', 'g')"
     part = lambda i: f"regexp_extract({s}, '{URL_RE}', {i})"
-    auth = f"({part(2)} <> '')"
-    path = f"CASE WHEN {auth} THEN regexp_replace({part(4)}, ';[^/]*$', '') ELSE {part(4)} END"
-    return (f"CASE WHEN coalesce({s}, '') = '' THEN NULL ELSE "
-            f"(CASE WHEN {part(1)} <> '' THEN lower({part(1)}) || ':' ELSE '' END)"
-            f" || (CASE WHEN {auth} THEN '//' || lower({part(3)}) ELSE '' END)"
-            f" || regexp_replace({path}, '/+$', '') END")
+    host = f"lower(trim({part(3)}))"
+    return (f"nullif(CASE WHEN {host} <> '' THEN"
+            f" (CASE WHEN {part(1)} <> '' THEN lower({part(1)}) || ':' ELSE '' END) || '//' || {host}"
+            f" || regexp_replace({part(4)}, '(?:[\\s/]|;[^/;]*)+$', '')"
+            f" ELSE regexp_replace(regexp_extract({s}, '^[^?#]*'), '[\\s/]+$', '') END, '')")
 
 
 CANONICAL_URLS_SQL = f"SELECT file_name, line_no, link, {url_key_sql('link')} AS url_key FROM snapshot_rows"

@@ -10,6 +10,7 @@ from jobintel import config
 from jobintel.functions.dates import feed_date, page_date_steps
 from jobintel.functions.text import pystrip
 from jobintel.operators import pages
+from jobintel.operators.captures import is_valid_json
 
 
 def detail_captures(captures: DataFrame) -> DataFrame:
@@ -28,24 +29,43 @@ def detail_fields(captures: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["capture_id"])
 
 
-def jsonld_date(dates="jsonld_dates") -> Column:
-    """The first ``datePosted`` text that reads as a date (an ISO date-time with no zone shift,
-    else its first yyyy-MM-dd)."""
-    parsed = F.transform(F.coalesce(dates, F.array().cast("array<string>")), feed_date)
-    return F.try_element_at(F.filter(parsed, lambda d: d.isNotNull()), F.lit(1))
+def _jsonld_columns() -> tuple[Column, Column]:
+    """Posting date and address from the ``jsonld`` blocks of a page.
+
+    Blocks that are not valid JSON are skipped. The first non-empty ``datePosted`` gives the date, or
+    NULL if it reads as none; the first object with a job location gives the address.
+    """
+    def listed(value: Column) -> Column:
+        many = F.startswith(pystrip(value), F.lit("["))
+        return F.when(many, F.from_json(value, "array<string>")).otherwise(F.array(value))
+
+    objects = F.transform(
+        F.flatten(F.transform(F.filter("jsonld", is_valid_json), listed)),
+        lambda o: F.from_json(o, "datePosted string, jobLocation string, jobLocations string"))
+    dated = F.filter(objects, lambda o: o["datePosted"] != "")
+    placed = F.filter(F.transform(objects, lambda o: F.coalesce(o["jobLocation"], o["jobLocations"])),
+                      lambda place: place.isNotNull())
+    entry = F.get(listed(F.get(placed, F.lit(0))), F.lit(0))
+    address = F.from_json(F.coalesce(F.from_json(entry, "address string")["address"], entry),
+                          "addressLocality string, addressRegion string, addressCountry string")
+    country = address["addressCountry"]
+    names = F.array(address["addressLocality"], address["addressRegion"],
+                    F.when(F.startswith(country, F.lit("{")), F.from_json(country, "name string")["name"])
+                    .otherwise(country))
+    text = F.array_join(F.filter(names, lambda name: name != ""), ", ")
+    return feed_date(F.get(dated, F.lit(0))["datePosted"]), F.when(text != "", text)
 
 
 def jsonld_fields(fields: DataFrame) -> DataFrame:
-    """Posting date and address from the JSON-LD blocks of each detail page (the blocks are
-    read in the page's Python pass)."""
-    return fields.select("capture_id", "run_date", "link", jsonld_date().alias("jsonld_date"),
-                         "jsonld_location")
+    """``fields`` with the posting date and address of each page's JSON-LD blocks."""
+    date, location = _jsonld_columns()
+    return fields.withColumns({"jsonld_date": date, "jsonld_location": location})
 
 
 def detail_pages(captures: DataFrame) -> DataFrame:
     """One detail page per (run_date, link): the first capture by fetched_at, then capture_id,
     with its fields, JSON-LD date and location."""
-    rows = detail_fields(captures).withColumn("jsonld_date", jsonld_date())
+    rows = jsonld_fields(detail_fields(captures))
     payload = ["capture_id", "heading", "page_location", "description", "page_date",
                "jsonld_date", "jsonld_location"]
     best = F.min(F.struct("fetched_at", *payload)).alias("p")

@@ -43,12 +43,12 @@ def candidates(parsed: DataFrame) -> DataFrame:
 
 def is_job_anchor(link="link", anchor_text="anchor_text") -> Column:
     """Job-like anchor: no navigation word in link or text, and an ATS marker in the link or a
-    role word in the text. An anchor without a link is not a job."""
+    role word in the text. A NULL link or text counts as empty."""
     low_link = F.lower(F.coalesce(F.col(link), F.lit("")))
     low_text = F.lower(F.coalesce(F.col(anchor_text), F.lit("")))
     nav = contains_any(low_link, config.ANCHOR_NAV_WORDS) | contains_any(low_text, config.ANCHOR_NAV_WORDS)
     ats = contains_any(low_link, config.ANCHOR_ATS_MARKERS)
-    return F.col(link).isNotNull() & ~nav & (ats | text.has_role_word(low_text))
+    return ~nav & (ats | text.has_role_word(low_text))
 
 
 def frame_candidates(parsed: DataFrame) -> DataFrame:
@@ -156,15 +156,15 @@ def heading_override(rows: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Replace the title by the cleaned heading of the row's detail page (same run and link,
     whether or not the page is served by the budget) when that heading is not blank.
 
-    ``detail_pages`` has one row per (run_date, link). The listing title is kept as
-    ``pre_title``; ``from_heading`` tells whether the title changed source.
+    ``detail_pages`` has one row per (run_date, link). ``from_heading`` tells
+    whether the title changed source.
     """
-    h = detail_pages.select("run_date", "link", text.clean_title("heading").alias("_heading"))
+    h = detail_pages.select("run_date", "link", "heading")
     out = rows.join(h, ["run_date", "link"], "left")
-    used = F.coalesce(F.col("_heading"), F.lit("")) != ""
-    return (out.withColumns({"pre_title": F.col("title"), "from_heading": used})
-            .withColumn("title", F.when(used, F.col("_heading")).otherwise(F.col("title")))
-            .drop("_heading"))
+    used = F.coalesce(pystrip("heading"), F.lit("")) != ""
+    return (out.withColumn("from_heading", used)
+            .withColumn("title", F.when(used, text.clean_title("heading")).otherwise(F.col("title")))
+            .drop("heading"))
 
 
 def final_gate(rows: DataFrame) -> DataFrame:
@@ -177,13 +177,12 @@ def final_gate(rows: DataFrame) -> DataFrame:
     score = text.keyword_score("title", "description", "company")
     rows = rows.withColumn("keyword_score", score)
     is_detail = F.col("decision") == "detail"
-    product_first = F.contains(F.lower(F.coalesce("pre_title", F.lit(""))), F.lit("product")) & \
+    product_first = F.contains(F.lower(F.coalesce("title", F.lit(""))), F.lit("product")) & \
         text.lacks_tech_keyword("description")
     rows = rows.where(~is_detail | (~product_first & (F.col("keyword_score") >= config.HARVEST_KEEP_SCORE)))
     final_title, loc_from_title = text.split_title_location("title")
     rows = rows.withColumns({"title": text.clean_title(final_title), "_loc2": loc_from_title})
     rows = rows.withColumn("location", F.coalesce(
         F.when(F.coalesce(pystrip("location"), F.lit("")) != "", F.col("location")), F.col("_loc2")))
-    rows = rows.where(~(F.contains(F.lower(F.coalesce("title", F.lit(""))), F.lit("product"))
-                        & text.lacks_tech_keyword("description")))
+    rows = rows.where(~text.product_role_drop("title", "description"))
     return rows.where(text.has_role_word("title")).drop("_loc2")

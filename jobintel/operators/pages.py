@@ -130,7 +130,7 @@ def detail_fields(details: DataFrame) -> DataFrame:
     """Heading, page location, description and JSON-LD blocks of each detail page."""
     return _with_fields(details, _detail,
                         "heading string, page_location string, description string, "
-                        "jsonld array<string>, jsonld_dates array<string>, jsonld_location string")
+                        "jsonld array<string>")
 
 
 def _extractor_rows(fn):

@@ -106,8 +106,7 @@ class Harvest:
         need = details.backfill(need, self.detail_pages, self.requests)
         need = generic.heading_override(need, self.detail_pages)
         keep = (rows.where(F.col("decision") == "keep")
-                .withColumns({"detail_used": F.lit(False), "pre_title": F.col("title"),
-                              "from_heading": F.lit(False)}))
+                .withColumns({"detail_used": F.lit(False), "from_heading": F.lit(False)}))
         return generic.final_gate(need.unionByName(keep))
 
     # -- both paths ------------------------------------------------------------------------

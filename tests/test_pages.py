@@ -119,8 +119,8 @@ def test_generic_candidates_list_anchors_then_card_anchors():
     assert [c["href"] for c in cands] == ["/about", "/job/9", "https://boards.example/x", "/job/9"]
     assert [c["cand_pos"] for c in cands] == [0, 1, 2, 3]
     assert cands[1]["nested_title"] == "Platform Engineer"
-    # A plain anchor is its own scope; the card pass looks inside the whole card.
-    assert cands[1]["card_location"] is None
+    # A plain anchor inside a card takes the card's location too.
+    assert cands[1]["card_location"] == "Lisbon"
     assert cands[3]["card_location"] == "Lisbon" and cands[3]["nested_title"] == "Platform Engineer"
     assert cands[2]["anchor_text"] == "Careers & more"
     assert found["frames"] == ["https://boards.greenhouse.example/embed"]
@@ -142,12 +142,29 @@ def test_detail_fields_and_jsonld():
     assert d["page_location"] == "Austin, TX"
     assert d["description"] == "Build pipelines with Spark <3"
     assert len(d["jsonld"]) == 2
-    dates, location = html.jsonld_values(d["jsonld"])
-    assert dates[0].startswith("2026-03-02")
-    assert location == "Austin, TX, United States"
     json.loads(d["jsonld"][0])
 
 
+def test_jsonld_takes_the_first_date_and_the_first_object_with_a_place(spark):
+    from jobintel.operators.details import jsonld_fields
+    austin = html.detail_fields(DETAIL)["jsonld"]
+    rows = [(1, austin),
+            (2, ['{"datePosted": ""}', '[{"datePosted": "soon"}, {"datePosted": "2026-01-02"}]']),
+            (3, ['{"jobLocation": {"addressLocality": "", "addressCountry": "DE"}, "a": 1, "a": 2}',
+                 '{"jobLocation": {"address": {"addressLocality": "Paris"}}}']),
+            (4, ['{"jobLocation": []}', '{"jobLocations": [{"addressLocality": "Paris"}]}']),
+            (5, ['{"datePosted": "2026-01-02"', '{"datePosted": "2026-01-03"}']),
+            (6, [])]
+    got = jsonld_fields(spark.createDataFrame(rows, "id int, jsonld array<string>"))
+    assert [(str(r["jsonld_date"]), r["jsonld_location"]) for r in got.orderBy("id").collect()] == [
+        ("2026-03-02", "Austin, TX, United States"), ("None", None), ("None", "DE"), ("None", None),
+        ("2026-01-03", None), ("None", None)]
+
+
+def test_an_unknown_declaration_ends_at_the_next_bracket():
+    assert html.page_text("<p>before</p><![odd x>after") == "before after"
+
+
 def test_page_text_rules():
     assert html.page_text("  plain text  ") == "plain text"
     assert html.page_text("<p>a<!-- c --> b</p><style>x{}</style>") == "a b"
