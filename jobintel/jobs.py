@@ -516,6 +516,11 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
     return prof.unionByName(gen)
 
 
+def harvest_volume_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose harvest in a run exceeds their expected cap; no posting is removed."""
+    return postings.volume_alerts(union_sources(spark, root), *_caps(spark, root))
+
+
 def merge_boards(spark: SparkSession, root: str) -> DataFrame:
     return postings.merge_boards(Harvest(*_caps(spark, root)).profile_rows)
 

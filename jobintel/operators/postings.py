@@ -100,3 +100,22 @@ def merge_boards(rows: DataFrame) -> DataFrame:
     best = F.min(F.struct("seed_pos", "part_pos", "item_pos", "capture_id")).alias("b")
     return (rows.groupBy("run_date", "company", "link").agg(best)
             .select("run_date", "company", "link", "b.capture_id", "b.item_pos"))
+
+
+def volume_alerts(harvested: DataFrame, captures: DataFrame, sources: DataFrame,
+                  default_cap: int = config.DEFAULT_COMPANY_CAP) -> DataFrame:
+    """Companies of each run whose harvest exceeds the cap expected of them (status 'warn').
+
+    ``harvested`` has one row per posting found, before duplicates are merged; those whose title
+    holds a role word count. Companies whose captures yield nothing are listed with 0 postings. A
+    large harvest often means that navigation links pass for postings. No posting is removed.
+    """
+    counts = (harvested.where(text.has_role_word("title")).groupBy("run_date", "company")
+              .agg(F.count(F.lit(1)).alias("postings")))
+    caps = sources.groupBy("company").agg(
+        F.coalesce(F.max("harvest_cap"), F.lit(default_cap)).cast("int").alias("cap"))
+    return (captures.select("run_date", "company").distinct().join(caps, "company")
+            .join(counts, ["run_date", "company"], "left")
+            .withColumn("postings", F.coalesce("postings", F.lit(0)).cast("bigint"))
+            .select("run_date", "company", "postings", "cap",
+                    F.when(F.col("postings") > F.col("cap"), "warn").otherwise("ok").alias("status")))

@@ -51,3 +51,16 @@ def test_the_last_gate_drops_product_titles_of_a_non_technical_kind(spark):
 def test_an_anchor_without_a_link_is_judged_by_its_text(spark):
     df = spark.createDataFrame([(None, "Data Engineer"), (None, None)], "link string, anchor_text string")
     assert [r[0] for r in df.select(generic.is_job_anchor()).collect()] == [True, False]
+
+
+def test_volume_alerts_count_repeats_and_list_silent_companies(spark):
+    from jobintel.operators.postings import volume_alerts
+    found = spark.createDataFrame([("r1", "A", "Data Engineer")] * 3 + [("r1", "B", "Data Engineer")] * 301
+                                  + [("r2", "B", "Data Engineer")] * 300 + [("r1", "A", "About us")],
+                                  "run_date string, company string, title string")
+    captures = spark.createDataFrame([("r1", "A"), ("r1", "A"), ("r1", "B"), ("r2", "B"), ("r2", "A"), ("r1", "X")],
+                                     "run_date string, company string")
+    sources = spark.createDataFrame([("A", 2), ("B", None)], "company string, harvest_cap int")
+    got = sorted(tuple(r) for r in volume_alerts(found, captures, sources).collect())
+    assert got == [("r1", "A", 3, 2, "warn"), ("r1", "B", 301, 300, "warn"), ("r2", "A", 0, 2, "ok"),
+                   ("r2", "B", 300, 300, "ok")]
