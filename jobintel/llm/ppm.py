@@ -8,13 +8,14 @@ bytes that the longer one already offered (symbol exclusion).
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 ORDER = 5
+# Runs of this many bytes are few in any corpus, so every part of a divided trie holds them all.
+SHORT = 3
 END = b"\n"
 SLICE = 1 << 18
 SYMBOLS = 256
@@ -86,12 +87,19 @@ class Contexts:
 
 
 class ByteModel:
-    """A trained trie. ``runs`` are codes of ``ORDER + 1`` bytes with their training counts."""
+    """A trained trie. ``runs`` are codes of ``ORDER + 1`` bytes with their training counts.
 
-    def __init__(self, runs: np.ndarray, counts: np.ndarray) -> None:
+    A trie can be divided by the ``SHORT`` bytes before the last: with ``short``, the codes and counts of all runs of ``SHORT``
+    bytes in order, ``runs`` may be those of some branches, and runs of these branches get the
+    probability that the whole trie gives.
+    """
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray,
+                 short: tuple[np.ndarray, np.ndarray] | None = None) -> None:
         self.runs, self.counts = [merged(runs, counts)[0]], [merged(runs, counts)[1]]
         for order in range(ORDER - 1, -1, -1):
-            keys, sums = merged(tail(self.runs[0], order + 1), self.counts[0])
+            keys, sums = short if short and order == SHORT - 1 else merged(
+                tail(self.runs[0], order + 1), self.counts[0])
             self.runs.insert(0, keys)
             self.counts.insert(0, sums)
         self.contexts: list[Contexts] = []
@@ -152,9 +160,3 @@ class ByteModel:
         for runs, owner in coded_runs(texts):
             total += np.bincount(owner, self.log10_of(runs), len(texts))
         return total
-
-
-@functools.lru_cache(maxsize=1)
-def byte_model(runs: bytes, counts: bytes) -> ByteModel:
-    """The model of serialized runs and counts, built once per worker process."""
-    return ByteModel(np.frombuffer(runs, np.uint64), np.frombuffer(counts, np.int64))

@@ -25,7 +25,7 @@ from jobintel.llm import (
     token_files,
 )
 from jobintel.llm.components import components
-from jobintel.llm.ppm import ByteModel, coded_runs, counted
+from jobintel.llm.ppm import ByteModel, coded_runs, counted, training_bytes
 from jobintel.llm.tokenizing import read_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, size int"
@@ -205,6 +205,20 @@ def test_word_score_is_exact_and_byte_model_is_a_distribution(docs, rows):
         assert (10 ** model.log10_of(runs)).sum() == pytest.approx(1.0, abs=0.02)
 
 
+@pytest.mark.parametrize("near", [0, 300, 4_000_000])
+def test_text_scores_use_every_training_run(docs, rows, monkeypatch, near):
+    monkeypatch.setattr(text_scores, "NEAR_RUNS", near)
+    monkeypatch.setattr(text_scores, "RUNS_A_TASK", 1000)
+    scored = text_scores.score_documents(docs).collect()
+    held = {row["doc_id"] for row in scored if row["held_out"]}
+    assert held
+    model = ByteModel(*counted(part for part, _ in coded_runs(
+        [training_bytes(row[1]) for row in rows if row[0] not in held])))
+    texts = {row[0]: training_bytes(row[1]) for row in rows}
+    for row in scored:
+        assert row["score"] == pytest.approx(model.score([texts[row["doc_id"]]])[0])
+
+
 def test_fingerprints_compare_with_the_edited_text(docs, rows):
     found = {row["doc_id"]: row for row in fingerprints.compare_with_edits(docs).collect()}
     order = sorted((row for row in dict.fromkeys(rows) if row[0] is not None), reverse=True,
