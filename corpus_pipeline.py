@@ -19,6 +19,9 @@ from jobintel.llm.packing import pack_documents
 from jobintel.llm.passages import remove_repeated_passages
 from jobintel.llm.tokenizing import read_vocabulary
 
+# Documents with this share of their word shingles in common, or more, count as copies.
+LEAST_PERCENT = 80
+
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -30,7 +33,7 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    copies = near_duplicates(docs, LEAST_PERCENT).where(~F.col("kept")).select("doc_id")
     return docs.alias("docs").join(copies.alias("copies"), same("docs", "copies", ["doc_id"]),
                                    "left_anti")
 

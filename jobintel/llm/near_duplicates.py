@@ -8,6 +8,7 @@ estimates how much, and the full shingle sets decide.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,10 +21,16 @@ from jobintel.llm.shingles import shingle_set
 
 SKETCH = 128
 LEAST_PERCENT = 85
-# Two sketches of documents as alike as that agree in 109 of 128 values on average. Fewer than these
-# shares of agreement are over four standard deviations away, and such pairs are not looked at.
-LISTED_SHARE = 0.72
-ESTIMATE_SHARE = 0.71
+# Pairs whose sketches agree in fewer values than the least similarity lets expect, by so many standard
+# deviations, are not looked at: when lists are made, and when a pair is estimated.
+LISTED_DEVIATIONS = 4.1
+ESTIMATE_DEVIATIONS = 4.5
+
+
+def least_share(least_percent: float, deviations: float) -> float:
+    """Share of sketch values that documents of the least similarity have in common, or more."""
+    alike = least_percent / 100
+    return alike - deviations * math.sqrt(alike * (1 - alike) / SKETCH)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -58,11 +65,11 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("id", "text"), rows, "id long, shingles array<long>")
 
 
-def listed_values(classes: DataFrame) -> DataFrame:
+def listed_values(classes: DataFrame, least_percent: float) -> DataFrame:
     """Inverted lists: ``value, id, common`` for the rarest values of each sketch.
 
-    Documents that agree in ``LISTED_SHARE`` of their values share at least one of the rarest
-    others, so only those are listed. Values that many documents have, from passages they all
+    Documents that agree in a known share of their values have at least one of the rarest others in
+    common, so only those are listed. Values that many documents have, from passages they all
     quote, then bring nobody together unless a document consists of little else. ``common`` is high
     for documents made of frequent values, like the original of many edited copies.
     """
@@ -72,8 +79,9 @@ def listed_values(classes: DataFrame) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("values"),
                   F.sum(F.ln("df")).alias("common")))
     size = F.size("sketch")
+    share = least_share(least_percent, LISTED_DEVIATIONS)
     # Values of no other document are the rarest of all and fill the first places.
-    places = size - F.floor(size * LISTED_SHARE).cast("int") + 1 - (size - F.size("values"))
+    places = size - F.floor(size * share).cast("int") + 1 - (size - F.size("values"))
     return (known.join(classes.select("id", "sketch"), "id").where(places > 0)
             .select("id", "common", F.explode(F.slice("values", F.lit(1), places)).alias("entry"))
             .select("entry.value", "id", "common"))
@@ -85,7 +93,8 @@ def estimated(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(left, right))) / F.size(union)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame, least_percent: float,
+             classes: DataFrame | None = None) -> DataFrame:
     """Those of ``pairs`` (``a, b``) whose full sets are alike enough.
 
     With ``classes``, pairs that their sketches show to be too different are left out first.
@@ -96,14 +105,16 @@ def verified(pairs: DataFrame, sets: DataFrame, classes: DataFrame | None = None
 
     likely = pairs if classes is None else (
         both(classes, "sketch", pairs)
-        .where(estimated(F.col("left"), F.col("right")) >= ESTIMATE_SHARE).select("a", "b"))
+        .where(estimated(F.col("left"), F.col("right"))
+               >= least_share(least_percent, ESTIMATE_DEVIATIONS)).select("a", "b"))
     common = F.size(F.array_intersect("left", "right"))
     return (both(sets, "shingles", likely)
-            .where(100 * common >= LEAST_PERCENT * (F.size("left") + F.size("right") - common))
+            .where(100 * common >= least_percent * (F.size("left") + F.size("right") - common))
             .select("a", "b"))
 
 
-def remaining_pairs(lists: DataFrame, sets: DataFrame, found: DataFrame) -> DataFrame:
+def remaining_pairs(lists: DataFrame, sets: DataFrame, found: DataFrame,
+                    least_percent: float) -> DataFrame:
     """Pairs from ``lists`` that can still join different components of ``found``.
 
     A shingle that no other listed document has cannot be shared. With ``m`` shareable shingles, two
@@ -117,7 +128,7 @@ def remaining_pairs(lists: DataFrame, sets: DataFrame, found: DataFrame) -> Data
                .join(found.withColumnRenamed("node", "id"), "id", "left")
                .select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("m"),
                        F.coalesce("component", "id").alias("component"))
-               .where(100 * F.col("m") >= LEAST_PERCENT * F.col("n")))
+               .where(100 * F.col("m") >= least_percent * F.col("n")))
     values = lists.groupBy("id").agg(F.collect_set("value").alias("values"))
     entries = staged(lists.select("value", "id").join(members, "id").join(values, "id"), "entries")
     left, right = entries.alias("left"), entries.alias("right")
@@ -125,17 +136,17 @@ def remaining_pairs(lists: DataFrame, sets: DataFrame, found: DataFrame) -> Data
     return (left.join(right, (F.col("left.value") == F.col("right.value"))
                       & (F.col("left.id") < F.col("right.id"))
                       & (F.col("left.component") != F.col("right.component"))
-                      & (100 * most >= LEAST_PERCENT * (F.col("left.n") + F.col("right.n") - most))
+                      & (100 * most >= least_percent * (F.col("left.n") + F.col("right.n") - most))
                       & (F.array_min(F.array_intersect("left.values", "right.values"))
                          == F.col("left.value")))
             .select(F.col("left.id").alias("a"), F.col("right.id").alias("b")))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, least_percent: float = LEAST_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
     Documents are linked when their sets of five-word shingles (A-Z in lower case) have a Jaccard
-    similarity of ``LEAST_PERCENT`` or more, and everything that links reach is one component, named
+    similarity of ``least_percent`` or more, and everything that links reach is one component, named
     after its smallest ``doc_id``; that document is ``kept``. Texts that are NULL or have no
     words are linked with nothing. Equal sets form one class, which takes part once, so copies cost
     nothing further. Rows that repeat an id are kept or dropped together; rows without an id are
@@ -143,7 +154,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Links are found in two steps. First each list's members are compared with one of them only, the
     most typical. Pairs that could still connect different components follow. No link is lost
-    beyond the odds given at ``LISTED_SHARE``.
+    beyond the odds given at ``LISTED_DEVIATIONS``.
     """
     sketched = staged(sketches(docs), "sketches")
     filled = sketched.where("n_shingles > 0")
@@ -154,7 +165,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         & F.col("first_id").eqNullSafe(F.col("doc_id")))
         .select("classes.*", "sketch", "docs.n_shingles").dropDuplicates(["id"]), "classes")
 
-    lists = listed_values(firsts)
+    lists = listed_values(firsts, least_percent)
     typical = (lists.groupBy("value").agg(F.count(F.lit(1)).alias("members"),
                                           F.max(F.struct("common", "id")).alias("typical"))
                .where("members > 1").select("value", F.col("typical.id").alias("typical")))
@@ -166,10 +177,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("id", "text")).dropDuplicates(["id"]), "sets")
 
     stars = lists.where("id <> typical").select(F.col("id").alias("a"), F.col("typical").alias("b"))
-    links = staged(verified(stars.distinct(), sets, firsts), "links")
+    links = staged(verified(stars.distinct(), sets, least_percent, firsts), "links")
     found = components(links)
     # What the bound on shareable shingles leaves is so alike that an estimate would rule out nothing.
-    more = verified(remaining_pairs(lists, sets, found), sets)
+    more = verified(remaining_pairs(lists, sets, found, least_percent), sets, least_percent)
     found = components(links.union(more))
 
     placed = (firsts.join(found.withColumnRenamed("node", "id"), "id", "left")

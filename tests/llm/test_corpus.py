@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from jobintel.llm import (
     chats,
     curriculum,
@@ -165,6 +166,16 @@ def test_near_duplicates_match_all_pairs(docs, nothing, rows):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_pipeline_drops_documents_alike_in_four_fifths(spark):
+    words = [f"word{at}" for at in range(104)]
+    # 100 shingles each, of which 90 are shared: a similarity of 90 / 110, or 0.82.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(
+        words[:94] + [f"other{at}" for at in range(10)]))], "doc_id long, text string")
+    assert near_duplicates.near_duplicates(docs, 85).where("kept").count() == 2
+    assert [row["doc_id"] for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+            ] == [1]
+
+
 def test_components_follow_long_chains(spark):
     edges = [(at, at + 1) for at in range(40)] + [(100, 102), (102, 101)]
     found = {row["node"]: row["component"] for row in
