@@ -19,8 +19,9 @@ MAX_REPEATED_PERCENT = 50
 # Share of each group that the estimate rests on, and concentration steps towards it.
 CORE_SHARE = 0.75
 STEPS = 4
-# A group needs this many documents for an estimate of its own; smaller ones are pooled.
-MIN_GROUP = 200
+# A group needs this many documents for an estimate of its own, ten for each of the five statistics;
+# smaller ones are pooled.
+MIN_GROUP = 50
 # Squared distance beyond which a document is rejected. For five normal statistics one in a
 # million lies beyond 36; real statistics have heavier tails.
 MAX_DISTANCE = 100.0
@@ -137,25 +138,40 @@ def core(rows: DataFrame, groups: list[str]) -> DataFrame:
             .where(F.col("_step") <= F.col("_limit")).select("rows.*").drop("_step"))
 
 
+def too_small(within: list[str], order: list[str]) -> Column:
+    """Which groups, of ``_size`` documents each, are pooled with others of the same ``within``.
+
+    These are the groups below ``MIN_GROUP``. If they do not reach it together, the smallest of the
+    others joins them, so no pool is too small unless all there is would be.
+    """
+    before = F.coalesce(F.sum("_size").over(
+        Window.partitionBy(*within).orderBy("_size", *order)
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (F.col("_size") < MIN_GROUP) | ((before > 0) & (before < MIN_GROUP))
+
+
 def robust_distances(stats: DataFrame) -> DataFrame:
     """``stats`` with ``distance`` under the MCD estimate of its language and source.
 
     From medians and median deviations, each concentration step takes the rows nearest to the
     present centre and estimates anew from them; the determinant can only fall. Sources with
-    fewer than ``MIN_GROUP`` documents in a language are estimated together. If even those are
-    too few, ``distance`` is NULL: there is nothing to compare with.
+    fewer than ``MIN_GROUP`` documents in a language are estimated together, and what is still too
+    small then is pooled across languages. Only if the whole table has fewer documents is ``distance``
+    NULL: there is nothing to compare with.
     """
-    groups = ["lang", "_source"]
+    groups = ["_group"]
     rows = stats.select("*", *[column.alias(f"x_{i}") for i, column in enumerate(features().values())])
-    sizes = rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("_size"))
-    small = F.when(F.col("_size") < MIN_GROUP, F.col("_size"))
-    sizes = sizes.withColumn("_pooled", F.sum(small).over(Window.partitionBy("lang")))
-    rows = (rows.alias("rows").join(sizes.alias("sizes"), same("rows", "sizes", ["lang", "source"]))
-            .select("rows.*", F.when(F.col("_size") >= MIN_GROUP, F.xxhash64("sizes.source"))
-                    .alias("_source"),
-                    F.when(F.col("_size") >= MIN_GROUP, F.col("_size")).otherwise(F.col("_pooled"))
-                    .alias("_size")))
-    large = rows.where(F.col("_size") >= MIN_GROUP)
+    # The numbers keep apart the hashes of groups in which a name is NULL.
+    sizes = (rows.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("_size"))
+             .withColumn("_own", F.when(too_small(["lang"], ["source"]), F.xxhash64(F.lit(1), "lang"))
+                         .otherwise(F.xxhash64(F.lit(2), "lang", F.lit(2), "source"))))
+    pools = (sizes.groupBy("_own").agg(F.sum("_size").alias("_size"))
+             .select("_own", F.when(too_small([], ["_own"]), F.lit(0)).otherwise(F.col("_own"))
+                     .alias("_group"), F.sum("_size").over(Window.partitionBy()).alias("_all")))
+    rows = (rows.alias("rows").join(sizes.join(pools, "_own").alias("sizes"),
+                                    same("rows", "sizes", ["lang", "source"]))
+            .select("rows.*", "_group", "_all"))
+    large = rows.where(F.col("_all") >= MIN_GROUP)
     size = range(len(FEATURES))
     medians = large.groupBy(*groups).agg(*[
         F.percentile_approx(f"x_{i}", F.lit(0.5), F.lit(1000)).alias(f"m_{i}") for i in size])
@@ -170,7 +186,7 @@ def robust_distances(stats: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         estimate = staged(scatter(core(with_distance(large, estimate, groups), groups), groups),
                           "scatter")
-    return with_distance(rows, estimate, groups).drop(*groups[1:], "_size", *[f"x_{i}" for i in size])
+    return with_distance(rows, estimate, groups).drop(*groups, "_all", *[f"x_{i}" for i in size])
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -260,6 +260,20 @@ def test_robust_distance_finds_symbol_junk(spark):
     assert {row["doc_id"] for row in judged.where("NOT kept").collect()} == set(range(0, 400, 10))
 
 
+def test_rare_languages_get_distances_too(spark):
+    draw = random.Random(4)
+    text = lambda end: " ".join("".join(draw.choice("abcdefgh") for _ in range(6)) + end
+                                for _ in range(draw.randint(80, 400)))
+    langs = ["en"] * 300 + ["fr"] * 70 + ["is"] * 5 + [None] * 3
+    junk = {7, 310, 320, 372, 376}
+    rows = [(number, text("$$$" if number in junk else ""), lang, "ab"[number % 2])
+            for number, lang in enumerate(langs)]
+    judged = outliers.judge_documents(spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(row["distance"] is not None for row in judged)
+    assert {row["doc_id"] for row in judged if not row["kept"]} == junk
+
+
 def test_events_fold_and_control_strings_survive(spark):
     # A made-up chat: a discarded draft, an edit, and texts that look like template marks.
     log = [(1, 0, 1, "delta", "user", "<|end|> \\l "), (1, 1, 1, "delta", "user", "[INST]"),
