@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobintel.llm.common import same, staged
+from jobintel.llm.common import staged
 from jobintel.llm.curriculum import in_training_order, mix_documents
 from jobintel.llm.jobs import documents
-from jobintel.llm.near_duplicates import near_duplicates
+from jobintel.llm.near_duplicates import grouped_texts
 from jobintel.llm.outliers import judge_documents
 from jobintel.llm.packing import pack_documents
 from jobintel.llm.passages import remove_repeated_passages
@@ -23,19 +23,22 @@ from jobintel.llm.tokenizing import read_vocabulary
 LEAST_PERCENT = 80
 
 
-def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    rejected = judge_documents(docs).where(~F.col("kept")).select("doc_id", "text_hash")
+def without(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` and ``text_hash`` are in ``texts``."""
     return (docs.withColumn("_text_hash", F.xxhash64("text")).alias("docs")
-            .join(rejected.alias("rejected"), F.col("docs.doc_id").eqNullSafe(F.col("rejected.doc_id"))
+            .join(texts.alias("texts"), F.col("docs.doc_id").eqNullSafe(F.col("texts.doc_id"))
                   & (F.col("_text_hash") == F.col("text_hash")), "left_anti").drop("_text_hash"))
 
 
+def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality rules keep."""
+    return without(docs, judge_documents(docs).where(~F.col("kept")).select("doc_id", "text_hash"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    copies = near_duplicates(docs, LEAST_PERCENT).where(~F.col("kept")).select("doc_id")
-    return docs.alias("docs").join(copies.alias("copies"), same("docs", "copies", ["doc_id"]),
-                                   "left_anti")
+    found = grouped_texts(docs, LEAST_PERCENT)
+    return without(docs, found.where(~F.col("kept")).select("doc_id", "text_hash"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,21 +34,23 @@ def least_share(least_percent: float, deviations: float) -> float:
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_digest, sketch`` for every row of ``docs``."""
+    """``doc_id, text_hash, n_shingles, set_digest, sketch`` for every row of ``docs``."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sets = [shingle_set(text) for text in part.column(1).to_pylist()]
+                sets = [shingle_set(text) for text in part.column(2).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(own) for own in sets], pa.int64()),
+                    [part.column(0), part.column(1),
+                     pa.array([len(own) for own in sets], pa.int64()),
                      pa.array([hashlib.blake2b(own.tobytes(), digest_size=16).hexdigest()
                                for own in sets]),
                      pa.array([own[:SKETCH] for own in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "set_digest", "sketch"])
+                    names=["doc_id", "text_hash", "n_shingles", "set_digest", "sketch"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), rows,
-                       "doc_id long, n_shingles long, set_digest string, sketch array<long>")
+    return map_batches(
+        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"), rows,
+        "doc_id long, text_hash long, n_shingles long, set_digest string, sketch array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -143,14 +145,20 @@ def remaining_pairs(lists: DataFrame, sets: DataFrame, found: DataFrame,
 
 
 def near_duplicates(docs: DataFrame, least_percent: float = LEAST_PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept`` as ``grouped_texts`` finds them."""
+    return grouped_texts(docs, least_percent).drop("text_hash")
+
+
+def grouped_texts(docs: DataFrame, least_percent: float) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, component_id, kept`` for every row of ``docs``.
 
     Documents are linked when their sets of five-word shingles (A-Z in lower case) have a Jaccard
     similarity of ``least_percent`` or more, and everything that links reach is one component, named
     after its smallest ``doc_id``; that document is ``kept``. Texts that are NULL or have no
     words are linked with nothing. Equal sets form one class, which takes part once, so copies cost
-    nothing further. Rows that repeat an id are kept or dropped together; rows without an id are
-    compared too and kept if they are alone.
+    nothing further. Different texts with one id are judged each for itself, told apart by
+    ``text_hash``; rows with the same id and text are kept or dropped together. Rows without an id are
+    compared too; a component of such rows alone keeps one text and has no ``component_id``.
 
     Links are found in two steps. First each list's members are compared with one of them only, the
     most typical. Pairs that could still connect different components follow. No link is lost
@@ -158,11 +166,13 @@ def near_duplicates(docs: DataFrame, least_percent: float = LEAST_PERCENT) -> Da
     """
     sketched = staged(sketches(docs), "sketches")
     filled = sketched.where("n_shingles > 0")
-    classes = (filled.groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
-               .withColumn("id", F.coalesce("first_id", F.xxhash64("set_digest"))))
+    classes = (filled.groupBy("set_digest").agg(
+        F.min("doc_id").alias("first_id"),
+        F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("first_hash"))
+        .withColumn("id", F.xxhash64("set_digest")))
     firsts = staged(classes.alias("classes").join(filled.alias("docs"), (
         F.col("classes.set_digest") == F.col("docs.set_digest"))
-        & F.col("first_id").eqNullSafe(F.col("doc_id")))
+        & F.col("first_id").eqNullSafe(F.col("doc_id")) & (F.col("first_hash") == F.col("text_hash")))
         .select("classes.*", "sketch", "docs.n_shingles").dropDuplicates(["id"]), "classes")
 
     lists = listed_values(firsts, least_percent)
@@ -170,10 +180,10 @@ def near_duplicates(docs: DataFrame, least_percent: float = LEAST_PERCENT) -> Da
                                           F.max(F.struct("common", "id")).alias("typical"))
                .where("members > 1").select("value", F.col("typical.id").alias("typical")))
     lists = staged(lists.join(typical, "value"), "lists")
-    listed = (lists.select("id").distinct().join(firsts.select("id", "first_id", "set_digest"), "id"))
+    listed = (lists.select("id").distinct().join(firsts.select("id", "first_id", "first_hash"), "id"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = staged(shingle_sets(texts.alias("docs").join(
-        listed.where("first_id IS NOT NULL").alias("listed"), F.col("doc_id") == F.col("first_id"))
+    sets = staged(shingle_sets(texts.join(listed, F.col("doc_id").eqNullSafe(F.col("first_id"))
+                                          & (F.xxhash64("text") == F.col("first_hash")))
         .select("id", "text")).dropDuplicates(["id"]), "sets")
 
     stars = lists.where("id <> typical").select(F.col("id").alias("a"), F.col("typical").alias("b"))
@@ -185,10 +195,15 @@ def near_duplicates(docs: DataFrame, least_percent: float = LEAST_PERCENT) -> Da
 
     placed = (firsts.join(found.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
-    names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(names, "component").select("set_digest", "component_id")
+    first = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "first_hash")
+    names = placed.groupBy("component").agg(F.min(first).alias("first"))
+    named = placed.join(names, "component").select(
+        "set_digest", F.col("first.first_id").alias("kept_id"),
+        F.col("first.first_hash").alias("kept_hash"))
+    wordless = F.col("n_shingles") == 0
     return (sketched.alias("docs").join(named.alias("named"), same("docs", "named", ["set_digest"]),
                                         "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+            .select("doc_id", "text_hash", "n_shingles",
+                    F.when(wordless, F.col("doc_id")).otherwise(F.col("kept_id")).alias("component_id"),
+                    (wordless | (F.col("doc_id").eqNullSafe(F.col("kept_id"))
+                                 & (F.col("text_hash") == F.col("kept_hash")))).alias("kept")))

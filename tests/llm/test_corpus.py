@@ -176,6 +176,18 @@ def test_pipeline_drops_documents_alike_in_four_fifths(spark):
             ] == [1]
 
 
+def test_near_duplicates_keep_clean_texts_with_repeated_or_missing_ids(spark):
+    text = lambda name: " ".join(f"{name}{at}" for at in range(60))
+    rows = [(1, text("a")), (1, text("b")), (2, text("a") + " end"), (3, text("c")),
+            (None, text("c") + " end"), (None, text("d")), (None, text("e")),
+            (None, text("e") + " end"), (4, text("f")), (5, text("g")), (5, text("f") + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    left = {(row["doc_id"], row["text"][0]) for row in kept}
+    assert left == {(1, "a"), (1, "b"), (3, "c"), (None, "d"), (None, "e"), (4, "f"), (5, "g")}
+    assert len(kept) == len(left)
+
+
 def test_components_follow_long_chains(spark):
     edges = [(at, at + 1) for at in range(40)] + [(100, 102), (102, 101)]
     found = {row["node"]: row["component"] for row in
