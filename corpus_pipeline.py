@@ -17,7 +17,7 @@ from jobintel.llm.near_duplicates import grouped_texts
 from jobintel.llm.outliers import judge_documents
 from jobintel.llm.packing import pack_documents
 from jobintel.llm.passages import remove_repeated_passages
-from jobintel.llm.tokenizing import read_vocabulary
+from jobintel.llm.tokenizing import added_tokens, read_vocabulary
 
 # Documents with this share of their word shingles in common, or more, count as copies.
 LEAST_PERCENT = 80
@@ -57,7 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document's pieces with their places in sequences of 2048 tokens."""
-    return pack_documents(docs, read_vocabulary("byte_bpe_50k.tiktoken"), with_ids=True)
+    return pack_documents(docs, read_vocabulary("byte_bpe_50k.tiktoken"), with_ids=True,
+                          added=added_tokens(read_vocabulary("byte_bpe_50k.json")))
 
 
 STAGES = [

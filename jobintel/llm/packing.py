@@ -21,19 +21,20 @@ PIECES = ("row long, doc_id long, piece int, start long, length long, ids_crc32
 
 
 def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
-                    end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
+                    end_id: int = END_ID, with_ids: bool = False,
+                    added: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """Tokenized documents as pieces of at most ``length`` tokens, one row per piece.
 
     Each document ends with ``end_id``. Only longer documents are cut: the first piece takes what
     is left over, all others are full. ``row`` numbers the pieces, with gaps. ``token_ids`` holds
     little-endian unsigned integers of two bytes, or of four if the vocabulary needs them. ``ranks`` is the content of a byte-level tokenizer's rank
-    file. A NULL text is an empty one. ``token_ids`` is NULL
+    file, ``added`` has the tokens it lacks. A NULL text is an empty one. ``token_ids`` is NULL
     unless ``with_ids`` is set.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(shared.value)
+        encoding = byte_level_encoding(shared.value, added)
         end = np.array([end_id], dtype="<u4").tobytes()
         kind = "<u2" if max(end_id, encoding.max_token_value) < 1 << 16 else "<u4"
         row = TaskContext.get().partitionId() << 40
@@ -42,7 +43,7 @@ def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
                 part = batch.slice(at, 500)
                 rows: list[tuple] = []
                 for doc_id, text in zip(*(column.to_pylist() for column in part.columns)):
-                    ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
                     ids = ids.astype("<u4").tobytes() + end
                     count = len(ids) // 4
                     stops = range((count - 1) % length + 1, count + 1, length)
@@ -117,7 +118,8 @@ def plan_sequences(counts: dict[int, int], length: int) -> list[tuple[int, int,
 
 
 def pack_documents(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
-                   end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
+                   end_id: int = END_ID, with_ids: bool = False,
+                   added: tuple[tuple[str, int], ...] = ()) -> DataFrame:
     """Pieces of all documents with their places: ``sequence_id`` and ``offset``.
 
     Columns are those of ``cut_into_pieces`` plus the place; offsets in a sequence have no gaps.
@@ -127,7 +129,7 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
     as often as they occur. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    pieces = staged(cut_into_pieces(docs, ranks, length, end_id, with_ids), "pieces")
+    pieces = staged(cut_into_pieces(docs, ranks, length, end_id, with_ids, added), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = spark.createDataFrame(
         plan_sequences(counts, length),

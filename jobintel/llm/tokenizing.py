@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import re
 from array import array
@@ -31,11 +32,16 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def added_tokens(tokenizer_json: str) -> tuple[tuple[str, int], ...]:
+    """Strings that a tokenizer takes as one token wherever they stand in a text, with their ids."""
+    return tuple((token["content"], token["id"]) for token in json.loads(tokenizer_json)["added_tokens"])
+
+
 @functools.lru_cache(maxsize=2)
-def byte_level_encoding(ranks: str) -> tiktoken.Encoding:
-    """The encoding of a rank file: a base64 token and its id on each line."""
+def byte_level_encoding(ranks: str, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """The encoding of a rank file, a base64 token and its id on each line, and of ``added`` tokens."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, special_tokens={},
+    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, special_tokens=dict(added),
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
@@ -62,12 +68,12 @@ class WordTokenizer:
     """Encodes with a tokenizer that drops white space, so that words do not affect each other.
 
     The ids of words, and of the letters, digits and signs that most words consist of, are
-    remembered. Special tokens' strings are encoded as ordinary text.
+    remembered. Texts that contain an added token are left to the tokenizer as a whole.
     """
 
     def __init__(self, tokenizer_json: str, most: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [content.encode() for content, _ in added_tokens(tokenizer_json)]
         self.model = self.tokenizer.model
         self.words = Remembered(self._encode_word, most)
         self.parts = Remembered(self._encode_part, most)
@@ -84,10 +90,15 @@ class WordTokenizer:
             text = text.lower()
             return self.parts[text] if text.isalpha() else b"".join(
                 map(self.parts.__getitem__, PLAIN_PART.findall(text)))
+        return self._encode_text(text)
+
+    def _encode_text(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a whole text, given in UTF-8, as little-endian unsigned 32-bit integers."""
+        if any(token in text for token in self.added):
+            return self._encode_text(text.decode())
         # bytes.split() cuts at ASCII white space only; all else is the tokenizer's own business.
         return b"".join(map(self.words.__getitem__, text.split()))
 

@@ -27,7 +27,7 @@ from jobintel.llm import (
 )
 from jobintel.llm.components import components
 from jobintel.llm.ppm import ByteModel, coded_runs, counted, training_bytes
-from jobintel.llm.tokenizing import read_vocabulary
+from jobintel.llm.tokenizing import WordTokenizer, added_tokens, byte_level_encoding, read_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, size int"
 
@@ -144,6 +144,19 @@ def test_token_files_give_back_the_tokenizers_ids(spark, docs, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "files"), 7).count() == 1
 
 
+def test_added_tokens_inside_a_text_get_their_own_ids():
+    # Made-up texts that contain the strings of added tokens.
+    texts = ["one<|endoftext|>two", "a  <|endoftext|>  b", "<|startoftext|> x <|ENDOFTEXT|>", "plain"]
+    words, level = read_vocabulary("word_bpe_49k.json"), read_vocabulary("byte_bpe_50k.json")
+    fast = WordTokenizer(words)
+    encoding = byte_level_encoding(read_vocabulary("byte_bpe_50k.tiktoken"), added_tokens(level))
+    for text in texts:
+        assert np.frombuffer(fast.encode(text.encode()), "<u4").tolist() == Tokenizer.from_str(
+            words).encode(text, add_special_tokens=False).ids
+        assert encoding.encode(text, allowed_special="all") == Tokenizer.from_str(
+            level).encode(text, add_special_tokens=False).ids
+
+
 def shingles(text: str | None) -> frozenset:
     words = (text or "").lower().split()
     return frozenset(tuple(words[at:at + 5]) for at in range(max(1, len(words) - 4))) if words \
