@@ -21,6 +21,8 @@ from jobintel.llm.tokenizing import added_tokens, read_vocabulary
 
 # Documents with this share of their word shingles in common, or more, count as copies.
 LEAST_PERCENT = 80
+# What tells rows apart once near-duplicates are gone, also where ids are missing or repeated.
+ROW = ("doc_id", "row_key")
 
 
 def without(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -36,9 +38,19 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    found = grouped_texts(docs, LEAST_PERCENT)
-    return without(docs, found.where(~F.col("kept")).select("doc_id", "text_hash"))
+    """One document of each group of near-duplicates, with a ``row_key`` of its own.
+
+    Of rows with the same id and text one stays, so id and key together tell all rows apart.
+    """
+    found = staged(grouped_texts(docs, LEAST_PERCENT).groupBy("doc_id", "text_hash", "kept")
+                   .agg(F.count(F.lit(1)).alias("rows")), "groups")
+    repeated = found.where("kept AND rows > 1").select("doc_id", "text_hash")
+    keyed = docs.withColumn("row_key", F.xxhash64("text"))
+    once = without(keyed, found.where("NOT kept OR rows > 1").select("doc_id", "text_hash"))
+    again = keyed.alias("docs").join(
+        repeated.alias("texts"), F.col("docs.doc_id").eqNullSafe(F.col("texts.doc_id"))
+        & (F.col("row_key") == F.col("text_hash")), "left_semi")
+    return once.union(again.dropDuplicates(["doc_id", "row_key"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +64,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the curriculum takes them, in training order."""
-    return in_training_order(docs, mix_documents(docs))
+    return in_training_order(docs, mix_documents(docs, keys=ROW), ROW)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

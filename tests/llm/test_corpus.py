@@ -93,6 +93,16 @@ def test_mix_meets_targets_and_repeats_no_document_too_often(docs, nothing, rows
     assert curriculum.mix_documents(nothing).count() == 0
 
 
+def test_mix_takes_repeated_rows_and_missing_ids_no_more_than_twice(spark):
+    text = lambda name: " ".join(f"{name}{at}" for at in range(60))
+    rows = [(1, text("a"), "s")] * 4 + [(None, text(name), "s") for name in "bcdefg"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").localCheckpoint()
+    assert left.count() == 7
+    taken = [row["text"] for row in corpus_pipeline.mix_sources(spark, left, "").collect()]
+    assert len(taken) in (10, 11) and max(map(taken.count, taken)) == 2
+
+
 def test_packed_pieces_rebuild_every_document(docs, nothing):
     ranks = read_vocabulary("byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(docs, ranks, length=64, with_ids=True).collect()
