@@ -68,8 +68,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document's pieces with their places in sequences of 2048 tokens."""
+    """Token ids of every document's pieces with their places in sequences of 2048 tokens.
+
+    Sequences are numbered in training order.
+    """
     return pack_documents(docs, read_vocabulary("byte_bpe_50k.tiktoken"), with_ids=True,
+                          position="position",
                           added=added_tokens(read_vocabulary("byte_bpe_50k.json")))
 
 

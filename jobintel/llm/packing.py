@@ -11,18 +11,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobintel.llm.common import map_batches, numbered, staged
+from jobintel.llm.common import map_batches, numbered, running_total, staged
 from jobintel.llm.tokenizing import byte_level_encoding
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
 PIECES = ("row long, doc_id long, piece int, start long, length long, ids_crc32 long, "
-          "token_ids binary")
+          "token_ids binary, position double")
+# Documents in training order are packed stretch by stretch. A stretch has at least the first number of
+# sequences, so that little room is lost at its end, and about the second at most. In between, there
+# are as many stretches as the third number says.
+LEAST_SEQUENCES, MOST_SEQUENCES, STRETCHES = 64, 2048, 48
 
 
 def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
                     end_id: int = END_ID, with_ids: bool = False,
-                    added: tuple[tuple[str, int], ...] = ()) -> DataFrame:
+                    added: tuple[tuple[str, int], ...] = (),
+                    position: str | None = None) -> DataFrame:
     """Tokenized documents as pieces of at most ``length`` tokens, one row per piece.
 
     Each document ends with ``end_id``. Only longer documents are cut: the first piece takes what
@@ -42,7 +47,7 @@ def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows: list[tuple] = []
-                for doc_id, text in zip(*(column.to_pylist() for column in part.columns)):
+                for doc_id, text, place in zip(*(column.to_pylist() for column in part.columns)):
                     ids = encoding.encode_to_numpy(text or "", allowed_special="all")
                     ids = ids.astype("<u4").tobytes() + end
                     count = len(ids) // 4
@@ -52,15 +57,17 @@ def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
                         own = ids[4 * start:4 * stop]
                         rows.append((row, doc_id, piece, start, stop - start, zlib.crc32(own),
                                      np.frombuffer(own, "<u4").astype(kind).tobytes()
-                                     if with_ids else None))
+                                     if with_ids else None, place))
                         row += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(zip(*rows), (
                         pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(),
-                        pa.binary()))],
-                    names=["row", "doc_id", "piece", "start", "length", "ids_crc32", "token_ids"])
+                        pa.binary(), pa.float64()))],
+                    names=["row", "doc_id", "piece", "start", "length", "ids_crc32", "token_ids",
+                           "position"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), pieces, PIECES)
+    place = (F.col(position) if position else F.lit(None)).cast("double").alias("position")
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text", place), pieces, PIECES)
 
 
 def fullest_combination(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -117,9 +124,45 @@ def plan_sequences(counts: dict[int, int], length: int) -> list[tuple[int, int,
     return slots
 
 
+def pack_stretch(length: int, lengths: np.ndarray, positions: np.ndarray,
+                 rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset of each piece of a stretch; sequences follow their tokens' mean position."""
+    order = np.lexsort((rows, positions, lengths))
+    sizes, first, counts = np.unique(lengths[order], return_index=True, return_counts=True)
+    start = dict(zip(sizes.tolist(), first.tolist()))
+    sequence, offset = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
+    for size, rank, ranks, number, at in plan_sequences(
+            dict(zip(sizes.tolist(), counts.tolist())), length):
+        own = order[start[size] + rank:start[size] + rank + ranks]
+        sequence[own], offset[own] = number + np.arange(ranks), at
+    mean = np.bincount(sequence, positions * lengths) / np.bincount(sequence, lengths)
+    return np.argsort(np.argsort(mean, kind="stable"))[sequence], offset
+
+
+def places_in_order(pieces: DataFrame, length: int) -> DataFrame:
+    """``row, sequence_id, offset`` of pieces packed within successive stretches of ``position``."""
+    sequences = (pieces.agg(F.sum("length")).first()[0] or 0) // length
+    stretches = max(1, sequences // MOST_SEQUENCES, min(STRETCHES, sequences // LEAST_SEQUENCES))
+
+    def pack(stretch: pa.Table) -> pa.Table:
+        rows, lengths, positions, numbers = (column.to_numpy() for column in stretch.columns)
+        sequence, offset = pack_stretch(length, lengths, positions, rows)
+        return pa.table({"row": rows, "stretch": numbers, "sequence": sequence, "offset": offset})
+
+    stretch = F.least(F.floor(F.col("position") * stretches), F.lit(stretches - 1)).cast("long")
+    packed = staged(pieces.select("row", "length", "position", stretch.alias("stretch"))
+                    .groupBy("stretch").applyInArrow(
+                        pack, "row long, stretch long, sequence long, offset long"), "stretches")
+    sizes = packed.groupBy("stretch").agg((F.max("sequence") + 1).alias("sequences"))
+    starts = running_total(sizes, [], "stretch", "sequences", "before")
+    return packed.join(F.broadcast(starts), "stretch").select(
+        "row", (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")
+
+
 def pack_documents(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
                    end_id: int = END_ID, with_ids: bool = False,
-                   added: tuple[tuple[str, int], ...] = ()) -> DataFrame:
+                   added: tuple[tuple[str, int], ...] = (),
+                   position: str | None = None) -> DataFrame:
     """Pieces of all documents with their places: ``sequence_id`` and ``offset``.
 
     Columns are those of ``cut_into_pieces`` plus the place; offsets in a sequence have no gaps.
@@ -127,9 +170,15 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
     Pieces of equal length are interchangeable, so they are numbered where they are and look
     up their slot in the plan, whose size the sequence length bounds. Repeated rows are packed
     as often as they occur. An empty table gives no rows.
+
+    With ``position``, a column from 0 to 1, sequences follow that order: pieces are packed within
+    short stretches of it, each planned by a task of its own.
     """
     spark = docs.sparkSession
-    pieces = staged(cut_into_pieces(docs, ranks, length, end_id, with_ids, added), "pieces")
+    pieces = staged(cut_into_pieces(docs, ranks, length, end_id, with_ids, added, position), "pieces")
+    kept = pieces.drop("position") if with_ids else pieces.drop("position", "token_ids")
+    if position:
+        return kept.join(places_in_order(pieces, length), "row").drop("row")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = spark.createDataFrame(
         plan_sequences(counts, length),
@@ -142,4 +191,4 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
     places = (ranked.alias("ranked").join(F.broadcast(plan).alias("plan"), place).select(
         "row", (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"),
         "offset"))
-    return (pieces if with_ids else pieces.drop("token_ids")).join(places, "row").drop("row")
+    return kept.join(places, "row").drop("row")

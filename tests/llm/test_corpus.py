@@ -126,6 +126,21 @@ def test_packed_pieces_rebuild_every_document(docs, nothing):
     assert packing.pack_documents(nothing, ranks).count() == 0
 
 
+def test_sequences_follow_the_training_order(spark):
+    draw = random.Random(6)
+    rows = [(number, "a " * draw.randint(5, 90), number / 6000) for number in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, position double")
+    pieces = packing.pack_documents(docs, read_vocabulary("byte_bpe_50k.tiktoken"), length=64,
+                                    position="position").collect()
+    last = max(piece["sequence_id"] for piece in pieces)
+    assert last < sum(piece["length"] for piece in pieces) / 64 * 1.03
+    assert {piece["sequence_id"] for piece in pieces} == set(range(last + 1))
+    assert all(abs(piece["sequence_id"] / last - piece["doc_id"] / 6000) < 0.06 for piece in pieces)
+    places = sorted((piece["sequence_id"], piece["offset"], piece["length"]) for piece in pieces)
+    for (sequence, offset, size), (after, start, _) in zip(places, places[1:]):
+        assert start == (offset + size if after == sequence else 0) and offset + size <= 64
+
+
 def test_fullest_combination_matches_exhaustive_search():
     draw = random.Random(1)
     for _ in range(200):
