@@ -15,6 +15,8 @@ from jobintel.sources.tables import scratch_dir
 WORD = r"[^\x20\x09-\x0D]+"
 # Rows of one group are numbered in this many parts, so no group has to fit one task.
 PARTS = 1024
+# This many keys that hold the most rows are looked up without a shuffle.
+HOT_KEYS = 50_000
 # Spark's setting that removes a query's shuffle files when the query ends.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,7 +60,31 @@ def numbered(df: DataFrame, group: list[str], key: list[str], name: str) -> Data
             .withColumn(name, F.col("_start") + place).drop("_part", "_start"))
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+def numbered_top(df: DataFrame, group: list[str], order: list[Column], top: int, name: str) -> DataFrame:
+    """The first ``top`` rows of each group in ``order``, numbered from 1 as ``name``.
+
+    Parts of a group are cut to their own first rows before one task sees what is left of the group.
+    """
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(PARTS))
+    within = F.row_number().over(Window.partitionBy(*group, "_part").orderBy(*order))
+    overall = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
+    return (df.withColumn("_part", part).withColumn(name, within).where(F.col(name) <= top)
+            .drop("_part").withColumn(name, overall).where(F.col(name) <= top))
+
+
+def looked_up(rows: DataFrame, table: DataFrame, key: list[str], weight: str) -> DataFrame:
+    """``rows`` with the columns of the row of ``table`` that has the same ``key``; others go.
+
+    For keys that occur about as often as ``weight`` says, so that a few may hold much of ``rows``.
+    Those ``HOT_KEYS`` are looked up where the rows are, and only rows of the others are shuffled.
+    Both tables are read twice: write costly ones first.
+    """
+    hot = F.broadcast(table.orderBy(F.desc(weight), *key).limit(HOT_KEYS))
+    return rows.join(hot, key).unionByName(
+        rows.join(hot.select(*key), key, "left_anti").join(table, key))
+
+
+def staged(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet to the shared checkpoint folder and read back.
 
     Cuts the lineage where several steps read the same costly rows; later readers fetch only the
@@ -70,7 +96,7 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", compression).parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

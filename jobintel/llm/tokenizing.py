@@ -32,6 +32,12 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def read_piece_model(name: str, folder: str | None = None) -> bytes:
+    """Contents of sentencepiece model ``name``, which is read from the same folder."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def added_tokens(tokenizer_json: str) -> tuple[tuple[str, int], ...]:
     """Strings that a tokenizer takes as one token wherever they stand in a text, with their ids."""
     return tuple((token["content"], token["id"]) for token in json.loads(tokenizer_json)["added_tokens"])
@@ -107,3 +113,38 @@ class WordTokenizer:
 def word_tokenizer(tokenizer_json: str) -> WordTokenizer:
     """One tokenizer per worker process, so that later tasks find the words of earlier ones."""
     return WordTokenizer(tokenizer_json)
+
+
+class ByteLevelTokenizer:
+    """Encodes with a byte-level tokenizer file, taking the strings of special tokens as ordinary text.
+
+    Words are merged by a faster library wherever the file follows the usual rules. The file's own one takes
+    over for other files, and for runs of white space too long for the faster one.
+    """
+
+    def __init__(self, tokenizer_json: str) -> None:
+        settings = json.loads(tokenizer_json)
+        self.library = Tokenizer.from_str(tokenizer_json)
+        self.library.encode_special_tokens = True
+        named = {chr(BYTE_NAMES.get(byte, byte)): byte for byte in range(256)}
+        added = dict(added_tokens(tokenizer_json))
+        ranks = {bytes(map(named.__getitem__, token)): number
+                 for token, number in settings["model"]["vocab"].items() if token not in added}
+        own = {number: token for token, number in ranks.items()} | {
+            number: token.encode() for token, number in added.items()}
+        self.token_bytes = [own.get(number, b"") for number in range(max(own) + 1)]
+        split, merges = settings["pre_tokenizer"] or {}, settings["model"]["merges"]
+        in_order = all(settings["model"]["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))]
+                       == 256 + place for place, pair in enumerate(merges))
+        usual = (in_order and settings["normalizer"] is None and split.get("type") == "ByteLevel"
+                 and not split["add_prefix_space"] and split.get("use_regex", True))
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, special_tokens={},
+                                          mergeable_ranks=ranks) if usual else None
+
+    def encode(self, text: str) -> list[int]:
+        if self.encoding:
+            try:
+                return self.encoding.encode(text, disallowed_special=())
+            except ValueError:  # its pattern gives up on a million spaces in a row
+                pass
+        return self.library.encode(text, add_special_tokens=False).ids
