@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from jobintel.llm.tokenizing import ByteLevelTokenizer, Remembered
 LONGEST_REMEMBERED = 64
 REMEMBERED = 200_000
 # Marks the ids of the second tokenizer in the key of a window.
-SECOND = np.uint32(1 << 31)
+SECOND = 1 << 31
 SPACE = ord(" ")
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
            "pairs array<long>, times array<int>")
@@ -53,28 +54,34 @@ class Windows(Remembered):
         return super().__missing__(key) if len(key) <= 4 * LONGEST_REMEMBERED else self.align(key)
 
     def align(self, key: bytes) -> tuple[str, int, bytes]:
-        ids = np.frombuffer(key, np.uint32)
-        first, second = ids[ids < SECOND].tolist(), (ids[ids >= SECOND] - SECOND).tolist()
-        groups, links = [([first[0]], [second[0]])], [first[0] << 32 | second[0]]
-        left, right = self.lengths[0][first[0]], self.lengths[1][second[0]]
-        a = b = 1
-        while a < len(first) or b < len(second):
-            # The side that ends earlier goes on; where both end, a new group begins.
-            step = min(left, right)
-            left, right = left - step, right - step
-            if not left and not right:
-                groups.append(([], []))
-            if not left:
-                left = self.lengths[0][first[a]]
-                groups[-1][0].append(first[a])
-                a += 1
-            if not right:
-                right = self.lengths[1][second[b]]
-                groups[-1][1].append(second[b])
-                b += 1
-            links.append(first[a - 1] << 32 | second[b - 1])
-        text = ";".join(f"{','.join(map(str, one))}|{','.join(map(str, other))}" for one, other in groups)
-        return text, len(groups), np.array(links, np.int64).tobytes()
+        ids = array("I", key)
+        first, second = [own for own in ids if own < SECOND], [own - SECOND for own in ids if own >= SECOND]
+        lengths, others = ([own[number] for number in side]
+                           for own, side in zip(self.lengths, (first, second)))
+        groups, links = [], array("q")
+        a = b = begun = other_begun = 0
+        left, right = lengths[0], others[0]
+        while True:
+            # What is left of both tokens tells which side goes on; where both end, so does a group.
+            links.append(first[a] << 32 | second[b])
+            if left < right:
+                a, right = a + 1, right - left
+                left = lengths[a]
+            elif left > right:
+                b, left = b + 1, left - right
+                right = others[b]
+            else:
+                a, b = a + 1, b + 1
+                groups.append(f"{first[begun]}|{second[other_begun]}" if a - begun == b - other_begun == 1 else
+                              ",".join(map(str, first[begun:a])) + "|" + ",".join(map(str, second[other_begun:b])))
+                if a == len(first):
+                    return ";".join(groups), len(groups), links.tobytes()
+                begun, other_begun, left, right = a, b, lengths[a], others[b]
+
+
+def encoded(ids: list[int], names: list[bytes], whole: bytes) -> np.ndarray | None:
+    """``ids`` as an array if their tokens make up ``whole``, else None."""
+    return np.array(ids, np.uint32) if b"".join(map(names.__getitem__, ids)) == whole else None
 
 
 class Aligner:
@@ -88,18 +95,21 @@ class Aligner:
         self.lengths = [np.array(own) for own in lengths]
         self.windows = Windows(*lengths)
 
-    def align(self, text: str | None) -> tuple:
-        """Counts, hash of the groups, linked pairs and how often each pair is linked in ``text``.
+    def align_all(self, texts: list[str | None]) -> Iterator[tuple]:
+        """Counts, hash of the groups, linked pairs and how often each pair is linked, text by text.
 
-        Everything is 0 or empty for a text that either tokenizer does not give back byte by byte.
+        Everything is 0 or empty for a text that either tokenizer does not give back byte by byte. Each
+        tokenizer encodes all texts in turn, because taking turns would empty the processor's caches.
         """
-        whole = b" " + (text or "").encode()
-        first = self.first.encode(" " + text) if text else []
-        second = self.second.encode(text) if text else []
-        if not text or any(b"".join(map(names.__getitem__, ids)) != whole
-                           for names, ids in zip(self.names, (first, second))):
+        whole = [b" " + (text or "").encode() for text in texts]
+        sides = [[encoded(encode(start + text) if text else [], names, own) for text, own in zip(texts, whole)]
+                 for encode, start, names in ((self.first.encode, " ", self.names[0]),
+                                              (self.second.encode, "", self.names[1]))]
+        return map(self.align, whole, *sides)
+
+    def align(self, whole: bytes, first: np.ndarray | None, second: np.ndarray | None) -> tuple:
+        if first is None or second is None:
             return 0, 0, 0, 0, "", [], []
-        first, second = np.array(first, np.uint32), np.array(second, np.uint32)
         ends, others = self.lengths[0][first].cumsum(), self.lengths[1][second].cumsum()
         at = np.searchsorted(others, ends)
         follows = np.frombuffer(whole + b" ", np.uint8)[ends]
@@ -109,7 +119,7 @@ class Aligner:
         sizes, other_sizes = np.diff(stops, prepend=0), np.diff(other_stops, prepend=0)
         ids = np.empty(len(first) + len(second), np.uint32)
         ids[np.arange(len(first)) + np.repeat(other_stops - other_sizes, sizes)] = first
-        ids[np.arange(len(second)) + np.repeat(stops, other_sizes)] = second | SECOND
+        ids[np.arange(len(second)) + np.repeat(stops, other_sizes)] = second | np.uint32(SECOND)
         cuts = (4 * (stops + other_stops)).tolist()
         keys = map(ids.tobytes().__getitem__, map(slice, [0, *cuts], cuts))
         groups, numbers, links = zip(*map(self.windows.__getitem__, keys))
@@ -142,7 +152,7 @@ def align_documents(docs: DataFrame, tokenizer_json: str, piece_model: bytes) ->
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                rows = zip(part.column(0).to_pylist(), map(own.align, part.column(1).to_pylist()))
+                rows = zip(part.column(0).to_pylist(), own.align_all(part.column(1).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in
                      zip(zip(*((doc_id, *found) for doc_id, found in rows)), kinds)], names=names)
