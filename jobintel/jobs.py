@@ -17,8 +17,8 @@ from jobintel.functions.dates import feed_date
 from jobintel.functions.urls import url_key
 from jobintel.operators import captures as captures_ops
 from jobintel.operators import boards, details, feeds, generic, lifecycle, pages, postings, quality
-from jobintel.operators import trends
-from jobintel.plans import exports, extractors
+from jobintel.operators import competitors, history, identity, recrawl, trends
+from jobintel.plans import catch_up, exports, extractors
 from jobintel.plans import run as run_plan
 from jobintel.plans.enrich import enrich as enrich_records
 from jobintel.plans.harvest import SNAPSHOT_COLUMNS, Harvest
@@ -245,6 +245,21 @@ def repost_counts(spark: SparkSession, root: str) -> DataFrame:
     return trends.repost_counts(backfilled(spark, root))
 
 
+def posting_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every posting's history as versions with the dates from and to which each was valid."""
+    return history.posting_versions(backfilled(spark, root))
+
+
+def repost_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When each opening was first seen under any of its links."""
+    return history.repost_first_seen(backfilled(spark, root))
+
+
+def talent_competitors(spark: SparkSession, root: str) -> DataFrame:
+    """For each company the five others whose openings ask for the most similar skills."""
+    return competitors.talent_competitors(backfilled(spark, root))
+
+
 def approx_distinct_links_by_run(spark: SparkSession, root: str) -> DataFrame:
     rec = snapshot_records(spark, root)
     return (rec.groupBy("run_date", "company")
@@ -377,20 +392,28 @@ def description_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def board_cards(spark: SparkSession, root: str) -> DataFrame:
-    cards = boards.board_cards(*_caps(spark, root)).where(F.col("tier") == 0)
+    cards = boards.board_cards(*_caps(spark, root))
     return cards.select(*boards.CARD_COLUMNS)
 
 
 def site_labels(spark: SparkSession, root: str) -> DataFrame:
-    return boards.site_labels(boards.board_cards(*_caps(spark, root)).where(F.col("tier") == 0))
+    return boards.site_labels(boards.board_cards(*_caps(spark, root)))
 
 
 def first_productive_tier(spark: SparkSession, root: str) -> DataFrame:
-    """Board cards of each listing's first selector tier that yields a card with link and title."""
-    cards = boards.board_cards(*_caps(spark, root))
-    kept = boards.first_productive_tier(cards)
-    return kept.select("capture_id", "run_date", "company", "tier", "item_pos", "raw_title", "link",
-                       "location")
+    """Postings of each board listing by the first selector tier that finds any."""
+    return boards.tiered_postings(*_caps(spark, root)).select(
+        "capture_id", "run_date", "company", "tier", "item_pos", "raw_title", "link", "location")
+
+
+def board_selector_health(spark: SparkSession, root: str) -> DataFrame:
+    """Which selector tier still finds postings on each board page, to notice redesigned sites."""
+    return boards.selector_health(*_caps(spark, root))
+
+
+def site_rule_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings of HTML listings by each site's ordered selectors and its link and title rules."""
+    return boards.site_postings(*_caps(spark, root), tables.read_table(spark, root, "site_rules"))
 
 
 def generic_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -487,13 +510,18 @@ def detail_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per run and company: postings that asked for a detail page, and the shares served within
     the budget, backed by a captured page and given a missing field by it."""
     h = Harvest(*_caps(spark, root))
+    return details.coverage(_detail_postings(h), h.detail_pages, h.requests)
+
+
+def _detail_postings(h: Harvest) -> DataFrame:
+    """Postings of both paths that ask for their detail page."""
     cols = ["run_date", "company", "capture_id", "pos", "link", "location", "posted_date",
             "description"]
     prof = h.conformed.where("needs_detail").select(*cols)
     gen = h.triaged.where(F.col("decision") == "detail").withColumns({
         "posted_date": F.lit(None).cast("date"),
         "description": F.lit(None).cast("string")}).select(*cols)
-    return details.coverage(prof.unionByName(gen), h.detail_pages, h.requests)
+    return prof.unionByName(gen)
 
 
 def heading_override(spark: SparkSession, root: str) -> DataFrame:
@@ -531,11 +559,36 @@ def harvest_run(spark: SparkSession, root: str) -> DataFrame:
     Runs that never completed form no snapshot, so a posting missing from a partial crawl keeps its
     first-seen date.
     """
-    whole = run_plan.whole_runs(tables.run_manifest(spark, root)).where("whole")
-    snap = run_plan.numbered(Harvest(*_caps(spark, root)).snapshots(whole))
+    captures, sources = _caps(spark, root)
+    whole = run_plan.whole_run_dates(tables.run_manifest(spark, root))
+    snap = run_plan.numbered(Harvest(captures.where(F.col("run_date").isin(whole)), sources).snapshots())
     return snap.select("row_no", *SNAPSHOT_COLUMNS)
 
 
+def harvest_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Bring a store of posting snapshots up to date with all whole runs; returns its snapshots."""
+    store = tables.scratch_dir(spark, "snapshot_store")
+    catch_up.catch_up(*_caps(spark, root), tables.run_manifest(spark, root), store)
+    return catch_up.stored_snapshots(spark, store)
+
+
+def recrawl_list(spark: SparkSession, root: str) -> DataFrame:
+    """What each run must fetch again: requests without a usable response, and those never made."""
+    h = Harvest(*_caps(spark, root))
+    return recrawl.recrawl_list(h.captures, h.sources, tables.run_manifest(spark, root),
+                                _detail_postings(h).select("run_date", "company", "capture_id", "pos", "link"),
+                                h.requests)
+
+
+def identity_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Query parameters that tell a company's postings apart, which canonical links leave out."""
+    h = Harvest(*_caps(spark, root))
+    found = generic.candidates(h.parsed).where(generic.is_job_anchor())
+    cols = ["run_date", "company", "link"]
+    return identity.identity_parameters(h.conformed.select(*cols, "title").unionByName(
+        found.select(*cols, text.clean_title("anchor_text").alias("title"))))
+
+
 # ---------------------------------------------------------------------------------------------
 # Files, streams and whole runs
 # ---------------------------------------------------------------------------------------------

@@ -105,6 +105,23 @@ def board_cards(listings: DataFrame) -> DataFrame:
                         "item_pos int, raw_title string, href string, location string")
 
 
+_TIERED = "tier int, item_pos int, raw_title string, href string, location string"
+
+
+def board_tiers(listings: DataFrame) -> DataFrame:
+    """Possible postings of each board listing, tier by tier, from one reading of its page."""
+    return _with_fields(listings, lambda row: html.board_tiers(
+        row["body"], row["card_selector"], row["title_selector"], row["location_selector"]), _TIERED,
+        drop=("body", "card_selector", "title_selector", "location_selector"))
+
+
+def site_links(listings: DataFrame) -> DataFrame:
+    """Links that the ordered selectors ``link_tiers`` find on each listing."""
+    return _with_fields(listings, lambda row: html.site_links(
+        row["body"], row["link_tiers"], row["location_selectors"]), _TIERED,
+        drop=("body", "link_tiers", "location_selectors"))
+
+
 def _candidates(row):
     found = html.generic_candidates(row["body"] or "")
     out = [dict(c, frame_src=None, frame_pos=None) for c in found["candidates"]]

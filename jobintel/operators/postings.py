@@ -11,6 +11,7 @@ from jobintel import config
 from jobintel.functions import text
 from jobintel.functions.text import blank_to_null, pystrip
 from jobintel.operators import boards, feeds
+from jobintel.operators.boards import title_rule_ok
 from jobintel.operators.generic import dedup_by_key
 from jobintel.sources.tables import small
 
@@ -60,14 +61,6 @@ def with_source_rules(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(small(sources.select(*cols)), "company", "left")
 
 
-def title_rule_ok(raw_title: str = "raw_title") -> Column:
-    """The source's include pattern matches the raw title and its exclude pattern does not."""
-    t = F.coalesce(F.col(raw_title), F.lit(""))
-    inc = F.col("title_include").isNull() | F.coalesce(F.regexp_like(t, F.col("title_include")), F.lit(False))
-    exc = F.col("title_exclude").isNull() | ~F.coalesce(F.regexp_like(t, F.col("title_exclude")), F.lit(False))
-    return inc & exc
-
-
 def record_rule_ok(rows: DataFrame) -> Column:
     """Link and title are present; optional per-source link shape, link blocklist and minimum
     title size hold."""

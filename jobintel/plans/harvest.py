@@ -118,23 +118,20 @@ class Harvest:
         gen = self.generic_filled.select(*cols, F.lit("generic").alias("path"))
         return _keep(prof.unionByName(gen))
 
-    def snapshots(self, runs: DataFrame | None = None) -> DataFrame:
-        """Per run: one row per canonical URL, the first dated row in posting order else the
-        first row; then first-seen dates carried over consecutive runs.
-
-        ``runs`` optionally limits the runs (run_date column) that form snapshots.
-        """
-        rows = self.union
-        if runs is not None:
-            rows = rows.join(F.broadcast(runs.select("run_date").distinct()), "run_date")
-        rows = rows.withColumn("url_key", url_key("link"))
-        seq = F.struct("source_pos", "seed_pos", "part_pos", "pos")
+    @cached_property
+    def by_key(self) -> DataFrame:
+        """Per run: one row per canonical URL, the first dated row in posting order else the first row."""
+        rows = self.union.withColumn("url_key", url_key("link"))
+        seq = F.struct("source_pos", "seed_pos", "part_pos", "pos", "capture_id")
         winner = F.min(F.struct(F.col("posted_date").isNull().alias("undated"), seq.alias("seq"),
                                 "company", "title", "link", "location", "posted_date",
                                 "description")).alias("w")
         snap = (rows.where(F.col("url_key").isNotNull())
-                .groupBy("run_date", "url_key").agg(winner, F.min(seq).alias("first_seq"))
-                .select("run_date", "url_key", "w.company", "w.title", "w.link", "w.location",
-                        "w.posted_date", "w.description", "first_seq"))
-        snap = lifecycle.carry_first_seen(snap)
-        return snap.withColumn("seniority", classify.seniority("title"))
+                .groupBy("run_date", "url_key").agg(winner, F.min(seq).alias("first_seq")))
+        return snap.select("run_date", "url_key", "w.company", "w.title", "w.link", "w.location",
+                           "w.posted_date", "w.description", "first_seq",
+                           classify.seniority("w.title").alias("seniority"))
+
+    def snapshots(self) -> DataFrame:
+        """The rows of every run with first-seen dates carried over consecutive runs."""
+        return lifecycle.carry_first_seen(self.by_key)

@@ -8,6 +8,7 @@ it is whole and its export's verdict is not 'fail'.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def whole_runs(manifest: DataFrame) -> DataFrame:
         "run_date", F.col("latest.status").alias("run_status"), (F.col("_done") == 1).alias("whole"))
 
 
+def whole_run_dates(manifest: DataFrame) -> list[date]:
+    """Dates of the runs that completed; there is one a week, so the list is short."""
+    return sorted(row["run_date"] for row in whole_runs(manifest).where("whole").collect())
+
+
 def numbered(snapshot: DataFrame) -> DataFrame:
     """The snapshot with ``row_no`` in snapshot order: lower-cased company, lower-cased title,
     then first position, numbered without gathering a run in one task."""
@@ -42,7 +48,8 @@ def end_to_end(captures: DataFrame, sources: DataFrame, manifest: DataFrame,
     """Harvest every whole run, validate its export, publish those that do not fail, and return
     one summary row per run of the manifest; runs that never completed have no postings."""
     runs = whole_runs(manifest)
-    snap = numbered(Harvest(captures, sources).snapshots(runs.where("whole")))
+    of_whole_runs = captures.where(F.col("run_date").isin(whole_run_dates(manifest)))
+    snap = numbered(Harvest(of_whole_runs, sources).snapshots())
     file_name = F.concat(F.lit("exports/"), F.date_format("run_date", "yyyy-MM-dd"), F.lit("/jobs.csv"))
     exports = as_export_rows(enriched_strings(enrich(snap)), file_name, F.col("row_no") + 1)
     report = quality.validate(exports, sources)

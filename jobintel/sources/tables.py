@@ -18,6 +18,9 @@ SOURCES_SCHEMA = (
     "is_complete boolean, always_detail boolean, skip_patterns array<string>, "
     "title_include string, title_exclude string, card_selector string, title_selector string, "
     "location_selector string, harvest_cap int, validation_cap int")
+SITE_RULES_SCHEMA = (
+    "company string, link_tiers array<string>, location_selectors array<string>, link_pattern string, "
+    "link_blocklist array<string>, min_title_chars int, min_title_words int")
 RUN_MANIFEST_SCHEMA = ("run_date date, attempt int, started_at timestamp, finished_at timestamp, "
                        "status string")
 CAPTURES_SCHEMA = ("capture_id bigint, run_date date, company string, seed_url string, url string, "
@@ -35,6 +38,7 @@ EXPORT_ROWS_SCHEMA = (
 
 SCHEMAS = {
     "sources": SOURCES_SCHEMA,
+    "site_rules": SITE_RULES_SCHEMA,
     "run_manifest": RUN_MANIFEST_SCHEMA,
     "captures": CAPTURES_SCHEMA,
     "snapshot_rows": SNAPSHOT_ROWS_SCHEMA,
