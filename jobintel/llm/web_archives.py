@@ -191,7 +191,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
                          for entry in found])
 
     listed = spark.read.schema(PACKAGES).parquet(f"{folder}/contents").select("package")
-    return map_batches(listed.repartition("package"), entries, ENTRIES)
+    # A task for each package, because few names stand for many records.
+    return map_batches(listed.repartition(max(1, listed.count())), entries, ENTRIES)
 
 
 def ranges(entries: Iterable[tuple[str, int, int]]) -> Iterator[tuple[str, int, list[int]]]:
@@ -228,7 +229,7 @@ def parse_record(member: bytes) -> dict:
 def read_records(index: DataFrame) -> DataFrame:
     """The records that ``index`` lists, a selection of what ``read_index`` gives.
 
-    Only their bytes are read. ``payload_bytes`` and ``payload_digest`` are those of the whole payload also
+    Only their bytes are read, by the task that read the package's index. ``payload_bytes`` and ``payload_digest`` are those of the whole payload also
     for a revisit, which holds no payload itself.
     """
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,5 +248,5 @@ def read_records(index: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(found, schema=schema)
                     found = []
 
-    placed = index.repartitionByRange("package", "offset").sortWithinPartitions("package", "offset")
+    placed = index.sortWithinPartitions("package", "offset")
     return map_batches(placed.select("package", "offset", "length"), records, RECORDS)
