@@ -42,7 +42,8 @@ def utc_date(timestamp) -> Column:
 
 
 DATE_POSTED_RE = r'"datePosted"\s*:\s*"([^"]+)"'
-TIME_ELEMENT_RE = r"""(?i)<time[^>]+datetime=["']([^"']+)["']"""
+TIME_ELEMENT_RE = r"(?i)<time\b[^>]*>"
+DATETIME_RE = r"""(?i)\sdatetime\s*=\s*["']([^"']+)["']"""
 DAYS_AGO_RE = r"(?i)posted\s+([0-9]+)\s+days?\s+ago"
 
 
@@ -54,7 +55,7 @@ def page_date_steps(body, run_date) -> tuple[Column, Column]:
     """
     html = col_of(body)
     d1 = feed_date(F.regexp_extract(html, DATE_POSTED_RE, 1))
-    d2 = feed_date(F.regexp_extract(html, TIME_ELEMENT_RE, 1))
+    d2 = feed_date(F.regexp_extract(F.regexp_extract(html, TIME_ELEMENT_RE, 0), DATETIME_RE, 1))
     n = F.regexp_extract(html, DAYS_AGO_RE, 1)
     days = F.when((n != "") & (F.length(n) <= 6), n.cast("int"))
     d3 = F.date_sub(col_of(run_date), days)

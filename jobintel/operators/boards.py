@@ -50,9 +50,10 @@ def tiered_postings(captures: DataFrame, sources: DataFrame) -> DataFrame:
     listings = board_listings(captures, sources).select(
         "capture_id", "run_date", "company", "url", "card_selector", "title_selector", "location_selector",
         "body")
-    found = pages.board_tiers(listings).dropDuplicates(["capture_id", "tier", "item_pos"])
-    found = found.withColumns({"link": resolve_link("href", "url", plain=True),
-                               "location": blank_to_null("location")})
+    # Links are made before repeats go, so that the rule below finds them ready.
+    found = pages.board_tiers(listings).withColumns({
+        "link": resolve_link("href", "url", plain=True), "location": blank_to_null("location")
+    }).dropDuplicates(["capture_id", "tier", "item_pos"])
     posting = (F.col("link").isNotNull() & (F.coalesce(pystrip("raw_title"), F.lit("")) != "")
                & ((F.col("tier") < 2) | is_job_anchor("link", "raw_title")))
     return first_productive_tier(found.where(posting))
@@ -90,9 +91,8 @@ def site_postings(captures: DataFrame, sources: DataFrame, site_rules: DataFrame
     links = pages.site_links(
         caps.select("capture_id", "run_date", "company", "url", "body")
         .join(small(rules.select("company", "link_tiers", "location_selectors")), "company"))
-    links = links.dropDuplicates(["capture_id", "tier", "item_pos"]).withColumn(
-        "link", resolve_link("href", "url", plain=True)).join(
-            small(rules.drop("link_tiers", "location_selectors")), "company")
+    links = links.withColumn("link", resolve_link("href", "url", plain=True)).dropDuplicates(
+        ["capture_id", "tier", "item_pos"]).join(small(rules.drop("link_tiers", "location_selectors")), "company")
     title, pattern = F.col("raw_title"), blank_to_null("link_pattern")
     blocked = F.exists("link_blocklist", lambda part: (pystrip(part) != "")
                        & F.contains(F.lower("link"), F.lower(part)))
