@@ -156,8 +156,8 @@ def robust_distances(stats: DataFrame) -> DataFrame:
     From medians and median deviations, each concentration step takes the rows nearest to the
     present centre and estimates anew from them; the determinant can only fall. Sources with
     fewer than ``MIN_GROUP`` documents in a language are estimated together, and what is still too
-    small then is pooled across languages. Only if the whole table has fewer documents is ``distance``
-    NULL: there is nothing to compare with.
+    small then is pooled across languages. The least variance of each statistic gives an estimate for
+    any number of documents.
     """
     groups = ["_group"]
     rows = stats.select("*", *[column.alias(f"x_{i}") for i, column in enumerate(features().values())])
@@ -167,15 +167,14 @@ def robust_distances(stats: DataFrame) -> DataFrame:
                          .otherwise(F.xxhash64(F.lit(2), "lang", F.lit(2), "source"))))
     pools = (sizes.groupBy("_own").agg(F.sum("_size").alias("_size"))
              .select("_own", F.when(too_small([], ["_own"]), F.lit(0)).otherwise(F.col("_own"))
-                     .alias("_group"), F.sum("_size").over(Window.partitionBy()).alias("_all")))
+                     .alias("_group")))
     rows = (rows.alias("rows").join(sizes.join(pools, "_own").alias("sizes"),
                                     same("rows", "sizes", ["lang", "source"]))
-            .select("rows.*", "_group", "_all"))
-    large = rows.where(F.col("_all") >= MIN_GROUP)
+            .select("rows.*", "_group"))
     size = range(len(FEATURES))
-    medians = large.groupBy(*groups).agg(*[
+    medians = rows.groupBy(*groups).agg(*[
         F.percentile_approx(f"x_{i}", F.lit(0.5), F.lit(1000)).alias(f"m_{i}") for i in size])
-    spreads = (large.alias("rows").join(medians.alias("of"), same("rows", "of", groups))
+    spreads = (rows.alias("rows").join(medians.alias("of"), same("rows", "of", groups))
                .groupBy(*[F.col(f"rows.{g}") for g in groups])
                .agg(*[F.percentile_approx(F.abs(F.col(f"x_{i}") - F.col(f"m_{i}")), F.lit(0.5),
                                           F.lit(1000)).alias(f"_mad_{i}") for i in size]))
@@ -184,9 +183,9 @@ def robust_distances(stats: DataFrame) -> DataFrame:
                   if i == j else F.lit(0.0)).alias(f"l_{i}_{j}") for i in size for j in range(i + 1)]))
     estimate = start
     for _ in range(STEPS):
-        estimate = staged(scatter(core(with_distance(large, estimate, groups), groups), groups),
+        estimate = staged(scatter(core(with_distance(rows, estimate, groups), groups), groups),
                           "scatter")
-    return with_distance(rows, estimate, groups).drop(*groups, "_all", *[f"x_{i}" for i in size])
+    return with_distance(rows, estimate, groups).drop(*groups, *[f"x_{i}" for i in size])
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

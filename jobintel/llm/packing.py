@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobintel.llm.common import map_batches, numbered, running_total, staged
-from jobintel.llm.tokenizing import byte_level_encoding
+from jobintel.llm.tokenizing import byte_level_tokenizer
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -24,32 +24,29 @@ PIECES = ("row long, doc_id long, piece int, start long, length long, ids_crc32
 LEAST_SEQUENCES, MOST_SEQUENCES, STRETCHES = 64, 2048, 48
 
 
-def cut_into_pieces(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
-                    end_id: int = END_ID, with_ids: bool = False,
-                    added: tuple[tuple[str, int], ...] = (),
-                    position: str | None = None) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE_LENGTH,
+                    end_id: int = END_ID, with_ids: bool = False, position: str | None = None) -> DataFrame:
     """Tokenized documents as pieces of at most ``length`` tokens, one row per piece.
 
     Each document ends with ``end_id``. Only longer documents are cut: the first piece takes what
     is left over, all others are full. ``row`` numbers the pieces, with gaps. ``token_ids`` holds
-    little-endian unsigned integers of two bytes, or of four if the vocabulary needs them. ``ranks`` is the content of a byte-level tokenizer's rank
-    file, ``added`` has the tokens it lacks. A NULL text is an empty one. ``token_ids`` is NULL
-    unless ``with_ids`` is set.
+    little-endian unsigned integers of two bytes, or of four if the vocabulary needs them; it is
+    NULL unless ``with_ids`` is set. ``tokenizer_json`` is the content of a byte-level tokenizer file. A NULL
+    text is an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(shared.value, added)
+        tokenizer = byte_level_tokenizer(shared.value, special=True)
         end = np.array([end_id], dtype="<u4").tobytes()
-        kind = "<u2" if max(end_id, encoding.max_token_value) < 1 << 16 else "<u4"
+        kind = "<u2" if max(end_id, len(tokenizer.token_bytes) - 1) < 1 << 16 else "<u4"
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows: list[tuple] = []
                 for doc_id, text, place in zip(*(column.to_pylist() for column in part.columns)):
-                    ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-                    ids = ids.astype("<u4").tobytes() + end
+                    ids = np.array(tokenizer.encode(text or ""), "<u4").tobytes() + end
                     count = len(ids) // 4
                     stops = range((count - 1) % length + 1, count + 1, length)
                     for piece, stop in enumerate(stops):
@@ -159,10 +156,8 @@ def places_in_order(pieces: DataFrame, length: int) -> DataFrame:
         "row", (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")
 
 
-def pack_documents(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
-                   end_id: int = END_ID, with_ids: bool = False,
-                   added: tuple[tuple[str, int], ...] = (),
-                   position: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_json: str, length: int = SEQUENCE_LENGTH,
+                   end_id: int = END_ID, with_ids: bool = False, position: str | None = None) -> DataFrame:
     """Pieces of all documents with their places: ``sequence_id`` and ``offset``.
 
     Columns are those of ``cut_into_pieces`` plus the place; offsets in a sequence have no gaps.
@@ -175,7 +170,7 @@ def pack_documents(docs: DataFrame, ranks: str, length: int = SEQUENCE_LENGTH,
     short stretches of it, each planned by a task of its own.
     """
     spark = docs.sparkSession
-    pieces = staged(cut_into_pieces(docs, ranks, length, end_id, with_ids, added, position), "pieces")
+    pieces = staged(cut_into_pieces(docs, tokenizer_json, length, end_id, with_ids, position), "pieces")
     kept = pieces.drop("position") if with_ids else pieces.drop("position", "token_ids")
     if position:
         return kept.join(places_in_order(pieces, length), "row").drop("row")

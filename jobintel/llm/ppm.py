@@ -8,7 +8,7 @@ bytes that the longer one already offered (symbol exclusion).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,17 +58,23 @@ def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def counted(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of all ``parts`` with their numbers, merged as they come."""
-    keys, counts, waiting = np.empty(0, np.uint64), np.empty(0, np.int64), []
-    for part in parts:
-        waiting.append(np.unique(part, return_counts=True))
-        if len(waiting) == 16:
-            keys, counts = merged(np.concatenate([keys, *(k for k, _ in waiting)]),
-                                  np.concatenate([counts, *(c for _, c in waiting)]))
-            waiting = []
-    return merged(np.concatenate([keys, *(k for k, _ in waiting)]),
-                  np.concatenate([counts, *(c for _, c in waiting)]))
+class Counts:
+    """Distinct values with their numbers, merged as they come."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts, self.waiting = np.empty(0, np.uint64), np.empty(0, np.int64), []
+
+    def add(self, values: np.ndarray) -> None:
+        self.waiting.append(np.unique(values, return_counts=True))
+        if len(self.waiting) == 16:
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """All values so far, in order, and how often each was added."""
+        self.keys, self.counts = merged(np.concatenate([self.keys, *(k for k, _ in self.waiting)]),
+                                        np.concatenate([self.counts, *(c for _, c in self.waiting)]))
+        self.waiting = []
+        return self.keys, self.counts
 
 
 @dataclass

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobintel.llm.common import map_batches, staged
-from jobintel.llm.ppm import SHORT, ByteModel, coded_runs, counted, merged, training_bytes
+from jobintel.llm.ppm import SHORT, ByteModel, Counts, coded_runs, merged, training_bytes
 from jobintel.llm.shingles import word_hashes
 
 # Sizes of what every worker holds: byte runs and words that are looked up on the spot. The most
@@ -43,17 +43,26 @@ def word_codes(text: str | None) -> np.ndarray:
     return np.append(word_hashes(text), END_WORD)
 
 
-def count_in_corpus(docs: DataFrame, codes: Callable[[list], Iterator[np.ndarray]]) -> DataFrame:
-    """``code, count`` over all texts; each task counts its own before anything is shuffled."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = counted(part for _, texts in texts_of(batches, 0) for part in codes(texts))
-        for at in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[at:at + 100_000].view(np.int64)), pa.array(counts[at:at + 100_000])],
-                names=["code", "count"])
+def count_in_corpus(docs: DataFrame) -> DataFrame:
+    """``is_word, code, count`` of all words and byte runs, from one reading of the texts.
 
-    return (map_batches(docs.select("text"), count, "code long, count long")
-            .groupBy("code").agg(F.sum("count").alias("count")))
+    Each task counts its own before anything is shuffled.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, runs = Counts(), Counts()
+        for _, texts in texts_of(batches, 0):
+            words.add(np.concatenate([word_codes(text) for text in texts]))
+            for part, _ in coded_runs([training_bytes(text) for text in texts]):
+                runs.add(part)
+        for is_word, (keys, counts) in ((True, words.total()), (False, runs.total())):
+            for at in range(0, len(keys), 100_000):
+                own = keys[at:at + 100_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(is_word, len(own)), pa.array(own.view(np.int64)),
+                     pa.array(counts[at:at + 100_000])], names=["is_word", "code", "count"])
+
+    return (map_batches(docs.select("text"), count, "is_word boolean, code long, count long")
+            .groupBy("is_word", "code").agg(F.sum("count").alias("count")))
 
 
 def most_frequent(counts: DataFrame, most: int, value: str) -> tuple[np.ndarray, np.ndarray]:
@@ -147,9 +156,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", held_out(F.col("doc_id")).alias("held_out"))
     training = docs.where(~F.col("held_out"))
-    words = staged(count_in_corpus(training, lambda texts: map(word_codes, texts)), "words")
-    runs = staged(count_in_corpus(training, lambda texts: (
-        part for part, _ in coded_runs([training_bytes(text) for text in texts]))), "runs")
+    learned = staged(count_in_corpus(training), "learned")
+    words, runs = (learned.where(kind).drop("is_word") for kind in ("is_word", "NOT is_word"))
     tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     models = spark.sparkContext.broadcast((*most_frequent(with_logs(runs), NEAR_RUNS, "log"),
                                            *most_frequent(words, NEAR_WORDS, "count")))

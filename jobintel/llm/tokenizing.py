@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import base64
 import functools
 import json
 import os
@@ -43,14 +42,6 @@ def added_tokens(tokenizer_json: str) -> tuple[tuple[str, int], ...]:
     return tuple((token["content"], token["id"]) for token in json.loads(tokenizer_json)["added_tokens"])
 
 
-@functools.lru_cache(maxsize=2)
-def byte_level_encoding(ranks: str, added: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
-    """The encoding of a rank file, a base64 token and its id on each line, and of ``added`` tokens."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, special_tokens=dict(added),
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
-
-
 class Remembered(dict):
     """Results of ``find`` by key, each computed when it is first asked for.
 
@@ -116,16 +107,17 @@ def word_tokenizer(tokenizer_json: str) -> WordTokenizer:
 
 
 class ByteLevelTokenizer:
-    """Encodes with a byte-level tokenizer file, taking the strings of special tokens as ordinary text.
+    """Encodes with a byte-level tokenizer file.
 
+    Strings of special tokens in a text are ordinary text, or with ``special`` those tokens.
     Words are merged by a faster library wherever the file follows the usual rules. The file's own one takes
     over for other files, and for runs of white space too long for the faster one.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, special: bool = False) -> None:
         settings = json.loads(tokenizer_json)
         self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.encode_special_tokens = True
+        self.library.encode_special_tokens = not special
         named = {chr(BYTE_NAMES.get(byte, byte)): byte for byte in range(256)}
         added = dict(added_tokens(tokenizer_json))
         ranks = {bytes(map(named.__getitem__, token)): number
@@ -138,13 +130,19 @@ class ByteLevelTokenizer:
                        == 256 + place for place, pair in enumerate(merges))
         usual = (in_order and settings["normalizer"] is None and split.get("type") == "ByteLevel"
                  and not split["add_prefix_space"] and split.get("use_regex", True))
-        self.encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, special_tokens={},
-                                          mergeable_ranks=ranks) if usual else None
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks,
+                                          special_tokens=added if special else {}) if usual else None
 
     def encode(self, text: str) -> list[int]:
         if self.encoding:
             try:
-                return self.encoding.encode(text, disallowed_special=())
+                return self.encoding.encode(text, allowed_special="all")
             except ValueError:  # its pattern gives up on a million spaces in a row
                 pass
         return self.library.encode(text, add_special_tokens=False).ids
+
+
+@functools.lru_cache(maxsize=2)
+def byte_level_tokenizer(tokenizer_json: str, special: bool = False) -> ByteLevelTokenizer:
+    """One tokenizer per worker process."""
+    return ByteLevelTokenizer(tokenizer_json, special)

@@ -26,8 +26,8 @@ from jobintel.llm import (
     token_files,
 )
 from jobintel.llm.components import components
-from jobintel.llm.ppm import ByteModel, coded_runs, counted, training_bytes
-from jobintel.llm.tokenizing import WordTokenizer, added_tokens, byte_level_encoding, read_vocabulary
+from jobintel.llm.ppm import ByteModel, Counts, coded_runs, training_bytes
+from jobintel.llm.tokenizing import ByteLevelTokenizer, WordTokenizer, read_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, size int"
 
@@ -104,8 +104,8 @@ def test_mix_takes_repeated_rows_and_missing_ids_no_more_than_twice(spark):
 
 
 def test_packed_pieces_rebuild_every_document(docs, nothing):
-    ranks = read_vocabulary("byte_bpe_50k.tiktoken")
-    pieces = packing.pack_documents(docs, ranks, length=64, with_ids=True).collect()
+    tokenizer = read_vocabulary("byte_bpe_50k.json")
+    pieces = packing.pack_documents(docs, tokenizer, length=64, with_ids=True).collect()
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = {row["doc_id"]: row["text"] or "" for row in docs.collect() if row["doc_id"] != 0}
     for doc_id, text in texts.items():
@@ -123,14 +123,14 @@ def test_packed_pieces_rebuild_every_document(docs, nothing):
             end += length
         assert end <= 64
     assert len(sequences) <= sum(piece["length"] for piece in pieces) / 64 * 1.02 + 1
-    assert packing.pack_documents(nothing, ranks).count() == 0
+    assert packing.pack_documents(nothing, tokenizer).count() == 0
 
 
 def test_sequences_follow_the_training_order(spark):
     draw = random.Random(6)
     rows = [(number, "a " * draw.randint(5, 90), number / 6000) for number in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, position double")
-    pieces = packing.pack_documents(docs, read_vocabulary("byte_bpe_50k.tiktoken"), length=64,
+    pieces = packing.pack_documents(docs, read_vocabulary("byte_bpe_50k.json"), length=64,
                                     position="position").collect()
     last = max(piece["sequence_id"] for piece in pieces)
     assert last < sum(piece["length"] for piece in pieces) / 64 * 1.03
@@ -174,14 +174,21 @@ def test_added_tokens_inside_a_text_get_their_own_ids():
     texts = ["one<|endoftext|>two", "a  <|endoftext|>  b", "<|startoftext|> x <|ENDOFTEXT|>", "plain"]
     words, level = read_vocabulary("word_bpe_49k.json"), read_vocabulary("byte_bpe_50k.json")
     fast = WordTokenizer(words)
-    encoding = byte_level_encoding(read_vocabulary("byte_bpe_50k.tiktoken"), added_tokens(level))
+    encoding = ByteLevelTokenizer(level, special=True)
     for text in texts:
         assert np.frombuffer(fast.encode(text.encode()), "<u4").tolist() == Tokenizer.from_str(
             words).encode(text, add_special_tokens=False).ids
-        assert encoding.encode(text, allowed_special="all") == Tokenizer.from_str(
+        assert encoding.encode(text) == Tokenizer.from_str(
             level).encode(text, add_special_tokens=False).ids
 
 
+def counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    counts = Counts()
+    for part, _ in coded_runs(texts):
+        counts.add(part)
+    return counts.total()
+
+
 def shingles(text: str | None) -> frozenset:
     words = (text or "").lower().split()
     return frozenset(tuple(words[at:at + 5]) for at in range(max(1, len(words) - 4))) if words \
@@ -259,7 +266,7 @@ def test_word_score_is_exact_and_byte_model_is_a_distribution(docs, rows):
         expected = sum(np.log10((counts.get(t, 0) + 1) / (total + len(counts) + 1)) for t in own)
         assert row["base_score"] == pytest.approx(expected)
         assert row["n_known"] == sum(t in counts for t in own) and row["train_tokens"] == total
-    model = ByteModel(*counted(part for part, _ in coded_runs([b"abracadabra\n", b"abacus\n"])))
+    model = ByteModel(*counted([b"abracadabra\n", b"abacus\n"]))
     for before in (b"\0\0\0\0\0", b"racad", b"zzzab", b"zzzzz"):
         context = int.from_bytes(before, "big") << 8
         runs = np.array([context | symbol for symbol in range(256)], np.uint64)
@@ -273,8 +280,7 @@ def test_text_scores_use_every_training_run(docs, rows, monkeypatch, near):
     scored = text_scores.score_documents(docs).collect()
     held = {row["doc_id"] for row in scored if row["held_out"]}
     assert held
-    model = ByteModel(*counted(part for part, _ in coded_runs(
-        [training_bytes(row[1]) for row in rows if row[0] not in held])))
+    model = ByteModel(*counted([training_bytes(row[1]) for row in rows if row[0] not in held]))
     texts = {row[0]: training_bytes(row[1]) for row in rows}
     for row in scored:
         assert row["score"] == pytest.approx(model.score([texts[row["doc_id"]]])[0])
@@ -338,3 +344,43 @@ def test_events_fold_and_control_strings_survive(spark):
         ("user", "<|end|> \\l [INST]"), ("assistant", "the </s>")]
     digests = chats.chat_digests(rendered).first()
     assert digests["loss_sha256"] == hashlib.sha256(b"the </s>").hexdigest()
+
+
+def prose(draw, words):
+    return " ".join("".join(draw.choice("abcdefghij") for _ in range(draw.randint(2, 9))) for _ in range(words))
+
+
+def test_an_outlier_among_few_documents_is_found(spark):
+    draw = random.Random(4)
+    rows = [(number, "en", "s", prose(draw, 80)) for number in range(39)]
+    rows.append((39, "en", "s", prose(draw, 80).replace(" ", "$$$ ")))
+    judged = outliers.judge_documents(
+        spark.createDataFrame(rows, "doc_id long, lang string, source string, text string")).collect()
+    assert {row["doc_id"] for row in judged if not row["kept"]} == {39}
+
+
+def test_millions_of_spaces_are_packed(spark):
+    docs = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b"), (2, None)], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, read_vocabulary("byte_bpe_50k.json")).collect()
+    assert {piece["doc_id"] for piece in pieces} == {1, 2}
+    assert all(piece["offset"] + piece["length"] <= packing.SEQUENCE_LENGTH for piece in pieces)
+
+
+def test_the_whole_pipeline_takes_tables_with_columns_of_any_name(spark, tmp_path):
+    draw = random.Random(9)
+    line = prose(draw, 60)
+    texts = [prose(draw, 120) for _ in range(30)]
+    texts += [texts[0], texts[1] + " again", f"{texts[2]}\n{line}", f"{prose(draw, 120)}\n{line}", "short", None]
+    names = ["text_hash", "row_key", "position", "kept", "rows", "start", "length", "spans", "copies", "size", "row"]
+    docs = spark.createDataFrame(
+        [(number, text, "en", f"s{number % 3}", *names) for number, text in enumerate(texts)],
+        "doc_id long, text string, lang string, source string, " + ", ".join(f"{name} string" for name in names))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {piece["doc_id"] for piece in pieces}
+    assert kept and not kept & {30, 31, 34, 35}
+    tokenizer = Tokenizer.from_str(read_vocabulary("byte_bpe_50k.json"))
+    written = {doc_id: tokenizer.decode(np.frombuffer(next(
+        piece["token_ids"] for piece in pieces if piece["doc_id"] == doc_id), "<u2").tolist()[:-1]) for doc_id in kept}
+    assert sum(line in text for text in written.values()) <= 1
+    assert all(text.strip() in texts[doc_id] for doc_id, text in written.items())
