@@ -17,7 +17,7 @@ from jobintel.llm.near_duplicates import grouped_texts
 from jobintel.llm.outliers import judge_documents
 from jobintel.llm.packing import pack_documents
 from jobintel.llm.passages import remove_repeated_passages
-from jobintel.llm.tokenizing import added_tokens, read_vocabulary
+from jobintel.llm.tokenizing import read_vocabulary
 
 # Documents with this share of their word shingles in common, or more, count as copies.
 LEAST_PERCENT = 80
@@ -29,7 +29,7 @@ def without(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """``docs`` less the rows whose ``doc_id`` and ``text_hash`` are in ``texts``."""
     return (docs.withColumn("_text_hash", F.xxhash64("text")).alias("docs")
             .join(texts.alias("texts"), F.col("docs.doc_id").eqNullSafe(F.col("texts.doc_id"))
-                  & (F.col("_text_hash") == F.col("text_hash")), "left_anti").drop("_text_hash"))
+                  & (F.col("docs._text_hash") == F.col("texts.text_hash")), "left_anti").drop("_text_hash"))
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +40,8 @@ def drop_outliers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates, with a ``row_key`` of its own.
 
-    Of rows with the same id and text one stays, so id and key together tell all rows apart.
+    Of rows with the same id and text one stays, so id and key together tell all rows apart. An earlier
+    column ``row_key`` is replaced.
     """
     found = staged(grouped_texts(docs, LEAST_PERCENT).groupBy("doc_id", "text_hash", "kept")
                    .agg(F.count(F.lit(1)).alias("rows")), "groups")
@@ -49,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     once = without(keyed, found.where("NOT kept OR rows > 1").select("doc_id", "text_hash"))
     again = keyed.alias("docs").join(
         repeated.alias("texts"), F.col("docs.doc_id").eqNullSafe(F.col("texts.doc_id"))
-        & (F.col("row_key") == F.col("text_hash")), "left_semi")
+        & (F.col("docs.row_key") == F.col("texts.text_hash")), "left_semi")
     return once.union(again.dropDuplicates(["doc_id", "row_key"]))
 
 
@@ -72,9 +73,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Sequences are numbered in training order.
     """
-    return pack_documents(docs, read_vocabulary("byte_bpe_50k.tiktoken"), with_ids=True,
-                          position="position",
-                          added=added_tokens(read_vocabulary("byte_bpe_50k.json")))
+    return pack_documents(docs, read_vocabulary("byte_bpe_50k.json"), with_ids=True, position="position")
 
 
 STAGES = [
