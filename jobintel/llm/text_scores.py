@@ -168,6 +168,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for part, texts in texts_of(batches, 1):
             scores, rare, owners = np.zeros(len(texts)), [], []
             for own, owner in coded_runs([training_bytes(text) for text in texts]):
+                # In order, the search walks through the table instead of jumping about in it.
+                order = np.argsort(own)
+                own, owner = own[order], owner[order]
                 at, hit = found_in(near_runs, own)
                 scores += np.bincount(owner[hit], near_logs[at[hit]], len(texts))
                 rare.append(own[~hit])
