@@ -204,7 +204,8 @@ def company_hiring_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     stats = rows.groupBy("run_date", "ckey").agg(
         F.count("*").alias("postings"),
         F.count_if(F.col("relevancy") >= config.DEFAULT_MARKET.high_relevancy).alias("relevant"),
-        F.avg("relevancy").alias("mean"))
+        # Scores have one decimal; whole tenths add up to the same mean in any order.
+        (F.sum(F.round(F.col("relevancy") * 10).cast("long")) / (10 * F.count("relevancy"))).alias("mean"))
     names = lifecycle.company_display(rows, ["run_date"])
     out = stats.join(names, ["run_date", "ckey"])
     w = Window.partitionBy("run_date").orderBy(F.desc("postings"), F.desc("relevant"), "company")

@@ -10,7 +10,6 @@ from jobintel.functions.urls import resolve_link
 from jobintel.operators import pages
 from jobintel.operators.captures import with_sources
 from jobintel.operators.generic import is_job_anchor
-from jobintel.sources.tables import small
 
 CARD_COLUMNS = ["capture_id", "run_date", "company", "item_pos", "raw_title", "href", "link",
                 "location"]
@@ -90,9 +89,9 @@ def site_postings(captures: DataFrame, sources: DataFrame, site_rules: DataFrame
     rules = site_rules.join(titles, "company", "left")
     links = pages.site_links(
         caps.select("capture_id", "run_date", "company", "url", "body")
-        .join(small(rules.select("company", "link_tiers", "location_selectors")), "company"))
+        .join(rules.select("company", "link_tiers", "location_selectors"), "company"))
     links = links.withColumn("link", resolve_link("href", "url", plain=True)).dropDuplicates(
-        ["capture_id", "tier", "item_pos"]).join(small(rules.drop("link_tiers", "location_selectors")), "company")
+        ["capture_id", "tier", "item_pos"]).join(rules.drop("link_tiers", "location_selectors"), "company")
     title, pattern = F.col("raw_title"), blank_to_null("link_pattern")
     blocked = F.exists("link_blocklist", lambda part: (pystrip(part) != "")
                        & F.contains(F.lower("link"), F.lower(part)))

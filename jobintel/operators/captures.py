@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from jobintel.functions.dates import utc_date
 from jobintel.functions.text import pystrip
-from jobintel.sources.tables import small
 
 FEED_PROFILES = ["greenhouse", "lever", "ashby", "workday", "search_feed"]
 SOURCE_COLUMNS = ["company", "source_pos", "seed_urls", "profile", "is_complete", "always_detail",
@@ -36,7 +35,7 @@ def with_sources(captures: DataFrame, sources: DataFrame, profiles=None, kinds=N
         caps = caps.where(F.col("kind").isin(list(kinds)))
     if ok_only:
         caps = caps.where(F.col("ok"))
-    out = caps.join(small(src), "company")
+    out = caps.join(src, "company")
     return out.withColumn("seed_pos", (F.array_position("seed_urls", F.col("seed_url")) - 1).cast("int"))
 
 
@@ -80,7 +79,7 @@ def source_routing(captures: DataFrame, sources: DataFrame) -> DataFrame:
     path = (F.when(F.col("profile").isin(FEED_PROFILES), "feed")
             .when(F.col("profile") == "board", "board")
             .when(F.col("profile").isNull(), "generic").otherwise("custom"))
-    out = (runs.join(small(seeds), "company")
+    out = (runs.join(seeds, "company")
            .join(usable, ["run_date", "company", "seed_url"], "left")
            .withColumn("has_listing", F.coalesce("has_listing", F.lit(False))))
     return out.select("run_date", "company", "source_pos", F.col("seed_pos").cast("int"),
@@ -104,7 +103,7 @@ def source_health(captures: DataFrame, sources: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "malformed").alias("malformed"),
         F.count_if(F.col("is_late")).alias("late"),
         F.sum(F.col("copies") - 1).alias("redelivered"))
-    prof = small(sources.select("company", "profile"))
+    prof = sources.select("company", "profile")
     return agg.join(prof, "company", "left").select(
         "run_date", "company", "kind", "profile", "captures", "failed", "malformed", "late",
         F.col("redelivered").cast("bigint"))

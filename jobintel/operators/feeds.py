@@ -48,13 +48,14 @@ def date_before_t(c) -> Column:
 
 
 def _feed_items(captures: DataFrame, sources: DataFrame, profile: str, schema: str,
-                items: str | None) -> DataFrame:
+                items: str | None, check: bool = True) -> DataFrame:
+    """Exploded items of a profile's feeds; ``check`` leaves out bodies that are not whole JSON."""
     caps = with_sources(captures, sources, profiles=[profile], kinds=["feed"])
-    caps = caps.where(is_valid_json("body"))
-    parsed = caps.select(*CAPTURE_KEYS, "source_pos", "seed_pos",
+    caps = caps.where(is_valid_json("body")) if check else caps
+    parsed = caps.select(*CAPTURE_KEYS, "source_pos", "seed_pos", "title_include",
                          F.from_json("body", schema).alias("j"))
     arr = F.col(f"j.{items}") if items else F.col("j")
-    return parsed.select(*CAPTURE_KEYS, "source_pos", "seed_pos",
+    return parsed.select(*CAPTURE_KEYS, "source_pos", "seed_pos", "title_include",
                          F.posexplode(arr).alias("item_pos", "job"))
 
 
@@ -111,55 +112,58 @@ def ashby_postings(captures: DataFrame, sources: DataFrame) -> DataFrame:
     return _finish(rows)
 
 
-def _pages(captures: DataFrame, sources: DataFrame, profile: str, schema: str) -> DataFrame:
-    """One row per distinct feed page of a paged profile, with its rank in part_pos order.
+def _pages(captures: DataFrame, sources: DataFrame, profile: str, schema: str, items: str,
+           total: str) -> DataFrame:
+    """One row per distinct feed page of a paged profile: ``valid``, ``n_jobs``, ``total`` and
+    ``page_rank``, its rank in part_pos order.
 
     Failed and unreadable pages are kept (as ``valid`` false) because they count as pages read.
-    The parsed page, not the body, is what travels through the dedup and window shuffles.
+    Only these few values are shuffled, so a feed of any size is a small group.
     """
     caps = with_sources(captures, sources, profiles=[profile], kinds=["feed"], ok_only=False)
     valid = F.col("ok") & is_valid_json("body")
-    pages = caps.select(*CAPTURE_KEYS, "source_pos", "seed_pos", "title_include",
-                        valid.alias("valid"),
-                        F.when(valid, F.from_json("body", schema)).alias("page"))
-    pages = pages.dropDuplicates(["capture_id"])
+    page = F.when(valid, F.from_json("body", schema))
+    pages = caps.select(*CAPTURE_KEYS, valid.alias("valid"),
+                        F.coalesce(F.size(page[items]), F.lit(0)).alias("n_jobs"),
+                        page[total].alias("total")).dropDuplicates(["capture_id"])
     w = Window.partitionBy("run_date", "company", "seed_url").orderBy("part_pos", "capture_id")
     return pages.withColumn("page_rank", (F.row_number().over(w) - 1).cast("int"))
 
 
+def _before(flag: Column) -> Column:
+    """Whether ``flag`` holds for an earlier page of the same feed."""
+    w = (Window.partitionBy("run_date", "company", "seed_url").orderBy("page_rank")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    return F.coalesce(F.max(flag.cast("int")).over(w), F.lit(0)) == 1
+
+
 def feed_page_cutoff(captures: DataFrame, sources: DataFrame) -> DataFrame:
     """Workday pages kept before the feed's stop condition, with their rank.
 
     Reading stops before a failed, unreadable or empty page, and after the page where
     ``offset + 20`` reaches a non-zero ``total``.
     """
-    pages = _pages(captures, sources, "workday", WORKDAY_SCHEMA)
-    n = F.coalesce(F.size(F.col("page.jobPostings")), F.lit(0))
-    bad = ~F.col("valid") | (n <= 0)
-    total = F.col("page.total")
-    last = (total.isNotNull() & (total != 0) &
-            ((F.col("page_rank") + 1) * config.WORKDAY_PAGE_SIZE >= total))
-    w = (Window.partitionBy("run_date", "company", "seed_url").orderBy("page_rank")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    stop_before = F.coalesce(F.max((bad | last).cast("int")).over(w), F.lit(0)) == 1
-    return pages.withColumn("kept", ~stop_before & ~bad)
+    pages = _pages(captures, sources, "workday", WORKDAY_SCHEMA, "jobPostings", "total")
+    bad = ~F.col("valid") | (F.col("n_jobs") <= 0)
+    last = (F.col("total").isNotNull() & (F.col("total") != 0) &
+            ((F.col("page_rank") + 1) * config.WORKDAY_PAGE_SIZE >= F.col("total")))
+    return pages.withColumn("kept", ~_before(bad | last) & ~bad)
 
 
 def workday_postings(captures: DataFrame, sources: DataFrame) -> DataFrame:
     """Postings of the kept Workday pages, links resolved against the seed, first per link."""
-    pages = feed_page_cutoff(captures, sources).where("kept")
-    rows = pages.select(*CAPTURE_KEYS, "source_pos", "seed_pos",
-                        F.posexplode("page.jobPostings").alias("item_pos", "job"))
+    kept = feed_page_cutoff(captures, sources).where("kept").select("capture_id")
     j = F.col("job")
     path = first_non_empty(j.externalPath, j.externalUrl)
     link = F.when(F.startswith(path, F.lit("http")), path).otherwise(resolve_link(path, "seed_url"))
-    rows = rows.select(*CAPTURE_KEYS, "source_pos", "seed_pos", F.col("item_pos").cast("int"),
-                       pystrip(j.title).alias("title"), path.alias("_path"), link.alias("link"),
-                       blank_to_null(first_non_empty(j.locationsText, j.location)).alias("location"),
-                       date_before_t(j.postedOn).alias("posted_date"),
-                       F.lit(None).cast("string").alias("description"))
+    rows = _feed_items(captures, sources, "workday", WORKDAY_SCHEMA, "jobPostings", check=False).select(
+        *CAPTURE_KEYS, "source_pos", "seed_pos", F.col("item_pos").cast("int"),
+        pystrip(j.title).alias("title"), path.alias("_path"), link.alias("link"),
+        blank_to_null(first_non_empty(j.locationsText, j.location)).alias("location"),
+        date_before_t(j.postedOn).alias("posted_date"),
+        F.lit(None).cast("string").alias("description"))
     rows = rows.where((F.col("title") != "") & F.col("_path").isNotNull()).drop("_path")
-    return first_per_link(rows)
+    return first_per_link(rows.join(kept, "capture_id", "left_semi"))
 
 
 def first_per_link(rows: DataFrame, keys=("run_date", "company", "seed_url")) -> DataFrame:
@@ -179,31 +183,25 @@ def search_feed_postings(captures: DataFrame, sources: DataFrame) -> DataFrame:
     At most ten pages are read per feed; failed pages are skipped and the first readable page
     without jobs ends the feed. A set ``title_include`` pattern must match the title.
     """
-    pages = _pages(captures, sources, "search_feed", SEARCH_FEED_SCHEMA)
-    n = F.coalesce(F.size(F.col("page.jobs")), F.lit(0))
-    empty = F.col("valid") & (n <= 0)
-    w = (Window.partitionBy("run_date", "company", "seed_url").orderBy("page_rank")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    pages = pages.withColumns({
-        "_empty": empty,
-        "_ended": F.coalesce(F.max(empty.cast("int")).over(w), F.lit(0)) == 1})
-    pages = pages.where((F.col("page_rank") < config.SEARCH_FEED_MAX_PAGES) & F.col("valid")
-                        & ~F.col("_empty") & ~F.col("_ended"))
-    rows = pages.select(*CAPTURE_KEYS, "source_pos", "seed_pos", "title_include",
-                        F.posexplode("page.jobs").alias("item_pos", "job"))
+    pages = _pages(captures, sources, "search_feed", SEARCH_FEED_SCHEMA, "jobs", "hits")
+    empty = F.col("valid") & (F.col("n_jobs") <= 0)
+    kept = (pages.withColumn("_ended", _before(empty))
+            .where((F.col("page_rank") < config.SEARCH_FEED_MAX_PAGES) & F.col("valid") & ~F.col("_ended"))
+            .select("capture_id"))
     j = F.col("job")
     title = pystrip(j.title)
     loc = j.normalized_location
     label = F.when(F.coalesce(loc, F.lit("")) != "",
                    F.concat(title, F.lit(" ("), loc, F.lit(")"))).otherwise(title)
-    rows = rows.select(*CAPTURE_KEYS, "source_pos", "seed_pos", F.col("item_pos").cast("int"),
-                       "title_include", title.alias("title"), pystrip(j.job_path).alias("_path"),
-                       resolve_link(j.job_path, origin_of("seed_url")).alias("link"),
-                       label.alias("label"), F.lit(None).cast("date").alias("posted_date"))
+    rows = _feed_items(captures, sources, "search_feed", SEARCH_FEED_SCHEMA, "jobs", check=False).select(
+        *CAPTURE_KEYS, "source_pos", "seed_pos", F.col("item_pos").cast("int"),
+        "title_include", title.alias("title"), pystrip(j.job_path).alias("_path"),
+        resolve_link(j.job_path, origin_of("seed_url")).alias("link"),
+        label.alias("label"), F.lit(None).cast("date").alias("posted_date"))
     rows = rows.where((F.col("title") != "") & (F.coalesce("_path", F.lit("")) != ""))
     rows = rows.where(F.col("title_include").isNull() |
                       F.expr("regexp_like(title, title_include)")).drop("_path", "title_include")
-    return first_per_link(rows)
+    return first_per_link(rows.join(kept, "capture_id", "left_semi"))
 
 
 # Reference SQL (DuckDB) over the views ``captures`` and ``sources``; tests compare the job with it.

@@ -13,7 +13,6 @@ from jobintel.functions.text import blank_to_null, pystrip
 from jobintel.operators import boards, feeds
 from jobintel.operators.boards import title_rule_ok
 from jobintel.operators.generic import dedup_by_key
-from jobintel.sources.tables import small
 
 CONFORM_COLUMNS = ["run_date", "company", "capture_id", "item_pos", "raw_title", "title", "link",
                    "location", "posted_date", "description", "source_pos", "seed_pos", "part_pos"]
@@ -58,7 +57,7 @@ def with_source_rules(rows: DataFrame, sources: DataFrame) -> DataFrame:
     cols = [c for c in ("company", "profile", "is_complete", "always_detail", "title_include",
                         "title_exclude", "no_dedup", "link_pattern", "link_blocklist",
                         "min_title_chars", "min_title_words") if c in sources.columns]
-    return rows.join(small(sources.select(*cols)), "company", "left")
+    return rows.join(sources.select(*cols), "company", "left")
 
 
 def record_rule_ok(rows: DataFrame) -> Column:

@@ -18,7 +18,7 @@ from jobintel import config
 from jobintel.functions.classify import round1
 from jobintel.functions.dates import run_date_of_file
 from jobintel.functions.text import alternation, contains_any, pystrip
-from jobintel.sources.tables import checkpointed, small
+from jobintel.sources.tables import checkpointed
 
 REPORT_COLUMNS = ["file_name", "check", "subject", "n", "rate_pct", "threshold", "status"]
 
@@ -156,7 +156,7 @@ def company_counts(exports: DataFrame) -> DataFrame:
 
 def company_volume_alerts(exports: DataFrame, sources: DataFrame) -> DataFrame:
     """Companies over their expected cap per file, or one 'ok' row for a file with none."""
-    caps = small(sources.select("company", "validation_cap"))
+    caps = sources.select("company", "validation_cap")
     counts = company_counts(exports).join(caps, "company", "left").withColumn(
         "cap", F.coalesce("validation_cap", F.lit(config.DEFAULT_COMPANY_CAP)))
     over = counts.where(F.col("n") > F.col("cap"))

@@ -7,6 +7,7 @@ changed or extra column in a new delivery cannot change results silently.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -83,29 +84,18 @@ def spread(df: DataFrame) -> DataFrame:
 
     Used before CPU-heavy per-row work (page parsing, enrichment). A large table arrives in many
     file splits and is left as it is, so nothing is shuffled; a small one (one file with one
-    row group) would run that work in a single task, so it is spread round-robin first.
+    row group) would run that work in a single task, so it is spread round-robin first. Rows that
+    come out of a shuffle are dealt already, and counting their partitions would run it.
     """
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    if re.search(r"\bExchange\b", plan):
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
 
-# The catalogue has one row per company; it is broadcast when it stays below this many rows.
-SMALL_TABLE_ROWS = 100_000
-
-
-def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup table whose row count is checked against ``max_rows``.
-
-    Above the bound the table is joined by shuffle instead, so a catalogue that grows past
-    expectations degrades to a slower plan rather than an executor out of memory.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for tables this run writes, under the session's checkpoint folder.
 
