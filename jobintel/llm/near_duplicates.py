@@ -81,10 +81,15 @@ def listed_values(classes: DataFrame, least_percent: float) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("values"),
                   F.sum(F.ln("df")).alias("common")))
     size = F.size("sketch")
-    share = least_share(least_percent, LISTED_DEVIATIONS)
+    sampled = F.floor(size * least_share(least_percent, LISTED_DEVIATIONS))
+    # A sketch that holds the whole set has an exact least overlap, also with a larger set's sketch,
+    # which may lack as many common values as the larger set has beyond ``SKETCH``.
+    whole = F.ceil(F.least(size * least_percent / 100,
+                           SKETCH - size * (100 - least_percent) / least_percent) - 1e-6)
+    common = F.when(F.col("n_shingles") <= SKETCH, whole).otherwise(sampled).cast("int")
     # Values of no other document are the rarest of all and fill the first places.
-    places = size - F.floor(size * share).cast("int") + 1 - (size - F.size("values"))
-    return (known.join(classes.select("id", "sketch"), "id").where(places > 0)
+    places = size - common + 1 - (size - F.size("values"))
+    return (known.join(classes.select("id", "sketch", "n_shingles"), "id").where(places > 0)
             .select("id", "common", F.explode(F.slice("values", F.lit(1), places)).alias("entry"))
             .select("entry.value", "id", "common"))
 
