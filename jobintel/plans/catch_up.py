@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobintel.operators import lifecycle
 from jobintel.plans.harvest import SNAPSHOT_COLUMNS, Harvest
 from jobintel.plans.run import whole_run_dates
+from jobintel.plans.snapshot_store import rows_to_write
 from jobintel.sources.tables import checkpointed
 
 SNAPSHOTS = ("run_date date, url_key string, company string, title string, link string, location string, "
@@ -49,20 +49,6 @@ def catch_up(captures: DataFrame, sources: DataFrame, manifest: DataFrame, store
     if not due:
         return
     fresh = checkpointed(Harvest(captures.where(F.col("run_date").isin(due)), sources).by_key.drop("first_seq"))
-    stored = stored_snapshots(spark, store)
-    before = stored.where(F.col("run_date") < due[0]).agg(F.max("run_date")).first()[0]
-    seed = stored.where(F.col("run_date") == F.lit(before)) if before else None
-    if max(done, default=due[0]) <= due[0]:
-        _write(lifecycle.carry_first_seen(fresh, seed), store)
-    else:
-        later = stored.where(F.col("run_date") > due[0])
-        keys = ["run_date", "url_key", "posted_date"]
-        carried = checkpointed(lifecycle.carry_first_seen(
-            fresh.select(*keys).unionByName(later.select(*keys)), seed).drop("posted_date"))
-        changed = [row["run_date"] for row in later.select("run_date", "url_key", "first_seen").alias("old").join(
-            carried.alias("new"), ["run_date", "url_key"]).where("old.first_seen <> new.first_seen")
-            .select("run_date").distinct().collect()]
-        corrected = later.where(F.col("run_date").isin(changed)).select(*fresh.columns)
-        _write(checkpointed(fresh.unionByName(corrected).join(carried, ["run_date", "url_key"])), store)
+    _write(rows_to_write(fresh, due, stored_snapshots(spark, store)), store)
     spark.createDataFrame([(run,) for run in due], "run_date date").coalesce(1) \
         .write.mode("append").parquet(f"{store}/runs")

@@ -1,10 +1,9 @@
 """Incremental posting lifecycle over arriving snapshot files.
 
-Each micro-batch appends its new records (by ``file_name``, ``line_no``) to a staging table,
-then recomputes every run from the earliest run the batch touched onward, seeded with the
-finished rows of the run before it, and overwrites exactly those ``run_date`` partitions of the
-lifecycle table. A late run therefore recomputes the runs after it, and replaying a batch
-changes nothing.
+Each micro-batch appends its new records (by ``file_name``, ``line_no``) to a staging table, then
+rebuilds only the runs that it touches. First-seen dates go on from the stored run before, so a
+batch costs the same however long the history is. After a late run, later runs are rewritten where
+a first-seen date changes. Replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,12 +15,15 @@ from pyspark.sql import functions as F
 
 from jobintel.functions.dates import run_date_of_file
 from jobintel.operators import lifecycle
+from jobintel.plans.snapshot_store import rows_to_write
 from jobintel.sources.snapshots import import_snapshot_records, with_url_key
-from jobintel.sources.tables import SNAPSHOT_ROWS_SCHEMA, checkpointed
-from jobintel.streaming.ingest import _exists, batch_run_dates, unseen
+from jobintel.sources.tables import SNAPSHOT_ROWS_SCHEMA
+from jobintel.streaming.ingest import BATCH_BYTES, _exists, batch_run_dates, unseen
 
-OUTPUT_COLUMNS = ["run_date", "url_key", "company", "title", "link", "posted_date", "age_days",
-                  "first_seen", "last_seen"]
+POSTING_COLUMNS = ["run_date", "url_key", "company", "title", "link", "posted_date"]
+OUTPUT_COLUMNS = [*POSTING_COLUMNS, "age_days", "first_seen", "last_seen"]
+OUTPUT_SCHEMA = ("run_date date, url_key string, company string, title string, link string, posted_date date, "
+                 "age_days int, first_seen date, last_seen date")
 
 
 def update_batch(staged: str, output: str):
@@ -29,34 +31,32 @@ def update_batch(staged: str, output: str):
         spark = batch.sparkSession
         new = (batch.dropDuplicates(["file_name", "line_no"])
                .withColumn("run_date", run_date_of_file("file_name")))
-        new = unseen(spark, new, staged, ["file_name", "line_no"], batch_run_dates(new))
-        new.write.mode("append").partitionBy("run_date").parquet(staged)
-        first = batch.select(run_date_of_file("file_name").alias("d")).agg(F.min("d")).first()[0]
-        if first is None:
+        dates = [run for run in batch_run_dates(new) if run]
+        if not dates:
             return
-        rows = spark.read.parquet(staged).where(F.col("run_date") >= F.lit(first)).drop("run_date")
-        records = with_url_key(import_snapshot_records(rows))
-        seed = None
+        new = unseen(spark, new.where(F.col("run_date").isNotNull()), staged, ["file_name", "line_no"], dates)
+        new.write.mode("append").partitionBy("run_date").parquet(staged)
+        rows = spark.read.parquet(staged).where(F.col("run_date").isin(dates)).drop("run_date")
+        fresh = lifecycle.canonical_dedup(with_url_key(import_snapshot_records(rows))).select(*POSTING_COLUMNS)
         if _exists(spark, output):
-            done = spark.read.parquet(output)
-            prev = done.where(F.col("run_date") < F.lit(first)).agg(F.max("run_date")).first()[0]
-            if prev is not None:
-                seed = done.where(F.col("run_date") == F.lit(prev)).select("run_date", "url_key",
-                                                                           "first_seen")
-        result = lifecycle.backfill(records, seed).select(*OUTPUT_COLUMNS)
-        result = checkpointed(result)
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            result = rows_to_write(fresh, dates, spark.read.schema(OUTPUT_SCHEMA).parquet(output))
+        else:
+            result = lifecycle.carry_first_seen(fresh)
+        (result.select(*OUTPUT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(output))
     return write
 
 
 def run_incremental(spark: SparkSession, source_dir: str, out_dir: str,
-                    file_glob: str = "snapshot_rows*.parquet", files_per_trigger: int = 1) -> str:
-    """Stream snapshot files until caught up; returns the lifecycle table's path."""
+                    file_glob: str = "snapshot_rows*.parquet", bytes_per_trigger: int = BATCH_BYTES) -> str:
+    """Stream snapshot files until caught up; returns the lifecycle table's path.
+
+    A batch takes files up to ``bytes_per_trigger``, and one file at least.
+    """
     staged = os.path.join(out_dir, "staged")
     output = os.path.join(out_dir, "lifecycle")
     stream = (spark.readStream.schema(SNAPSHOT_ROWS_SCHEMA).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+              .option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir))
     query = (stream.writeStream.foreachBatch(update_batch(staged, output))
              .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
              .trigger(availableNow=True).start())

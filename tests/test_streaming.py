@@ -51,12 +51,37 @@ def test_incremental_snapshots_equal_backfill_with_a_late_run(spark, odd_dir):
                   os.path.join(src, f"snapshot_rows_{i:03d}.parquet"))
         time.sleep(0.01)
     out = tempfile.mkdtemp(prefix="snapshots-out-")
-    table = stream_snapshots.run_incremental(spark, src, out)
+    table = stream_snapshots.run_incremental(spark, src, out, bytes_per_trigger=1)
     cols = stream_snapshots.OUTPUT_COLUMNS
     got = _rows(spark.read.parquet(table), cols)
     want = _rows(jobs.snapshot_backfill(spark, odd_dir), cols)
     assert got == want
     # Replaying the whole input after losing the checkpoint changes nothing.
     shutil.rmtree(os.path.join(out, "_checkpoint"))
-    stream_snapshots.run_incremental(spark, src, out, files_per_trigger=1000)
+    stream_snapshots.run_incremental(spark, src, out)
     assert _rows(spark.read.parquet(table), cols) == want
+
+
+def test_a_batch_in_date_order_reads_and_writes_its_own_run_only(spark):
+    """Made-up postings: the runs before the last one keep their files when a new run arrives."""
+    src, out = tempfile.mkdtemp(prefix="snapshots-src-"), tempfile.mkdtemp(prefix="snapshots-out-")
+
+    def deliver(run, links):
+        rows = [(f"snapshots/{run}/jobs_001.csv", place, "Acme", "Dev", link, *[None] * 7)
+                for place, link in enumerate(links, 2)]
+        spark.createDataFrame(rows, tables.SNAPSHOT_ROWS_SCHEMA).coalesce(1).write.parquet(f"{src}/new-{run}")
+        [written] = [name for name in os.listdir(f"{src}/new-{run}") if name.endswith(".parquet")]
+        os.rename(f"{src}/new-{run}/{written}", f"{src}/snapshot_rows_{run}.parquet")
+        table = spark.read.parquet(stream_snapshots.run_incremental(spark, src, out))
+        dates = {(str(row["run_date"]), row["link"][-1]): str(row["first_seen"]) for row in table.collect()}
+        return dates, set(table.inputFiles())
+
+    deliver("2026-01-05", ["https://a.example/1", "https://a.example/2"])
+    _, before = deliver("2026-01-12", ["https://a.example/1"])
+    dates, after = deliver("2026-01-26", ["https://a.example/1", "https://a.example/2"])
+    assert before < after
+    assert dates["2026-01-26", "1"] == "2026-01-05" and dates["2026-01-26", "2"] == "2026-01-26"
+    # A late run without posting 1 ends its stay; the runs before the late one keep their files.
+    dates, last = deliver("2026-01-19", ["https://a.example/2"])
+    assert before < last and not after <= last
+    assert dates["2026-01-26", "1"] == "2026-01-26" and dates["2026-01-26", "2"] == "2026-01-19"
