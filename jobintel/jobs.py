@@ -17,8 +17,8 @@ from jobintel.functions.dates import feed_date
 from jobintel.functions.urls import url_key
 from jobintel.operators import captures as captures_ops
 from jobintel.operators import boards, details, feeds, generic, lifecycle, pages, postings, quality
-from jobintel.operators import competitors, history, identity, recrawl, trends
-from jobintel.plans import catch_up, exports, extractors
+from jobintel.operators import adoption, competitors, history, identity, parity, recrawl, trends
+from jobintel.plans import catch_up, exports, extractors, page_archive as archive
 from jobintel.plans import run as run_plan
 from jobintel.plans.enrich import enrich as enrich_records
 from jobintel.plans.harvest import SNAPSHOT_COLUMNS, Harvest
@@ -261,6 +261,16 @@ def talent_competitors(spark: SparkSession, root: str) -> DataFrame:
     return competitors.talent_competitors(backfilled(spark, root))
 
 
+def skill_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """When each company first asked for each skill, and whether it still does."""
+    return adoption.skill_adoption(lifecycle.canonical_dedup(snapshot_records(spark, root)))
+
+
+def rising_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Terms that new postings use more often than earlier ones and that are no known skill."""
+    return adoption.rising_terms(snapshot_records(spark, root))
+
+
 def approx_distinct_links_by_run(spark: SparkSession, root: str) -> DataFrame:
     rec = snapshot_records(spark, root)
     return (rec.groupBy("run_date", "company")
@@ -507,6 +517,15 @@ def detail_backfill(spark: SparkSession, root: str) -> DataFrame:
                        "detail_used")
 
 
+def details_from_history(spark: SparkSession, root: str) -> DataFrame:
+    """Postings after the detail backfill, with what is still blank taken from pages of earlier runs."""
+    h = Harvest(*_caps(spark, root))
+    fields = tables.checkpointed(details.jsonld_fields(details.detail_fields(h.captures)))
+    rows = details.backfill(h.conformed.where("needs_detail"), details.first_pages(fields), h.requests)
+    return details.fill_from_history(rows, fields).select("capture_id", "item_pos", "location", "posted_date",
+                                                          "description", "filled")
+
+
 def detail_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per run and company: postings that asked for a detail page, and the shares served within
     the budget, backed by a captured page and given a missing field by it."""
@@ -573,6 +592,11 @@ def harvest_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return catch_up.stored_snapshots(spark, store)
 
 
+def harvest_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's harvest against the legacy snapshot of the same run, posting by posting."""
+    return parity.harvest_parity(harvest_catch_up(spark, root), lifecycle.canonical_dedup(snapshot_records(spark, root)))
+
+
 def recrawl_list(spark: SparkSession, root: str) -> DataFrame:
     """What each run must fetch again: requests without a usable response, and those never made."""
     h = Harvest(*_caps(spark, root))
@@ -623,6 +647,13 @@ def captures_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table).select(*ingest.INGEST_COLUMNS)
 
 
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Captures archived with every distinct body stored once; tells which pages changed."""
+    store = tables.scratch_dir(spark, "page_archive")
+    archive.add(tables.captures(spark, root), store)
+    return archive.page_changes(archive.entries(spark, store))
+
+
 def incremental_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The lifecycle table maintained from snapshot files as a stream; returns the table."""
     out = stream_snapshots.run_incremental(spark, root, tables.scratch_dir(spark, "lifecycle"))

@@ -63,9 +63,12 @@ def jsonld_fields(fields: DataFrame) -> DataFrame:
 
 
 def detail_pages(captures: DataFrame) -> DataFrame:
-    """One detail page per (run_date, link): the first capture by fetched_at, then capture_id,
-    with its fields, JSON-LD date and location."""
-    rows = jsonld_fields(detail_fields(captures))
+    """One detail page per (run_date, link), with its fields, JSON-LD date and location."""
+    return first_pages(jsonld_fields(detail_fields(captures)))
+
+
+def first_pages(rows: DataFrame) -> DataFrame:
+    """Of the pages of each (run_date, link), the first capture by fetched_at, then capture_id."""
     payload = ["capture_id", "heading", "page_location", "description", "page_date",
                "jsonld_date", "jsonld_location"]
     best = F.min(F.struct("fetched_at", *payload)).alias("p")
@@ -136,6 +139,34 @@ def backfill(postings: DataFrame, pages_by_link: DataFrame, served: DataFrame,
             "_has_page", *([] if keep_served else ["served"]))
 
 
+def fill_from_history(rows: DataFrame, fields: DataFrame) -> DataFrame:
+    """Fill blank locations, dates and descriptions from detail pages of earlier runs.
+
+    ``fields`` are the detail pages of all runs with their JSON-LD fields. A posting's earlier pages have its
+    company and link; each column takes the latest value that is not blank. ``filled`` names the columns taken.
+    Pages and postings are first reduced to one row per link and run, so the window over a link's runs stays
+    short however many postings share the link.
+    """
+    def known(value: Column) -> Column:
+        return F.when(pystrip(value) != "", value)
+
+    values = {"location": F.coalesce(known(F.col("page_location")), known(F.col("jsonld_location"))),
+              "posted_date": F.coalesce("jsonld_date", "page_date"), "description": known(F.col("description"))}
+    age = F.struct("fetched_at", "capture_id")
+    latest = [F.max_by(value, F.when(value.isNotNull(), age)).alias(f"old_{name}") for name, value in values.items()]
+    key = ["company", "link", "run_date"]
+    dated = fields.groupBy(*key).agg(*latest)
+    before = Window.partitionBy("company", "link").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    history = rows.where(F.col("link").isNotNull()).select(*key).distinct().join(dated, key, "full").select(
+        *key, *[F.last(f"old_{name}", ignorenulls=True).over(before).alias(f"old_{name}") for name in values])
+    lacking = {name: F.col(name).isNull() if name == "posted_date" else known(F.col(name)).isNull() for name in values}
+    taken = {name: lacking[name] & F.col(f"old_{name}").isNotNull() for name in values}
+    return rows.join(history, key, "left").select(
+        *[F.when(taken[name], F.col(f"old_{name}")).otherwise(F.col(name)).alias(name) if name in values else F.col(name)
+          for name in rows.columns],
+        F.array_compact(F.array(*[F.when(taken[name], name) for name in values])).alias("filled"))
+
+
 def coverage(rows: DataFrame, pages_by_link: DataFrame, served: DataFrame) -> DataFrame:
     """Per run and company, how far detail pages reached the postings that asked for one.
 
