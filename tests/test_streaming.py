@@ -85,3 +85,13 @@ def test_a_batch_in_date_order_reads_and_writes_its_own_run_only(spark):
     dates, last = deliver("2026-01-19", ["https://a.example/2"])
     assert before < last and not after <= last
     assert dates["2026-01-26", "1"] == "2026-01-26" and dates["2026-01-26", "2"] == "2026-01-19"
+
+
+def test_tables_stored_as_folders_of_part_files_are_read_whole(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="parts-src-")
+    for name in ("captures", "snapshot_rows"):
+        tables.read_table(spark, odd_dir, name).repartition(3).write.parquet(tables.table_path(root, name))
+    for job in (jobs.captures_ingest,):
+        want, got = job(spark, odd_dir), job(spark, root)
+        assert want.count() > 0
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
