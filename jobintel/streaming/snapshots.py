@@ -18,7 +18,7 @@ from jobintel.operators import lifecycle
 from jobintel.plans.snapshot_store import rows_to_write
 from jobintel.sources.snapshots import import_snapshot_records, with_url_key
 from jobintel.sources.tables import SNAPSHOT_ROWS_SCHEMA
-from jobintel.streaming.ingest import BATCH_BYTES, _exists, batch_run_dates, unseen
+from jobintel.streaming.ingest import BATCH_BYTES, _exists, append_runs, batch_run_dates, table_stream, unseen
 
 POSTING_COLUMNS = ["run_date", "url_key", "company", "title", "link", "posted_date"]
 OUTPUT_COLUMNS = [*POSTING_COLUMNS, "age_days", "first_seen", "last_seen"]
@@ -35,14 +35,14 @@ def update_batch(staged: str, output: str):
         if not dates:
             return
         new = unseen(spark, new.where(F.col("run_date").isNotNull()), staged, ["file_name", "line_no"], dates)
-        new.write.mode("append").partitionBy("run_date").parquet(staged)
+        append_runs(new, staged)
         rows = spark.read.parquet(staged).where(F.col("run_date").isin(dates)).drop("run_date")
         fresh = lifecycle.canonical_dedup(with_url_key(import_snapshot_records(rows))).select(*POSTING_COLUMNS)
         if _exists(spark, output):
             result = rows_to_write(fresh, dates, spark.read.schema(OUTPUT_SCHEMA).parquet(output))
         else:
             result = lifecycle.carry_first_seen(fresh)
-        (result.select(*OUTPUT_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (result.select(*OUTPUT_COLUMNS).hint("rebalance", "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(output))
     return write
 
@@ -55,8 +55,7 @@ def run_incremental(spark: SparkSession, source_dir: str, out_dir: str,
     """
     staged = os.path.join(out_dir, "staged")
     output = os.path.join(out_dir, "lifecycle")
-    stream = (spark.readStream.schema(SNAPSHOT_ROWS_SCHEMA).option("pathGlobFilter", file_glob)
-              .option("maxBytesPerTrigger", bytes_per_trigger).parquet(source_dir))
+    stream = table_stream(spark, source_dir, file_glob, SNAPSHOT_ROWS_SCHEMA, bytes_per_trigger)
     query = (stream.writeStream.foreachBatch(update_batch(staged, output))
              .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
              .trigger(availableNow=True).start())

@@ -91,7 +91,7 @@ def test_tables_stored_as_folders_of_part_files_are_read_whole(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="parts-src-")
     for name in ("captures", "snapshot_rows"):
         tables.read_table(spark, odd_dir, name).repartition(3).write.parquet(tables.table_path(root, name))
-    for job in (jobs.captures_ingest,):
+    for job in (jobs.captures_ingest, jobs.incremental_snapshots):
         want, got = job(spark, odd_dir), job(spark, root)
         assert want.count() > 0
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
