@@ -183,3 +183,13 @@ def test_page_dates_cascade(spark):
     d, step = page_date_steps("body", "run_date")
     got = [(str(r["d"]), r["s"]) for r in df.select(d.alias("d"), step.alias("s")).collect()]
     assert got == [("2026-03-01", 2), ("2026-03-29", 3), ("2026-01-15", 4), ("None", None)]
+
+
+def test_workers_hold_few_pages_at_once():
+    import pyarrow as pa
+    from jobintel.operators import pages
+
+    batch = pa.RecordBatch.from_pydict({"body": [f"<h1>{n}</h1>" for n in range(1000)]})
+    pieces = list(pages._few_rows([batch]))
+    assert max(piece.num_rows for piece in pieces) <= pages.PAGES_AT_ONCE
+    assert [row for piece in pieces for row in piece.to_pylist()] == batch.to_pylist()
