@@ -193,3 +193,11 @@ def test_workers_hold_few_pages_at_once():
     pieces = list(pages._few_rows([batch]))
     assert max(piece.num_rows for piece in pieces) <= pages.PAGES_AT_ONCE
     assert [row for piece in pieces for row in piece.to_pylist()] == batch.to_pylist()
+
+
+def test_rules_work_out_their_input_once(spark):
+    from jobintel.functions import dates, text, urls
+
+    title, place = text.split_title_location("given")
+    for rule in (title, place, dates.feed_date("given"), urls.url_key("given"), urls.resolve_link("given", "page")):
+        assert str(rule).count("given") == 1
