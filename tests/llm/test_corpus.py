@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -93,6 +94,25 @@ def test_mix_meets_targets_and_repeats_no_document_too_often(docs, nothing, rows
     assert curriculum.mix_documents(nothing).count() == 0
 
 
+def test_mix_goes_from_easy_to_hard_as_its_schedules_say(spark):
+    easy, hard = "The cat sat. " * 10, "incomprehensibility characterises institutionalisation " * 10
+    rows = [(number, hard if number % 2 else easy, "abc"[number % 3]) for number in range(1800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = curriculum.mix_documents(docs, ((3.0, 1.0), (1.0, 1.0), (1.0, 3.0)), share=0.5).collect()
+    taken = sorted((at, row["source"], row["grade"], row["size"]) for row in mixed for at in row["positions"])
+    for source in "abc":
+        grades = [grade for _, name, grade, _ in taken if name == source]
+        assert grades == sorted(grades) and len(set(grades)) == 2
+    words, early = sum(size for *_, size in taken), Counter()
+    given = 0
+    for at, source, _, size in taken:
+        assert abs(at - given / words) < 0.01
+        given += size
+        early[source] += size * (at < 0.5)
+    shares = [early[source] / early.total() for source in "abc"]
+    assert all(abs(share - due) < 0.02 for share, due in zip(shares, (0.6, 0.2, 0.2)))
+
+
 def test_mix_takes_repeated_rows_and_missing_ids_no_more_than_twice(spark):
     text = lambda name: " ".join(f"{name}{at}" for at in range(60))
     rows = [(1, text("a"), "s")] * 4 + [(None, text(name), "s") for name in "bcdefg"]
