@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobintel.functions.text import pystrip
+from jobintel.functions.text import lstrip
 from jobintel.functions.urls import url_key
 
 
@@ -33,7 +33,7 @@ def identity_parameters(postings: DataFrame) -> DataFrame:
     key = ["company", F.col("name").alias("parameter")]
     totals = rows.groupBy(*key).agg(F.countDistinct("link").alias("links"),
                                     F.countDistinct("value").alias("distinct_values"))
-    titled = rows.where((pystrip("title") != "") & F.col("url_key").isNotNull())
+    titled = rows.where((lstrip("title") != "") & F.col("url_key").isNotNull())
 
     def varies(name: str) -> Column:
         return F.min(name) != F.max(name)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from jobintel import config
 from jobintel.functions.classify import round1
 from jobintel.functions.dates import run_date_of_file
-from jobintel.functions.text import alternation, contains_any, pystrip
+from jobintel.functions.text import alternation, contains_any, lstrip, pystrip
 from jobintel.sources.tables import checkpointed
 
 REPORT_COLUMNS = ["file_name", "check", "subject", "n", "rate_pct", "threshold", "status"]
@@ -31,7 +31,7 @@ SEVERITY = {"ok": 0, "info": 1, "warn": 2, "fail": 3}
 def is_missing(c: str) -> Column:
     """NULL, only white space, or a null token."""
     col = F.col(c)
-    return col.isNull() | (pystrip(col) == "") | col.isin(config.NULL_TOKENS)
+    return col.isNull() | (lstrip(col) == "") | col.isin(config.NULL_TOKENS)
 
 
 def is_garbage_title(c: str = "title") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobintel.functions.classify import round_to
-from jobintel.functions.text import clean_title, pystrip
+from jobintel.functions.text import clean_title, lstrip
 from jobintel.operators.lifecycle import company_display, company_key, new_and_removed
 
 # Work modes, tested in this order on the lower-cased location, then the title.
@@ -29,7 +29,7 @@ def work_mode(location, title) -> F.Column:
     for label, word in WORK_MODES:
         cond = F.contains(loc, F.lit(word)) | F.contains(ttl, F.lit(word))
         out = F.when(cond, label) if out is None else out.when(cond, label)
-    return out.when(pystrip(loc) != "", ON_SITE).otherwise(UNKNOWN_MODE)
+    return out.when(lstrip(loc) != "", ON_SITE).otherwise(UNKNOWN_MODE)
 
 
 def location_mix(snapshot: DataFrame) -> DataFrame:

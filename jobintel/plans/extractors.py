@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobintel.functions import html
 from jobintel.functions.dates import feed_date
-from jobintel.functions.text import blank_to_null, pystrip
+from jobintel.functions.text import blank_to_null, lstrip, pystrip
 from jobintel.functions.urls import resolve_link
 from jobintel.operators import pages
 from jobintel.operators.captures import with_sources
@@ -45,7 +45,7 @@ def apply_extractor(captures: DataFrame, sources: DataFrame, fn, profiles=None)
         caps = caps.where(F.col("profile").isin(list(profiles)))
     else:
         caps = caps.where(F.col("profile").isNull() | (F.col("profile") == "board"))
-    caps = caps.where(F.col("body").isNotNull() & (pystrip(F.col("body")) != ""))
+    caps = caps.where(F.col("body").isNotNull() & (lstrip(F.col("body")) != ""))
     meta = caps.select("capture_id", "run_date", "company", "url")
     rows = pages.apply_extractor(caps, fn).dropDuplicates(["capture_id", "item_pos", "error"])
     rows = rows.join(meta.dropDuplicates(["capture_id"]), "capture_id")
