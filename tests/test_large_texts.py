@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from jobintel.functions.text import lstrip, pystrip
+from jobintel.sources import tables
 
 
 def test_trimming_takes_white_space_of_every_kind_and_no_longer_than_the_text(spark):
@@ -19,3 +23,15 @@ def test_trimming_takes_white_space_of_every_kind_and_no_longer_than_the_text(sp
     for text, both, left in found:
         assert both == (None if text is None else text.strip())
         assert left == (None if text is None else text.lstrip())
+
+
+def test_python_workers_get_few_rows_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": pa.array([batch.num_rows], pa.int64())})
+
+    before = spark.conf.get(tables.BATCH_ROWS)
+    got = tables.checkpointed(spark.range(0, 3000, 1, 1).mapInArrow(sizes, "rows long"))
+    total, most = got.agg(F.sum("rows"), F.max("rows")).first()
+    assert (total, most) == (3000, tables.ROWS_AT_ONCE)
+    assert spark.conf.get(tables.BATCH_ROWS) == before
