@@ -326,6 +326,14 @@ def test_statistics_and_outliers(docs, nothing):
     assert outliers.judge_documents(nothing).count() == 0
 
 
+def test_outlier_steps_do_not_group_documents_again(spark):
+    docs = spark.createDataFrame([(i, "en", "web", f"word{i} and more " * 30) for i in range(60)],
+                                 "doc_id long, lang string, source string, text string")
+    plan = outliers.judge_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    # Small groups are pooled by windows; what follows reads the result.
+    assert "Join" in plan and "Window" not in plan
+
+
 def test_robust_distance_finds_symbol_junk(spark):
     draw = random.Random(3)
     text = lambda end: " ".join("".join(draw.choice("abcdefgh") for _ in range(6)) + end
