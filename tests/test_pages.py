@@ -7,10 +7,12 @@ import json
 import re
 from urllib.parse import urljoin
 
+import pyarrow as pa
 import pytest
 
 from jobintel import jobs
 from jobintel.functions import html
+from jobintel.operators import pages
 
 
 def _python_resolve(href, url):
@@ -201,3 +203,13 @@ def test_rules_work_out_their_input_once(spark):
     title, place = text.split_title_location("given")
     for rule in (title, place, dates.feed_date("given"), urls.url_key("given"), urls.resolve_link("given", "page")):
         assert str(rule).count("given") == 1
+
+
+def test_workers_hold_fewer_pages_where_pages_are_long():
+    def pieces(size):
+        batch = pa.RecordBatch.from_pydict({"body": ["x" * size] * 200})
+        return [piece.num_rows for piece in pages._few_rows([batch])]
+
+    assert pieces(100) == [128, 72]
+    assert sum(pieces(100_000)) == 200 and max(pieces(100_000)) <= 5
+    assert pieces(2_000_000) == [1] * 200
