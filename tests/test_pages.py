@@ -12,7 +12,8 @@ import pytest
 
 from jobintel import jobs
 from jobintel.functions import html
-from jobintel.operators import pages
+from jobintel.operators import details, pages
+from jobintel.sources import tables
 
 
 def _python_resolve(href, url):
@@ -213,3 +214,15 @@ def test_workers_hold_fewer_pages_where_pages_are_long():
     assert pieces(100) == [128, 72]
     assert sum(pieces(100_000)) == 200 and max(pieces(100_000)) <= 5
     assert pieces(2_000_000) == [1] * 200
+
+
+def test_detail_pages_are_shuffled_once(spark):
+    captures = spark.createDataFrame([], tables.CAPTURES_SCHEMA)
+    plan = details.detail_pages(captures)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_elements_within_an_element_come_in_document_order():
+    root = html.parse("<div><ul><li><a>1</a><li><b>2</b></ul><p>3</div><i>4</i>")
+    assert [el.tag for el in root.iter()] == ["div", "ul", "li", "a", "li", "b", "p", "i"]
+    assert [el.tag for el in html.select_one(root, "ul").iter()] == ["li", "a", "li", "b"]
