@@ -4,6 +4,7 @@ page parsers on small hand-built pages."""
 from __future__ import annotations
 
 import json
+import random
 import re
 from urllib.parse import urljoin
 
@@ -226,3 +227,22 @@ def test_elements_within_an_element_come_in_document_order():
     root = html.parse("<div><ul><li><a>1</a><li><b>2</b></ul><p>3</div><i>4</i>")
     assert [el.tag for el in root.iter()] == ["div", "ul", "li", "a", "li", "b", "p", "i"]
     assert [el.tag for el in html.select_one(root, "ul").iter()] == ["li", "a", "li", "b"]
+
+
+def test_plain_pages_are_read_as_by_the_standard_parser(monkeypatch):
+    """Random made-up markup, most of it broken."""
+    def tree(element):
+        return (element.tag, element.attrs, element.raw, element.place, element.end,
+                [child if isinstance(child, str) else tree(child) for child in element.children])
+
+    pieces = ["<p>", "</p>", '<div class="a b">', "</div>", "<br/>", "<li>", "<ul>", "</ul>", "<table>", "<tr>", "<TD >", "<th>",
+              "</table>", "text", " ", "&amp;", "&copy", "<", ">", "<!-- x -->", "<!DOCTYPE html>", "<script>", "</script>",
+              '<script type="a">if (a</b)</script >', '<a href="?a=1&amp;b=2" HREF="z">', "<a href='q'>", "</a>",
+              '<a href="?a=1&copy=2">', "<b x>", "</ b>", "<script/>", "<a\x0bb>", '<i a="<p>">', "<![x["]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(1, 12))) for _ in range(5000)]
+    plain = [text for text in texts if html._plain_tree(text) is not None]
+    quick = [tree(html.parse(text)) for text in plain]
+    assert len(plain) > 500
+    monkeypatch.setattr(html, "_plain_tree", lambda text: None)
+    assert quick == [tree(html.parse(text)) for text in plain]
