@@ -22,7 +22,7 @@ def snapshot(spark):
     """Made-up postings that come, go, change and return under other links."""
     draw, rows = random.Random(3), []
     for week in [0, 1, 2, 4, 5, 6, 7, 9]:
-        for key in range(80):
+        for key in range(160):
             if draw.random() < 0.6:
                 rows.append((date(2026, 1, 5) + timedelta(weeks=week), f"k{key:02}",
                              ["Acme", " acme ", "Bolt", None, ""][draw.randrange(7) % 5],
